@@ -11,9 +11,14 @@ _EPOCH = datetime(1970, 1, 1)
 DEFAULT_END_TIME = "18:00:00"
 
 
+def ntz(value: datetime) -> Column:
+    """A wall-clock timestamp literal, independent of the session and Python time zones."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 00:00 on the same wall clock; no zone is involved."""
-    return F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_diff("SECOND", ntz(_EPOCH), ts)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -11,6 +11,8 @@ from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 
+from shiftwise.functions.clock import ntz
+
 
 def as_date(value: date | str) -> date:
     if isinstance(value, datetime):
@@ -56,9 +58,9 @@ def whole_days(start: date | str, end: date | str) -> tuple[datetime, datetime]:
 
 def in_period(ts: Column, bounds: tuple[datetime, datetime]) -> Column:
     lo, hi = bounds
-    return (ts >= lo) & (ts < hi)
+    return (ts >= ntz(lo)) & (ts < ntz(hi))
 
 
 def within(ts: Column, bounds: tuple[datetime, datetime]) -> Column:
     lo, hi = bounds
-    return (ts >= lo) & (ts <= hi)
+    return (ts >= ntz(lo)) & (ts <= ntz(hi))

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import at_time_of_day, is_sunday, seconds_between, time_of_day_seconds
+from shiftwise.functions.clock import at_time_of_day, is_sunday, ntz, seconds_between, time_of_day_seconds
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.numbers import stored_hours
 from shiftwise.operators.sequence import Carry, scan
@@ -279,7 +279,7 @@ def rejected_punches(classified: DataFrame) -> DataFrame:
     )
 
 
-def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None) -> DataFrame:
+def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Pair each clock-out with the employee's latest clock-in at a strictly earlier second.
 
     Among clock-ins at that second the greatest id wins; a clock-in at the same
@@ -287,18 +287,18 @@ def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None) -> Data
     in_ts and duration_seconds.  ``outs_from``/``outs_before`` optionally limit
     the clock-outs paired; clock-ins are looked up over all history, reduced to
     one latest clock-in per employee before the window so the scan only covers
-    the period.
+    the period.  ``keep`` names extra attendance columns to carry for each clock-out.
     """
     rows = attendance.where(F.col("employee_id").isNotNull()).select(
-        "id", "employee_id", "ts", "action", "is_holiday", "is_sunday"
+        "id", "employee_id", "ts", "action", "is_holiday", "is_sunday", *keep
     )
     initial = None
     if outs_from is not None:
-        history = rows.where((F.col("ts") < outs_from) & (F.col("action") == "in"))
+        history = rows.where((F.col("ts") < ntz(outs_from)) & (F.col("action") == "in"))
         initial = history.groupBy("employee_id").agg(F.max(F.struct("ts", "id")).alias("last_in"))
-        rows = rows.where(F.col("ts") >= outs_from)
+        rows = rows.where(F.col("ts") >= ntz(outs_from))
     if outs_before is not None:
-        rows = rows.where(F.col("ts") < outs_before)
+        rows = rows.where(F.col("ts") < ntz(outs_before))
     # At equal ts clock-outs sort before clock-ins, so "strictly earlier second" is
     # "earlier row"; among clock-ins of one second the greatest id comes last.
     rows = rows.withColumn("_outs_first", F.when(F.col("action") == "out", 0).otherwise(1))
@@ -319,4 +319,5 @@ def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None) -> Data
         seconds_between(F.col("last_in.ts"), F.col("ts")).alias("duration_seconds"),
         "is_holiday",
         "is_sunday",
+        *keep,
     )

@@ -1,0 +1,27 @@
+"""File-system steps on any Hadoop-supported store (local, HDFS, object stores)."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def publish_single_file(spark: SparkSession, folder: str, target: str) -> str:
+    """Move the one data file of a single-part write in ``folder`` to ``target``.
+
+    ``folder`` must be a folder this run wrote with one part; its bookkeeping
+    files stay behind in it.
+    """
+    fs, hfolder = _fs(spark, folder)
+    parts = [s.getPath() for s in fs.listStatus(hfolder) if s.getPath().getName().startswith("part-")]
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
+    _, htarget = _fs(spark, target)
+    if not fs.rename(parts[0], htarget):
+        raise RuntimeError(f"could not publish {target}")
+    return target

@@ -15,9 +15,12 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_replace(df: DataFrame, path: str) -> str:
+def write_replace(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Idempotent write of one batch: a retried batch replaces its own folder."""
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     return path
 
 
@@ -42,6 +45,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return path
@@ -57,6 +62,8 @@ def read_csv_strings(spark: SparkSession, path: str, columns: list[str]) -> Data
         .option("escape", '"')
         .option("multiLine", True)
         .option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
