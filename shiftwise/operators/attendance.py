@@ -307,9 +307,10 @@ def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None, keep: t
         key="employee_id",
         bucket=day_bucket(F.col("ts")),
         order=["ts", "_outs_first", "id"],
-        carries=[Carry("last_in", F.when(F.col("action") == "in", F.struct("ts", "id")))],
+        carries=[Carry("last_in", F.when((F.col("action") == "in") & F.col("ts").isNotNull(), F.struct("ts", "id")))],
         initial=initial,
     )
+    paired = paired.withColumn("last_in", F.when(F.col("ts").isNotNull(), F.col("last_in")))
     return paired.where(F.col("action") == "out").select(
         F.col("id").alias("out_id"),
         "employee_id",

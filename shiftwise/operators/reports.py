@@ -114,7 +114,10 @@ def company_summary(employees: DataFrame, advances: DataFrame, payouts: DataFram
 
 
 def clock_status(attendance: DataFrame) -> DataFrame:
-    """Per employee: latest action and ts by (ts, id), and the latest clock-in time."""
+    """Per employee: latest action and ts by (ts, id), and the latest clock-in time.
+
+    A row without a time is never the latest while the employee has timed rows.
+    """
     pos = F.struct("ts", "id")
     return (
         attendance.where(F.col("employee_id").isNotNull())
@@ -132,7 +135,8 @@ def daily_hours(attendance: DataFrame) -> DataFrame:
     """Per employee and clock-out date: paired shifts, their hours and stored hours."""
     pairs = shift_pairs(attendance, keep=("overtime_hours", "holiday_hours"))
     return (
-        pairs.groupBy("employee_id", F.to_date("out_ts").alias("work_date"))
+        pairs.where(F.col("out_ts").isNotNull())
+        .groupBy("employee_id", F.to_date("out_ts").alias("work_date"))
         .agg(
             F.count("in_id").alias("shifts"),
             F.sum("duration_seconds").alias("_s"),
