@@ -31,6 +31,7 @@ class Carry:
     """One scanned value.
 
     kind ``"last"``: the last non-null ``value`` of rows strictly before this row.
+    kind ``"max"``:  the greatest ``value`` of rows strictly before this row.
     kind ``"sum"``:  the running sum of ``value`` up to and including this row.
     """
 
@@ -67,6 +68,8 @@ def scan(
         v = F.col(f"_v_{c.name}")
         if c.kind == "last":
             summary_aggs.append(F.max_by(v, F.when(v.isNotNull(), position)).alias(f"_v_{c.name}"))
+        elif c.kind == "max":
+            summary_aggs.append(F.max(v).alias(f"_v_{c.name}"))
         elif c.kind == "sum":
             summary_aggs.append(F.sum(v).alias(f"_v_{c.name}"))
         else:
@@ -88,6 +91,8 @@ def scan(
         v = F.col(f"_v_{c.name}")
         if c.kind == "last":
             seed_cols.append(F.last(v, ignorenulls=True).over(earlier).alias(f"_s_{c.name}"))
+        elif c.kind == "max":
+            seed_cols.append(F.max(v).over(earlier).alias(f"_s_{c.name}"))
         else:
             seed_cols.append(F.sum(v).over(earlier).alias(f"_s_{c.name}"))
     seeds = summary.select(F.col(key), F.col(b), F.col("_initial"), *seed_cols).where(~F.col("_initial"))
@@ -98,6 +103,8 @@ def scan(
         s = F.col(f"_s_{c.name}")
         if c.kind == "last":
             out = out.withColumn(c.name, F.coalesce(F.last(v, ignorenulls=True).over(before), s))
+        elif c.kind == "max":
+            out = out.withColumn(c.name, F.greatest(F.max(v).over(before), s))
         else:
             out = out.withColumn(c.name, F.coalesce(F.sum(v).over(upto), F.lit(0)) + F.coalesce(s, F.lit(0)))
     return out.drop(b, *[f"_v_{c.name}" for c in carries], *[f"_s_{c.name}" for c in carries])

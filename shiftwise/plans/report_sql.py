@@ -363,3 +363,17 @@ SELECT DISTINCT * FROM (
   UNION ALL SELECT 'settings', id, 'null_value' FROM settings WHERE setting_value IS NULL
 )
 """
+
+LEDGER_STATUS_SQL = f"""
+SELECT 'leaves' AS table_name, id, status FROM ({SET_LEAVE_STATUS_SQL})
+UNION ALL SELECT 'advance_payments', id, status FROM ({SET_ADVANCE_STATUS_SQL})
+UNION ALL SELECT 'payouts', id, status FROM ({CONFIRM_PAYOUTS_SQL})
+"""
+
+FAILED_LOGIN_ALERTS_SQL = f"""
+WITH f AS (SELECT * FROM ({CLASSIFY_LOGINS_SQL}) WHERE status = 'failure' AND ip_address IS NOT NULL)
+SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, ts) + INTERVAL 10 MINUTE AS window_end,
+       ip_address, count(*) AS failures, count(DISTINCT lower(username)) AS distinct_logins
+FROM f GROUP BY 1, 2, ip_address HAVING count(*) >= 10
+"""
