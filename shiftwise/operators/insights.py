@@ -134,8 +134,9 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
                    minutes, on a 24-hour circle so night shifts are not odd);
       place_score  distance from the site in units of the allowed radius, beyond it;
       burst_score  extra punches by the same employee in the same minute;
-      shared_score other employees punching from exactly the same coordinates
-                   within the same minute (one phone clocking several people in).
+      shared_score two points per other employee punching from exactly the same
+                   coordinates within the same minute (one phone clocking several
+                   people in).
     ``score`` is their sum; ``flagged`` marks scores of 3 or more.
     """
     p = punches.dropDuplicates(["id"]).where(F.col("employee_id").isNotNull())
@@ -164,7 +165,7 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     p = p.withColumn("_lat", F.round("latitude", 6)).withColumn("_lng", F.round("longitude", 6)).join(
         coords, ["_lat", "_lng", "_minute"], "left")
     burst_score = (F.col("_burst") - 1).cast("double")
-    shared_score = F.coalesce(F.col("_people") - 1, F.lit(0)).cast("double")
+    shared_score = (F.coalesce(F.col("_people") - 1, F.lit(0)) * 2).cast("double")
     scored = p.select(
         "id", "employee_id", "ts", "action",
         F.round(time_score, 4).alias("time_score"),
