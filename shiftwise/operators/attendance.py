@@ -180,7 +180,7 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None) -> DataFrame:
     seq = scan(
         valid,
         key="employee_id",
-        bucket=F.col("_day"),
+        bucket="_day",
         order=ORDER,
         carries=[Carry("prev_action", F.when(ok, F.col("action")))],
         initial=None if init is None else init.select("employee_id", "prev_action"),
@@ -196,7 +196,7 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None) -> DataFrame:
     seq = scan(
         seq,
         key="employee_id",
-        bucket=F.col("_day"),
+        bucket="_day",
         order=ORDER,
         carries=[Carry("prev_in", F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts")))],
         initial=None if init is None else init.select("employee_id", "prev_in"),
@@ -241,7 +241,10 @@ def classify_punches(
     check: punches of other ids never touch an employee's clock, so the check can
     follow the scans and the employee join happens once, on the final rows.
     """
-    p = distinct_by_employee_day(punches)
+    # Every branch of the plan reads the same columns, so the one shuffle of the
+    # punches is planned once and reused by the scans' summary branches.
+    p = punches.select("id", "employee_id", "ts", "action", "latitude", "longitude")
+    p = distinct_by_employee_day(p)
     p = validate_punches(p, site_lat, site_lng, radius_km)
     p = sequence_punches(p, state)
     p = p.join(employee_roles(employees).withColumn("_is_emp", F.lit(True)), "employee_id", "left")

@@ -43,7 +43,7 @@ class Carry:
 def scan(
     df: DataFrame,
     key: str,
-    bucket: Column,
+    bucket: Column | str,
     order: list[str],
     carries: list[Carry],
     initial: DataFrame | None = None,
@@ -51,10 +51,16 @@ def scan(
     """Add one column per ``Carry`` computed over each key's rows in ``order``.
 
     ``initial`` has columns ``key`` and one column per carry name; its values act
-    as if they came before every row of the key.
+    as if they came before every row of the key.  Pass ``bucket`` as the name of
+    an existing column to keep the rows' current (key, bucket) partitioning
+    across several scans; a Column expression is added as a temporary column.
     """
-    b = "_scan_bucket"
-    staged = df.withColumn(b, bucket)
+    if isinstance(bucket, str):
+        b = bucket
+        staged = df
+    else:
+        b = "_scan_bucket"
+        staged = df.withColumn(b, bucket)
     for c in carries:
         staged = staged.withColumn(f"_v_{c.name}", c.value)
 
@@ -107,4 +113,5 @@ def scan(
             out = out.withColumn(c.name, F.greatest(F.max(v).over(before), s))
         else:
             out = out.withColumn(c.name, F.coalesce(F.sum(v).over(upto), F.lit(0)) + F.coalesce(s, F.lit(0)))
-    return out.drop(b, *[f"_v_{c.name}" for c in carries], *[f"_s_{c.name}" for c in carries])
+    temporary = [] if isinstance(bucket, str) else [b]
+    return out.drop(*temporary, *[f"_v_{c.name}" for c in carries], *[f"_s_{c.name}" for c in carries])

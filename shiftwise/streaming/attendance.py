@@ -69,11 +69,11 @@ def classify_arrivals(
         F.col("last_in_ts").alias("prev_in"),
     )
     order = ["id"]
-    p = scan(p, "employee_id", F.col("_day"), order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")],
+    p = scan(p, "employee_id", "_day", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")],
              init.select("employee_id", "prev_ts"))
     p = p.withColumn("late", ok & F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
     live = ok & ~F.col("late")
-    p = scan(p, "employee_id", F.col("_day"), order, [Carry("prev_action", F.when(live, F.col("action")))],
+    p = scan(p, "employee_id", "_day", order, [Carry("prev_action", F.when(live, F.col("action")))],
              init.select("employee_id", "prev_action"))
     prev = F.col("prev_action")
     accepted = F.when(
@@ -83,7 +83,7 @@ def classify_arrivals(
         ),
     )
     p = p.withColumn("accepted", accepted).withColumn("_live", live)
-    p = scan(p, "employee_id", F.col("_day"), order,
+    p = scan(p, "employee_id", "_day", order,
              [Carry("prev_in", F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts")))],
              init.select("employee_id", "prev_in"))
     p = p.withColumn("in_ts", F.when(F.col("accepted"), F.col("prev_in")))
