@@ -22,6 +22,25 @@ def record(d):
     E=pq.read_table(f'{d}/employees.parquet').to_pandas()
     A=pq.read_table(f'{d}/attendance.parquet').to_pandas()
     H=set(pq.read_table(f'{d}/holidays.parquet').to_pandas().holiday_date.dropna())
+    return record_frames(P, E, A, H)
+
+
+def incremental(d):
+    """Daily arrival batches, each judged against stored rows plus earlier batches' accepted rows."""
+    P=pq.read_table(f'{d}/punches.parquet').to_pandas().drop_duplicates('id')
+    E=pq.read_table(f'{d}/employees.parquet').to_pandas()
+    A=pq.read_table(f'{d}/attendance.parquet').to_pandas()[['id','employee_id','ts','action']]
+    H=set(pq.read_table(f'{d}/holidays.parquet').to_pandas().holiday_date.dropna())
+    P['_day']=P.received_at.dt.date
+    out=[]
+    for day in sorted(P._day.unique()):
+        acc,_=record_frames(P[P._day==day].drop(columns='_day'), E, A, H)
+        out.append(acc)
+        A=pd.concat([A, acc[['id','employee_id','ts','action']]], ignore_index=True)
+    return pd.concat(out, ignore_index=True)
+
+
+def record_frames(P, E, A, H):
     emp={r.id:r.end_time for r in E.itertuples() if r.role=='employee'}
     st={}
     for eid,g in A[A.employee_id.notna()].sort_values(['ts','id'],na_position='first').groupby('employee_id'):

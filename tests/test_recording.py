@@ -38,3 +38,14 @@ def test_stream_recording_matches_loop(spark, data_root, folder):
     rej = spark.read.parquet(out + "/quarantine").toPandas()
     ba, br = bruteforce.stream(d)
     _compare(acc, rej, ba, br)
+
+
+def test_incremental_recording_matches_daily_loop(spark, tiny):
+    from shiftwise.plans.ingest import record_attendance_incremental
+
+    acc = record_attendance_incremental(spark, tiny).toPandas()
+    ba = bruteforce.incremental(tiny)
+    m = acc.merge(ba, on="id", how="outer", indicator=True)
+    assert (m["_merge"] == "both").all()
+    assert ((m.overtime_hours.astype(float) * 100).round().astype(int) == m.ot).all()
+    assert ((m.holiday_hours.astype(float) * 100).round().astype(int) == m.hol).all()
