@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import seconds_between
@@ -112,9 +112,12 @@ def gross_to_net(df: DataFrame, rates: DataFrame, deduct_payout: bool) -> DataFr
     return df.drop("etf_rate", "epf_employee_rate", "epf_employer_rate")
 
 
-def pay_terms(employees: DataFrame) -> DataFrame:
-    """Employees with role exactly 'employee' and their pay terms."""
-    return employees.where(F.col("role") == "employee").select(
+def pay_terms(employees: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Employees with role exactly 'employee' and their pay terms, optionally only ``ids``."""
+    rows = employees.where(F.col("role") == "employee")
+    if ids is not None:
+        rows = rows.join(ids.select(F.col("employee_id").alias("id")), "id", "left_semi")
+    return rows.select(
         F.col("id").alias("employee_id"),
         "name",
         "hourly_rate",
@@ -133,14 +136,15 @@ def pay_over_period(
     advances: DataFrame,
     payouts: DataFrame | None,
     bounds: tuple[datetime, datetime],
+    ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Pay of every employee over ``bounds``: terms, hours, totals and gross to net.
+    """Pay of every employee (or of ``ids``) over ``bounds``: terms, hours, totals and gross to net.
 
     Ledgers are aggregated to one row per employee before they are joined, so no
     join multiplies rows.
     """
     hours = period_hours(attendance, bounds)
-    df = pay_terms(employees).join(hours, "employee_id", "left").join(
+    df = pay_terms(employees, ids).join(hours, "employee_id", "left").join(
         approved_advances(advances), "employee_id", "left"
     )
     if payouts is not None:
@@ -215,6 +219,7 @@ def statement_rows(
     bounds: tuple[datetime, datetime],
     start,
     end,
+    ids: DataFrame | None = None,
 ) -> DataFrame:
     """Running statement: each in-range punch with running hours and pay.
 
@@ -229,6 +234,8 @@ def statement_rows(
     terms = employees.select(
         F.col("id").alias("employee_id"), "hourly_rate", "ot_rate", "holiday_rate", "tax_rate"
     )
+    if ids is not None:
+        terms = terms.join(ids.select("employee_id"), "employee_id", "left_semi")
     rows = attendance.where(within(F.col("ts"), bounds)).join(
         terms.select("employee_id"), "employee_id", "left_semi"
     )

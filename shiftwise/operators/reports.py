@@ -15,9 +15,15 @@ from shiftwise.operators.attendance import ATTENDANCE_COLUMNS, shift_pairs
 from shiftwise.operators.ranking import global_rank, top_k_per_key
 
 
-def employee_profiles(employees: DataFrame) -> DataFrame:
-    """Pay terms of every account with role exactly 'employee', copied as stored."""
-    return employees.where(F.col("role") == "employee").select(
+def employee_profiles(employees: DataFrame, ids: DataFrame | None = None, role: str | None = "employee") -> DataFrame:
+    """Pay terms copied as stored, of accounts with ``role`` (None: any role), optionally only ``ids``.
+
+    ``ids`` is a DataFrame with an ``employee_id`` column.
+    """
+    rows = employees if role is None else employees.where(F.col("role") == role)
+    if ids is not None:
+        rows = rows.join(ids.select(F.col("employee_id").alias("id")), "id", "left_semi")
+    return rows.select(
         "id", "username", "name", "hourly_rate", "start_time", "end_time", "ot_rate", "holiday_rate", "tax_rate"
     )
 
@@ -34,12 +40,14 @@ def location_label(lat, lng) -> F.Column:
     ).otherwise(F.lit("-"))
 
 
-def attendance_history(attendance: DataFrame, employees: DataFrame, bounds=None) -> DataFrame:
+def attendance_history(attendance: DataFrame, employees: DataFrame, bounds=None,
+                       ids: DataFrame | None = None) -> DataFrame:
     """Attendance with names and a location label, ranked newest first.
 
-    ``bounds`` (inclusive whole-day range) applies only when given.
+    ``bounds`` (inclusive whole-day range) applies only when given; ``ids``
+    (a DataFrame with ``employee_id``) limits the employees.
     """
-    rows = attendance
+    rows = attendance if ids is None else attendance.join(ids.select("employee_id"), "employee_id", "left_semi")
     if bounds is not None:
         lo, hi = bounds
         rows = rows.where(within(F.col("ts"), bounds))

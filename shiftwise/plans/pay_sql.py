@@ -24,7 +24,8 @@ def _hours4(seconds: str) -> str:
     return f"CAST((COALESCE({seconds}, 0) * 10000 + 1800) // 3600 AS DECIMAL(20,0)) * 0.0001"
 
 
-def _pay_cte(lo: str, hi: str, with_payouts: bool) -> str:
+def _pay_cte(lo: str, hi: str, with_payouts: bool, advances: str = "advance_payments",
+             attendance: str = "attendance") -> str:
     payout_cte = (
         """,
 pay AS (SELECT employee_id, SUM(amount) AS payout FROM payouts WHERE status = 'completed' GROUP BY employee_id)"""
@@ -35,12 +36,12 @@ pay AS (SELECT employee_id, SUM(amount) AS payout FROM payouts WHERE status = 'c
     payout_col = "COALESCE(p.payout, 0)" if with_payouts else "0"
     return f"""{_rates()},
 per AS (
-  SELECT * FROM attendance
+  SELECT * FROM {attendance}
   WHERE ts >= TIMESTAMP '{lo}' AND ts < TIMESTAMP '{hi}' AND employee_id IS NOT NULL
 ),
 reg AS (
   SELECT o.employee_id,
-         SUM((epoch_us(o.ts) - epoch_us((SELECT max(i.ts) FROM attendance i
+         SUM((epoch_us(o.ts) - epoch_us((SELECT max(i.ts) FROM {attendance} i
                                           WHERE i.employee_id = o.employee_id AND i.action = 'in' AND i.ts < o.ts)))
              // 1000000) AS secs
   FROM per o
@@ -53,7 +54,7 @@ stored AS (
          max(CASE WHEN action = 'out' THEN ts END) AS last_clock_out
   FROM per GROUP BY employee_id
 ),
-adv AS (SELECT employee_id, SUM(amount) AS advance FROM advance_payments WHERE status = 'approved' GROUP BY employee_id){payout_cte},
+adv AS (SELECT employee_id, SUM(amount) AS advance FROM {advances} WHERE status = 'approved' GROUP BY employee_id){payout_cte},
 base AS (
   SELECT e.id AS employee_id, e.name, e.hourly_rate, e.start_time, e.end_time, e.ot_rate, e.holiday_rate, e.tax_rate,
          CAST({_hours4('r.secs')} AS DECIMAL(12,4)) AS regular_hours,
@@ -90,8 +91,9 @@ def _money(expr: str) -> str:
     return f"CAST(ROUND({expr}, 2) AS DECIMAL(20,2))"
 
 
-def payroll_register_sql(lo: str = "2025-11-20 00:00:00", hi: str = "2025-12-21 00:00:00") -> str:
-    return f"""WITH {_pay_cte(lo, hi, True)}
+def payroll_register_sql(lo: str = "2025-11-20 00:00:00", hi: str = "2025-12-21 00:00:00",
+                         attendance: str = "attendance") -> str:
+    return f"""WITH {_pay_cte(lo, hi, True, attendance=attendance)}
 SELECT employee_id, name, hourly_rate, start_time, end_time, ot_rate, holiday_rate, tax_rate,
        regular_hours, overtime_hours, holiday_hours, last_clock_in, last_clock_out,
        {_money('gross_x')} AS gross, {_money('epf_employee_x')} AS epf_employee,
@@ -219,3 +221,24 @@ SELECT employee_id, attendance_id, ts, action, row_overtime_hours, row_holiday_h
        {_money('epf_employer_x')} AS epf_employer, {_money('etf_employer_x')} AS etf_employer,
        {_money('tax_x')} AS tax, {_money('gross_x - epf_employee_x - tax_x - advance')} AS net
 FROM x"""
+
+
+def _close_month(month_end: str, lo: str, hi: str, advances: str) -> str:
+    return f"""(WITH {_pay_cte(lo, hi, False, advances=advances)}
+  SELECT DATE '{month_end}' AS month_end, employee_id, advance, {_money('gross_x - epf_employee_x - tax_x - advance')} AS net,
+         advance > 0 AND gross_x - epf_employee_x - tax_x - advance >= advance AS settled
+  FROM x)"""
+
+
+# Month ends 2025-11-30 and 2025-12-31: payslips, then settlement carried into the next month.
+MONTHLY_CLOSE_SEQUENCE_SQL = f"""
+WITH nov AS {_close_month('2025-11-30', '2025-11-01 00:00:00', '2025-12-01 00:00:00', 'advance_payments')},
+advances_dec AS (
+  SELECT a.id, a.employee_id, a.amount, a.request_date,
+         CASE WHEN a.status = 'approved' AND a.employee_id IN (SELECT employee_id FROM nov WHERE settled)
+              THEN 'deducted' ELSE a.status END AS status
+  FROM advance_payments a
+),
+dec AS {_close_month('2025-12-31', '2025-12-01 00:00:00', '2026-01-01 00:00:00', 'advances_dec')}
+SELECT * FROM nov UNION ALL SELECT * FROM dec
+"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,14 +201,11 @@ def month_end_payroll_run(spark: SparkSession, data_dir: str, as_of="2026-02-15"
     punches go to the quarantine and never count.
     """
     from shiftwise.plans.ingest import record
-    from shiftwise.sources.schemas import schema
 
     t = Tables(spark, data_dir)
     out = run_dir(spark, "month_end_payroll_run")
     recorded = record(spark, t.punches, t.employees, t.holidays, t.attendance, out)
-    attendance = spark.read.schema(schema("attendance")).parquet(
-        f"{data_dir.rstrip('/')}/attendance.parquet", recorded.attendance_batch
-    ).select(*ATTENDANCE_COLUMNS)
+    attendance = t.attendance.select(*ATTENDANCE_COLUMNS).unionByName(recorded.accepted)
     register = register_from(t, attendance, as_of)
     path = write_table(register, f"{out}/register")
     register = spark.read.parquet(path)

@@ -8,12 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.functions.periods import as_date, trailing_month, whole_days
 from shiftwise.operators import reports as r
-from shiftwise.operators.logins import classify_logins
-from shiftwise.operators.ranking import global_rank
 from shiftwise.sources.tables import Tables
 
-from pyspark.sql import functions as F
-
 
 def employee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay terms of every employee with the employee role, as all pay jobs use them."""

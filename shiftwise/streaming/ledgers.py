@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.functions.periods import trailing_month
 from shiftwise.operators import ledgers as m
 from shiftwise.operators.logins import classify_logins
 from shiftwise.session import committed, path_exists, run_dir

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from builders import employee, empty, holidays, punch, settings, table
-from shiftwise.functions.geo import SITE_LAT, SITE_LNG
+from shiftwise.functions.geo import SITE_LAT
 from shiftwise.functions.periods import trailing_month
 from shiftwise.operators import ledgers, pay
 from shiftwise.operators.attendance import classify_punches, clock_state, shift_pairs
