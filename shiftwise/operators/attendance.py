@@ -16,7 +16,7 @@ hot shared-account partition otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import at_time_of_day, is_sunday, ntz, seconds_between, time_of_day_seconds
@@ -163,45 +163,71 @@ def distinct_by_employee_day(punches: DataFrame) -> DataFrame:
 def sequence_punches(valid: DataFrame, state: DataFrame | None) -> DataFrame:
     """Alternation and the clock-in each clock-out closes.
 
-    ``valid`` holds punches with a ``_day`` column and ``check`` null or not; only rows with a null
-    ``check`` take part.  Adds ``accepted`` (true/false for those rows) and, for
-    accepted rows, ``in_ts``: the latest earlier accepted or stored clock-in.
+    ``valid`` holds punches with a ``_day`` column and ``check`` null or not; only
+    rows with a null ``check`` take part.  Adds ``accepted`` (true/false for those
+    rows) and, for accepted rows, ``in_ts``: the latest earlier accepted or stored
+    clock-in.
 
     After any valid punch the clock state equals that punch's action (a refused
-    punch repeats the state), so comparing with the previous valid punch's action
-    is exact and needs no sequential fold.
+    punch repeats the state), so a punch is accepted exactly when its action
+    differs from the previous valid punch's: no sequential fold is needed.
+
+    Work is partitioned by (employee, day).  Inside a day the previous valid
+    action is a window lag.  Across days, one summary row per (employee, day) —
+    last valid action, first valid punch, and the last clock-in accepted by the
+    day's own alternation — is enough to derive, in one window over those rows,
+    both the state a day starts in and the clock-in still open when it starts.
     """
     ok = F.col("check").isNull()
-    init = None
+    act = F.when(ok, F.col("action"))
+    w = Window.partitionBy("employee_id", "_day").orderBy(*ORDER)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    p = valid.withColumn("_lag", F.last(act, ignorenulls=True).over(before))
+
+    pos = F.when(ok, F.struct(*ORDER))
+    inner_in = ok & (F.col("action") == "in") & (F.col("_lag") == "out")
+    summary = p.groupBy("employee_id", "_day").agg(
+        F.max_by(act, pos).alias("_last_action"),
+        F.min_by(F.struct("action", "ts"), pos).alias("_first"),
+        F.max(F.when(inner_in, F.col("ts"))).alias("_inner_in"),
+        F.lit(False).alias("_initial"),
+    )
     if state is not None:
-        init = state.select(
-            "employee_id", F.col("last_action").alias("prev_action"), F.col("last_in_ts").alias("prev_in")
+        summary = summary.unionByName(
+            state.select(
+                "employee_id",
+                F.lit(None).cast("date").alias("_day"),
+                F.col("last_action").alias("_last_action"),
+                F.lit(None).cast("struct<action:string,ts:timestamp_ntz>").alias("_first"),
+                F.col("last_in_ts").alias("_inner_in"),
+                F.lit(True).alias("_initial"),
+            )
         )
-    seq = scan(
-        valid,
-        key="employee_id",
-        bucket="_day",
-        order=ORDER,
-        carries=[Carry("prev_action", F.when(ok, F.col("action")))],
-        initial=None if init is None else init.select("employee_id", "prev_action"),
+    wk = Window.partitionBy("employee_id").orderBy(F.col("_initial").desc(), F.col("_day").asc_nulls_first())
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
+    seeds = summary.withColumn("_in_state", F.last("_last_action", ignorenulls=True).over(earlier))
+    first_accepted_in = F.when(
+        (F.col("_first.action") == "in") & F.coalesce(F.col("_in_state") != "in", F.lit(True)), F.col("_first.ts")
     )
-    prev = F.col("prev_action")
+    seeds = seeds.withColumn("_out_in", F.coalesce(F.col("_inner_in"), first_accepted_in))
+    seeds = seeds.withColumn("_open_in", F.last("_out_in", ignorenulls=True).over(earlier))
+    seeds = seeds.where(~F.col("_initial")).select("employee_id", "_day", "_in_state", "_open_in")
+
+    p = p.join(seeds, ["employee_id", "_day"], "left")
+    prev = F.coalesce(F.col("_lag"), F.col("_in_state"))
     accepted = F.when(
         ok,
         F.when(F.col("action") == "in", F.coalesce(prev != "in", F.lit(True))).otherwise(
             F.coalesce((prev != "out") & (prev != ""), F.lit(False))
         ),
     )
-    seq = seq.withColumn("accepted", accepted)
-    seq = scan(
-        seq,
-        key="employee_id",
-        bucket="_day",
-        order=ORDER,
-        carries=[Carry("prev_in", F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts")))],
-        initial=None if init is None else init.select("employee_id", "prev_in"),
+    p = p.withColumn("accepted", accepted)
+    acc_in = F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts"))
+    p = p.withColumn(
+        "in_ts",
+        F.when(F.col("accepted"), F.coalesce(F.last(acc_in, ignorenulls=True).over(before), F.col("_open_in"))),
     )
-    return seq.withColumn("in_ts", F.when(F.col("accepted"), F.col("prev_in"))).drop("prev_in", "prev_action")
+    return p.drop("_lag", "_in_state", "_open_in")
 
 
 def shift_hours(df: DataFrame) -> DataFrame:
