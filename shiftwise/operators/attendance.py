@@ -160,13 +160,14 @@ def distinct_by_employee_day(punches: DataFrame) -> DataFrame:
     return day.repartition("employee_id", "_day").dropDuplicates(["employee_id", "_day", "id"])
 
 
-def sequence_punches(valid: DataFrame, state: DataFrame | None) -> DataFrame:
+def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str] = ORDER,
+                     gate: str = "check") -> DataFrame:
     """Alternation and the clock-in each clock-out closes.
 
-    ``valid`` holds punches with a ``_day`` column and ``check`` null or not; only
-    rows with a null ``check`` take part.  Adds ``accepted`` (true/false for those
-    rows) and, for accepted rows, ``in_ts``: the latest earlier accepted or stored
-    clock-in.
+    ``valid`` holds punches with a ``_day`` column and a ``gate`` column; only rows
+    with a null ``gate`` take part, in ``order``.  Adds ``accepted`` (true/false for
+    those rows) and, for accepted rows, ``in_ts``: the latest earlier accepted or
+    stored clock-in.
 
     After any valid punch the clock state equals that punch's action (a refused
     punch repeats the state), so a punch is accepted exactly when its action
@@ -178,13 +179,13 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None) -> DataFrame:
     day's own alternation — is enough to derive, in one window over those rows,
     both the state a day starts in and the clock-in still open when it starts.
     """
-    ok = F.col("check").isNull()
+    ok = F.col(gate).isNull()
     act = F.when(ok, F.col("action"))
-    w = Window.partitionBy("employee_id", "_day").orderBy(*ORDER)
+    w = Window.partitionBy("employee_id", "_day").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     p = valid.withColumn("_lag", F.last(act, ignorenulls=True).over(before))
 
-    pos = F.when(ok, F.struct(*ORDER))
+    pos = F.when(ok, F.struct(*order))
     inner_in = ok & (F.col("action") == "in") & (F.col("_lag") == "out")
     summary = p.groupBy("employee_id", "_day").agg(
         F.max_by(act, pos).alias("_last_action"),

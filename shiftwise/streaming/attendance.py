@@ -16,21 +16,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM
 from shiftwise.operators.attendance import (
     ATTENDANCE_COLUMNS,
-    accepted_attendance,
     clock_state,
     employee_roles,
     flag_days,
     merge_clock_state,
-    rejected_punches,
+    sequence_punches,
     shift_hours,
     validate_punches,
 )
 from shiftwise.operators.sequence import Carry, scan
-from shiftwise.session import cut_lineage, run_dir
+from shiftwise.session import run_dir
+from shiftwise.sources.schemas import schema
 from shiftwise.sources.sinks import read_table, write_replace, write_table
 from shiftwise.sources.tables import Tables
 from shiftwise.streaming.common import epoch_dir, epoch_paths, file_stream, latest_before, run_available
@@ -62,31 +63,14 @@ def classify_arrivals(
     p = p.withColumn("_day", F.to_date("received_at")).repartition("employee_id", "_day")
     p = validate_punches(p, *site)
     ok = F.col("check").isNull()
-    init = state.select(
-        "employee_id",
-        F.col("max_ts").alias("prev_ts"),
-        F.col("last_action").alias("prev_action"),
-        F.col("last_in_ts").alias("prev_in"),
-    )
+    init = state.select("employee_id", F.col("max_ts").alias("prev_ts"))
     order = ["id"]
     p = scan(p, "employee_id", "_day", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")],
-             init.select("employee_id", "prev_ts"))
+             init)
     p = p.withColumn("late", ok & F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
-    live = ok & ~F.col("late")
-    p = scan(p, "employee_id", "_day", order, [Carry("prev_action", F.when(live, F.col("action")))],
-             init.select("employee_id", "prev_action"))
-    prev = F.col("prev_action")
-    accepted = F.when(
-        live,
-        F.when(F.col("action") == "in", F.coalesce(prev != "in", F.lit(True))).otherwise(
-            F.coalesce((prev != "out") & (prev != ""), F.lit(False))
-        ),
-    )
-    p = p.withColumn("accepted", accepted).withColumn("_live", live)
-    p = scan(p, "employee_id", "_day", order,
-             [Carry("prev_in", F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts")))],
-             init.select("employee_id", "prev_in"))
-    p = p.withColumn("in_ts", F.when(F.col("accepted"), F.col("prev_in")))
+    p = p.withColumn("_gate", F.coalesce(F.col("check"), F.when(F.col("late"), F.lit("late"))))
+    p = p.withColumn("_live", F.col("_gate").isNull())
+    p = sequence_punches(p, state, order=order, gate="_gate")
     p = p.join(employee_roles(employees).withColumn("_is_emp", F.lit(True)), "employee_id", "left")
     reason = (
         F.when(F.col("_is_emp").isNull(), F.lit("not_employee"))
@@ -130,9 +114,10 @@ def run_attendance_stream(
 ) -> str:
     """Run the punch stream until the available input is processed; return its output folder.
 
-    Per epoch it appends accepted rows to ``attendance/``, refused punches (with
-    reason, including ``late``) to ``quarantine/``, and publishes the clock state
-    (``state/``) and the live clock status (``status/``).  Restarting on the same
+    Per epoch one write appends the accepted rows and the refused punches (with
+    reason, including ``late``) as the two ``outcome`` partitions of ``rows/``; the
+    clock state (``state/``) and the live clock status (``status/``) are then
+    derived from what was written.  Restarting on the same
     ``out`` resumes from Spark's checkpoint and the last state written.
     """
     t = Tables(spark, data_dir)
@@ -146,18 +131,58 @@ def run_attendance_stream(
         prev_state = latest_before(spark, f"{out}/state", epoch) or f"{out}/state_initial"
         prev_status = latest_before(spark, f"{out}/status", epoch) or f"{out}/status_initial"
         state = read_table(spark, prev_state)
-        classified = cut_lineage(classify_arrivals(batch, t.employees, t.holidays, state))
-        accepted = accepted_attendance(classified)
-        write_replace(accepted, epoch_dir(f"{out}/attendance", epoch))
-        write_replace(rejected_punches(classified), epoch_dir(f"{out}/quarantine", epoch))
+        rows_dir = epoch_dir(f"{out}/rows", epoch)
+        write_replace(stream_rows(classify_arrivals(batch, t.employees, t.holidays, state)), rows_dir,
+                      partition_by="outcome")
+        written = spark.read.schema(ROWS_SCHEMA).parquet(rows_dir)
+        accepted = written.where(F.col("outcome") == "accepted").select(*ATTENDANCE_COLUMNS)
         write_replace(merge_clock_state(read_table(spark, prev_status), accepted), epoch_dir(f"{out}/status", epoch))
-        write_replace(next_state(state, classified), epoch_dir(f"{out}/state", epoch))
+        write_replace(next_state(state, written), epoch_dir(f"{out}/state", epoch))
 
     stream = file_stream(spark, source_dir or data_dir, "punches", glob, max_files_per_trigger)
     run_available(stream, handle, f"{out}/_checkpoint")
     return out
 
 
+ROWS_SCHEMA = StructType(
+    schema("attendance").fields
+    + StructType.fromDDL("reason string, distance_km double, _live boolean, accepted boolean, outcome string").fields
+)
+
+
+def stream_rows(classified: DataFrame) -> DataFrame:
+    """Recorded rows and the quarantine of one micro-batch as the two ``outcome`` partitions."""
+    ok = F.col("reason").isNull()
+    keep = ("id", "employee_id", "ts", "action")
+    coords = ("latitude", "longitude")
+    return classified.select(
+        *keep,
+        *[F.when(ok, F.col(c)).alias(c) for c in ATTENDANCE_COLUMNS if c not in keep + coords],
+        *[F.when(ok, F.round(F.col(c).cast("decimal(20,10)"), 6).cast("decimal(10,6)")).alias(c) for c in coords],
+        "reason",
+        "distance_km",
+        "_live",
+        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
+        F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected")).alias("outcome"),
+    )
+
+
+def _outcome_paths(spark: SparkSession, out: str, outcome: str) -> list[str]:
+    from shiftwise.session import path_exists
+
+    paths = [f"{e}/outcome={outcome}" for e in epoch_paths(spark, f"{out}/rows")]
+    return [p for p in paths if path_exists(spark, p)]
+
+
+def quarantined(spark: SparkSession, out: str) -> DataFrame:
+    """All punches a stream run refused, with the reason (including ``late``)."""
+    cols = ["id", "employee_id", "ts", "action", "reason", "distance_km"]
+    paths = _outcome_paths(spark, out, "rejected")
+    if not paths:
+        return spark.createDataFrame([], StructType([f for f in ROWS_SCHEMA.fields if f.name in cols]))
+    return spark.read.schema(ROWS_SCHEMA).parquet(*paths).select(*cols)
+
+
 def _initialised(spark: SparkSession, out: str) -> bool:
     from shiftwise.session import committed
 
@@ -166,12 +191,10 @@ def _initialised(spark: SparkSession, out: str) -> bool:
 
 def recorded_rows(spark: SparkSession, out: str) -> DataFrame:
     """All attendance rows a stream run appended."""
-    from shiftwise.sources.schemas import schema
-
-    paths = epoch_paths(spark, f"{out}/attendance")
+    paths = _outcome_paths(spark, out, "accepted")
     if not paths:
         return spark.createDataFrame([], schema("attendance"))
-    return spark.read.schema(schema("attendance")).parquet(*paths).select(*ATTENDANCE_COLUMNS)
+    return spark.read.schema(ROWS_SCHEMA).parquet(*paths).select(*ATTENDANCE_COLUMNS)
 
 
 def live_status(spark: SparkSession, out: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 
 import bruteforce
 from shiftwise.plans.ingest import punch_rejections, record_attendance
-from shiftwise.streaming.attendance import recorded_rows, run_attendance_stream
+from shiftwise.streaming.attendance import quarantined, recorded_rows, run_attendance_stream
 
 
 def _compare(acc, rej, ba, br):
@@ -35,7 +35,7 @@ def test_stream_recording_matches_loop(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     out = run_attendance_stream(spark, d)
     acc = recorded_rows(spark, out).toPandas()
-    rej = spark.read.parquet(out + "/quarantine").toPandas()
+    rej = quarantined(spark, out).toPandas()
     ba, br = bruteforce.stream(d)
     _compare(acc, rej, ba, br)
 
