@@ -134,7 +134,7 @@ def run_attendance_stream(
         rows_dir = epoch_dir(f"{out}/rows", epoch)
         write_replace(stream_rows(classify_arrivals(batch, t.employees, t.holidays, state)), rows_dir,
                       partition_by="outcome")
-        written = spark.read.schema(ROWS_SCHEMA).parquet(rows_dir)
+        written = spark.read.schema(rows_schema()).parquet(rows_dir)
         accepted = written.where(F.col("outcome") == "accepted").select(*ATTENDANCE_COLUMNS)
         write_replace(merge_clock_state(read_table(spark, prev_status), accepted), epoch_dir(f"{out}/status", epoch))
         write_replace(next_state(state, written), epoch_dir(f"{out}/state", epoch))
@@ -144,10 +144,12 @@ def run_attendance_stream(
     return out
 
 
-ROWS_SCHEMA = StructType(
-    schema("attendance").fields
-    + StructType.fromDDL("reason string, distance_km double, _live boolean, accepted boolean, outcome string").fields
-)
+def rows_schema() -> StructType:
+    """Schema of the per-epoch rows: attendance columns, refusal fields and the outcome."""
+    return StructType(
+        schema("attendance").fields
+        + StructType.fromDDL("reason string, distance_km double, _live boolean, accepted boolean, outcome string").fields
+    )
 
 
 def stream_rows(classified: DataFrame) -> DataFrame:
@@ -179,8 +181,8 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
     cols = ["id", "employee_id", "ts", "action", "reason", "distance_km"]
     paths = _outcome_paths(spark, out, "rejected")
     if not paths:
-        return spark.createDataFrame([], StructType([f for f in ROWS_SCHEMA.fields if f.name in cols]))
-    return spark.read.schema(ROWS_SCHEMA).parquet(*paths).select(*cols)
+        return spark.createDataFrame([], StructType([f for f in rows_schema().fields if f.name in cols]))
+    return spark.read.schema(rows_schema()).parquet(*paths).select(*cols)
 
 
 def _initialised(spark: SparkSession, out: str) -> bool:
@@ -194,7 +196,7 @@ def recorded_rows(spark: SparkSession, out: str) -> DataFrame:
     paths = _outcome_paths(spark, out, "accepted")
     if not paths:
         return spark.createDataFrame([], schema("attendance"))
-    return spark.read.schema(ROWS_SCHEMA).parquet(*paths).select(*ATTENDANCE_COLUMNS)
+    return spark.read.schema(rows_schema()).parquet(*paths).select(*ATTENDANCE_COLUMNS)
 
 
 def live_status(spark: SparkSession, out: str) -> DataFrame:
