@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.functions.numbers import money
+from shiftwise.operators.broadcast import with_single_row
 from shiftwise.functions.text import escape_special
 from shiftwise.sources.schemas import ADVANCE_STATUSES, DEFAULTS, LEAVE_STATUSES, LEAVE_TYPES
 
@@ -22,8 +23,8 @@ MAX_ADVANCE = "99999999.99"
 
 def next_ids(df: DataFrame, table: DataFrame, request_col: str = "request_id") -> DataFrame:
     """Add ``id`` = max(table.id) + request id (max of an empty table counts as 0)."""
-    top = F.broadcast(table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id")))
-    return df.crossJoin(top).withColumn("id", F.col("_max_id") + F.col(request_col)).drop("_max_id")
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max_id"))
+    return with_single_row(df, top).withColumn("id", F.col("_max_id") + F.col(request_col)).drop("_max_id")
 
 
 def employee_ids(employees: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from shiftwise.functions.clock import seconds_between
 from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.numbers import EXACT, HOURS2, hours_from_seconds, money, percent_of, zero
 from shiftwise.operators.attendance import shift_pairs
+from shiftwise.operators.broadcast import with_single_row
 from shiftwise.operators.sequence import Carry, scan
 
 # Contribution rates in percent used when settings do not name them.
@@ -42,7 +43,7 @@ def contribution_rates(settings: DataFrame) -> DataFrame:
         named = F.col("setting_name") == name
         value = F.max_by(F.when(named, F.col("setting_value")), F.when(named, F.col("id")))
         aggs.append(F.coalesce(value, F.lit(default).cast("decimal(5,2)")).cast("decimal(5,2)").alias(name))
-    return F.broadcast(settings.agg(*aggs))
+    return settings.agg(*aggs)
 
 
 def approved_advances(advances: DataFrame, start=None, end=None) -> DataFrame:
@@ -90,7 +91,7 @@ def gross_to_net(df: DataFrame, rates: DataFrame, deduct_payout: bool) -> DataFr
     hourly_rate, ot_rate, holiday_rate, tax_rate, advance and, when
     ``deduct_payout``, payout.
     """
-    df = df.crossJoin(rates)
+    df = with_single_row(df, rates)
     hours = (
         zero(F.col("regular_hours"))
         + zero(F.col("overtime_hours")) * zero(F.col("ot_rate"))

@@ -12,6 +12,7 @@ from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.numbers import HOURS2, hours_from_seconds, zero
 from shiftwise.operators.attendance import ATTENDANCE_COLUMNS, shift_pairs
+from shiftwise.operators.broadcast import with_single_row
 from shiftwise.operators.ranking import global_rank, top_k_per_key
 
 
@@ -118,7 +119,7 @@ def company_summary(employees: DataFrame, advances: DataFrame, payouts: DataFram
         .cast("decimal(20,2)")
         .alias("total_payouts")
     )
-    return n.crossJoin(adv).crossJoin(pay)
+    return with_single_row(with_single_row(n, adv), pay)
 
 
 def clock_status(attendance: DataFrame) -> DataFrame:
@@ -208,22 +209,21 @@ def leave_days(leaves: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
-def working_days(spark_df: DataFrame, holidays: DataFrame, start: date, end: date) -> DataFrame:
-    """Monday-to-Friday dates in [start, end] not listed as holidays (at most the range's days)."""
-    days = spark_df.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("absence_date")
-    )
-    days = days.where(F.dayofweek("absence_date").between(2, 6))
-    listed = holidays.where(F.col("holiday_date").isNotNull()).select(F.col("holiday_date").alias("absence_date"))
-    return days.join(listed, "absence_date", "left_anti")
-
-
 def absence_days(employees: DataFrame, attendance: DataFrame, leaves: DataFrame, holidays: DataFrame,
                  start: date, end: date) -> DataFrame:
-    """(employee, working day) pairs with no attendance and no approved leave that day."""
-    days = F.broadcast(working_days(employees, holidays, start, end))
+    """(employee, working day) pairs with no attendance and no approved leave that day.
+
+    Working days are Monday to Friday in [start, end] and not listed as holidays.
+    Each employee row generates the range's dates itself (the result is one row per
+    employee and working day by definition); listed holidays, attendance days and
+    approved leave days are then removed with anti joins.
+    """
     staff = employees.where(F.col("role") == "employee").select(F.col("id").alias("employee_id"))
-    expected = staff.crossJoin(days)
+    days = staff.select("employee_id", F.explode(F.sequence(F.lit(start), F.lit(end))).alias("absence_date"))
+    days = days.where(F.dayofweek("absence_date").between(2, 6))
+    listed = F.broadcast(
+        holidays.where(F.col("holiday_date").isNotNull()).select(F.col("holiday_date").alias("absence_date")).distinct()
+    )
     lo, hi = datetime.combine(start, datetime.min.time()), datetime.combine(end + timedelta(days=1), datetime.min.time())
     present = (
         attendance.where(in_period(F.col("ts"), (lo, hi)) & F.col("employee_id").isNotNull())
@@ -233,8 +233,11 @@ def absence_days(employees: DataFrame, attendance: DataFrame, leaves: DataFrame,
     on_leave = approved_leave_dates(leaves, start, end).select(
         "employee_id", F.col("leave_date").alias("absence_date")
     ).distinct()
-    return expected.join(present, ["employee_id", "absence_date"], "left_anti").join(
-        on_leave, ["employee_id", "absence_date"], "left_anti"
+    return (
+        days.join(listed, "absence_date", "left_anti")
+        .join(present, ["employee_id", "absence_date"], "left_anti")
+        .join(on_leave, ["employee_id", "absence_date"], "left_anti")
+        .select("employee_id", "absence_date")
     )
 
 
@@ -311,10 +314,11 @@ def holiday_work_report(attendance: DataFrame, holidays: DataFrame) -> DataFrame
 def leave_overlaps(leaves: DataFrame) -> DataFrame:
     """Pairs of one employee's leaves (not rejected) whose inclusive date ranges overlap.
 
-    Interval join by month buckets: each leave is listed under every month it
-    touches, pairs are formed only inside an (employee, month) bucket, and a pair
-    is kept only in the month where its overlap begins, so it appears once without
-    a distinct step and no employee's leaves are ever paired all against all.
+    Interval join by shared day: each leave is listed under every date it covers
+    and pairs are formed only inside an (employee, date) bucket, so every pair that
+    is formed really overlaps — non-overlapping leaves of one employee are never
+    paired.  A pair is kept only on the first date it shares, so it appears once
+    without a distinct step.
     """
     ok = (
         F.col("employee_id").isNotNull()
@@ -324,21 +328,18 @@ def leave_overlaps(leaves: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("status") == "rejected", F.lit(False))
     )
     rows = leaves.where(ok).select("id", "employee_id", "start_date", "end_date")
-    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
-    b = rows.withColumn("_month", F.explode(months))
+    b = rows.withColumn("_d", F.explode(F.sequence("start_date", "end_date")))
     a = b.alias("a")
     c = b.alias("c")
     joined = a.join(
         c,
         (F.col("a.employee_id") == F.col("c.employee_id"))
-        & (F.col("a._month") == F.col("c._month"))
-        & (F.col("a.id") < F.col("c.id"))
-        & (F.col("a.start_date") <= F.col("c.end_date"))
-        & (F.col("c.start_date") <= F.col("a.end_date")),
+        & (F.col("a._d") == F.col("c._d"))
+        & (F.col("a.id") < F.col("c.id")),
     )
     first_shared = F.greatest(F.col("a.start_date"), F.col("c.start_date"))
     last_shared = F.least(F.col("a.end_date"), F.col("c.end_date"))
-    return joined.where(F.trunc(first_shared, "month") == F.col("a._month")).select(
+    return joined.where(F.col("a._d") == first_shared).select(
         F.col("a.employee_id").alias("employee_id"),
         F.col("a.id").alias("first_id"),
         F.col("c.id").alias("second_id"),
@@ -350,8 +351,8 @@ def late_punches(punches: DataFrame, limit_seconds: int = 3600) -> DataFrame:
     """Distinct punches that arrived more than ``limit_seconds`` after they were made."""
     micros = F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("received_at"))
     return (
-        punches.dropDuplicates(["id"])
-        .where(micros > F.lit(limit_seconds * 1_000_000))
+        punches.where(micros > F.lit(limit_seconds * 1_000_000))
+        .dropDuplicates(["id"])
         .select("id", "employee_id", "ts", "received_at", F.floor(micros / 1_000_000).cast("bigint").alias("delay_seconds"))
     )
 
@@ -359,9 +360,9 @@ def late_punches(punches: DataFrame, limit_seconds: int = 3600) -> DataFrame:
 def geofence_violation_summary(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: float = SITE_LNG,
                                radius_km: float = SITE_RADIUS_KM) -> DataFrame:
     """Per employee with off-site punches: located and outside counts, farthest distance, share."""
-    rows = punches.dropDuplicates(["id"]).where(
+    rows = punches.where(
         F.col("employee_id").isNotNull() & located(F.col("latitude"), F.col("longitude"))
-    )
+    ).dropDuplicates(["id"])
     rows = rows.withColumn("_d", haversine_km(F.col("latitude"), F.col("longitude"), site_lat, site_lng))
     agg = rows.groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("located_punches"),
