@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import seconds_between
@@ -25,7 +25,6 @@ from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.numbers import EXACT, HOURS2, hours_from_seconds, money, percent_of, zero
 from shiftwise.operators.attendance import shift_pairs
 from shiftwise.operators.broadcast import with_single_row
-from shiftwise.operators.sequence import Carry, scan
 
 # Contribution rates in percent used when settings do not name them.
 DEFAULT_RATES = {"etf_rate": "3.00", "epf_employee_rate": "8.00", "epf_employer_rate": "12.00"}
@@ -212,6 +211,66 @@ def payslip_rows(pay: DataFrame) -> DataFrame:
     )
 
 
+def running_statement_scan(rows: DataFrame) -> DataFrame:
+    """Running regular seconds and stored hours over each employee's rows in (ts, id) order.
+
+    A clock-in sets the pending time, a clock-out adds out - pending to regular
+    time when neither day flag is set, then clears it; other actions change
+    nothing.  Rows are partitioned by (employee, day).  One summary row per
+    (employee, day) — first and last clock row, the day's totals — gives, in one
+    window over those rows, both the pending clock-in a day starts with and the
+    totals carried in from earlier days.
+    """
+    order = ["ts", "id"]
+    rows = rows.withColumn("_day", F.to_date("ts"))
+    w = Window.partitionBy("employee_id", "_day").orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    io = F.col("action").isin("in", "out")
+    counts = (F.col("action") == "out") & ~F.coalesce(F.col("is_holiday"), F.lit(False)) & ~F.coalesce(
+        F.col("is_sunday"), F.lit(False))
+
+    def added(prev):
+        return F.when(counts & (prev.getField("action") == "in"),
+                      seconds_between(prev.getField("ts"), F.col("ts"))).otherwise(F.lit(0))
+
+    io_row = F.when(io, F.struct(F.col("action").alias("action"), F.col("ts").alias("ts"), counts.alias("counts")))
+    rows = rows.withColumn("_lag_io", F.last(io_row, ignorenulls=True).over(before))
+    rows = rows.withColumn("_inner", added(F.col("_lag_io")))
+    pos = F.when(io, F.struct(*order))
+    summary = rows.groupBy("employee_id", "_day").agg(
+        F.max_by(io_row, pos).alias("_last_io"),
+        F.min_by(io_row, pos).alias("_first_io"),
+        F.sum("_inner").alias("_inner_total"),
+        F.sum(zero(F.col("overtime_hours"))).alias("_ot_total"),
+        F.sum(zero(F.col("holiday_hours"))).alias("_hol_total"),
+    )
+    wk = Window.partitionBy("employee_id").orderBy("_day")
+    earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
+    seeds = summary.withColumn("_in_io", F.last("_last_io", ignorenulls=True).over(earlier))
+    first_added = F.when(
+        F.col("_first_io.counts") & (F.col("_in_io.action") == "in"),
+        seconds_between(F.col("_in_io.ts"), F.col("_first_io.ts")),
+    ).otherwise(F.lit(0))
+    seeds = seeds.withColumn("_day_total", F.col("_inner_total") + first_added)
+    seeds = seeds.select(
+        "employee_id",
+        "_day",
+        "_in_io",
+        F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias("_reg_seed"),
+        F.coalesce(F.sum("_ot_total").over(earlier), F.lit(0)).alias("_ot_seed"),
+        F.coalesce(F.sum("_hol_total").over(earlier), F.lit(0)).alias("_hol_seed"),
+    )
+    rows = rows.join(seeds, ["employee_id", "_day"], "left")
+    rows = rows.withColumn("_added", added(F.coalesce(F.col("_lag_io"), F.col("_in_io"))))
+    return rows.select(
+        *[c for c in rows.columns if not c.startswith("_")],
+        (F.sum("_added").over(upto) + F.col("_reg_seed")).alias("run_reg"),
+        (F.sum(zero(F.col("overtime_hours"))).over(upto) + F.col("_ot_seed")).alias("run_ot"),
+        (F.sum(zero(F.col("holiday_hours"))).over(upto) + F.col("_hol_seed")).alias("run_hol"),
+    )
+
+
 def statement_rows(
     employees: DataFrame,
     attendance: DataFrame,
@@ -240,33 +299,7 @@ def statement_rows(
     rows = attendance.where(within(F.col("ts"), bounds)).join(
         terms.select("employee_id"), "employee_id", "left_semi"
     )
-    io = F.col("action").isin("in", "out")
-    scanned = scan(
-        rows,
-        key="employee_id",
-        bucket=F.to_date("ts"),
-        order=["ts", "id"],
-        carries=[
-            Carry("prev_io", F.when(io, F.struct(F.col("action").alias("action"), F.col("ts").alias("ts")))),
-            Carry("run_ot", zero(F.col("overtime_hours")), "sum"),
-            Carry("run_hol", zero(F.col("holiday_hours")), "sum"),
-        ],
-    )
-    pending = F.when(F.col("prev_io.action") == "in", F.col("prev_io.ts"))
-    counts = (
-        (F.col("action") == "out")
-        & pending.isNotNull()
-        & ~F.coalesce(F.col("is_holiday"), F.lit(False))
-        & ~F.coalesce(F.col("is_sunday"), F.lit(False))
-    )
-    scanned = scanned.withColumn("_reg_s", F.when(counts, seconds_between(pending, F.col("ts"))).otherwise(F.lit(0)))
-    scanned = scan(
-        scanned.drop("prev_io"),
-        key="employee_id",
-        bucket=F.to_date("ts"),
-        order=["ts", "id"],
-        carries=[Carry("run_reg", F.col("_reg_s"), "sum")],
-    )
+    scanned = running_statement_scan(rows)
     punches = scanned.select(
         "employee_id",
         F.col("id").alias("attendance_id"),
