@@ -393,3 +393,33 @@ def duplicate_punches(punches: DataFrame) -> DataFrame:
         F.lit("double_tap").alias("kind"), "id", "employee_id", "ts", "copies"
     )
     return redelivered.unionByName(taps)
+
+
+def weekly_overtime_cost(attendance: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per employee and week (starting Monday): stored overtime and holiday hours and their pay.
+
+    overtime_cost = overtime hours x hourly rate x OT multiplier and holiday_cost =
+    holiday hours x hourly rate x holiday multiplier, at the current pay terms —
+    the overtime and holiday parts of gross pay, for budget tracking by week.
+    Only employees with the employee role; null hours and rates count 0.
+    """
+    terms = employees.where(F.col("role") == "employee").select(
+        F.col("id").alias("employee_id"), "hourly_rate", "ot_rate", "holiday_rate"
+    )
+    weekly = (
+        attendance.where(F.col("employee_id").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("employee_id", F.trunc(F.to_date("ts"), "week").alias("week_start"))
+        .agg(
+            F.sum(zero(F.col("overtime_hours"))).alias("_ot"),
+            F.sum(zero(F.col("holiday_hours"))).alias("_hol"),
+        )
+    )
+    rate = zero(F.col("hourly_rate"))
+    return weekly.join(terms, "employee_id").select(
+        "employee_id",
+        "week_start",
+        F.col("_ot").cast(HOURS2).alias("overtime_hours"),
+        F.col("_hol").cast(HOURS2).alias("holiday_hours"),
+        F.round(F.col("_ot") * rate * zero(F.col("ot_rate")), 2).cast("decimal(20,2)").alias("overtime_cost"),
+        F.round(F.col("_hol") * rate * zero(F.col("holiday_rate")), 2).cast("decimal(20,2)").alias("holiday_cost"),
+    )

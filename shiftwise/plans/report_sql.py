@@ -377,3 +377,18 @@ SELECT time_bucket(INTERVAL 10 MINUTE, ts) AS window_start,
        ip_address, count(*) AS failures, count(DISTINCT lower(username)) AS distinct_logins
 FROM f GROUP BY 1, 2, ip_address HAVING count(*) >= 10
 """
+
+WEEKLY_OVERTIME_COST_SQL = """
+WITH w AS (
+  SELECT employee_id, CAST(date_trunc('week', ts) AS DATE) AS week_start,
+         SUM(COALESCE(overtime_hours, 0)) AS ot, SUM(COALESCE(holiday_hours, 0)) AS hol
+  FROM attendance WHERE employee_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY employee_id, CAST(date_trunc('week', ts) AS DATE)
+)
+SELECT w.employee_id, w.week_start, CAST(w.ot AS DECIMAL(12,2)) AS overtime_hours,
+       CAST(w.hol AS DECIMAL(12,2)) AS holiday_hours,
+       CAST(ROUND(w.ot * COALESCE(e.hourly_rate, 0) * COALESCE(e.ot_rate, 0), 2) AS DECIMAL(20,2)) AS overtime_cost,
+       CAST(ROUND(w.hol * COALESCE(e.hourly_rate, 0) * COALESCE(e.holiday_rate, 0), 2) AS DECIMAL(20,2))
+         AS holiday_cost
+FROM w JOIN employees e ON e.id = w.employee_id AND e.role = 'employee'
+"""

@@ -136,3 +136,9 @@ def geofence_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_punches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redelivered punches and double taps."""
     return r.duplicate_punches(Tables(spark, data_dir).punches)
+
+
+def weekly_overtime_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per employee and week: stored overtime and holiday hours and what they cost at current terms."""
+    t = Tables(spark, data_dir)
+    return r.weekly_overtime_cost(t.attendance, t.employees)
