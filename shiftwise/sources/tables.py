@@ -53,3 +53,39 @@ def conform_schema(df: DataFrame, name: str) -> DataFrame:
             default = defaults.get(field.name)
             cols.append(F.lit(default).cast(field.dataType).alias(field.name))
     return df.select(*cols)
+
+
+# Column names of the original database that differ from the table schemas here.
+JDBC_RENAMES = {"attendance": {"timestamp": "ts"}, "audit_logs": {"timestamp": "ts"}}
+
+
+def load_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str],
+    num_partitions: int,
+    lower_id: int,
+    upper_id: int,
+) -> DataFrame:
+    """Typed, parallel read of table ``name`` from the application's SQL database.
+
+    The read is split into ``num_partitions`` ranges of ``id`` between
+    ``lower_id`` and ``upper_id`` (rows outside still arrive, in the edge
+    partitions), renamed to this schema's column names and conformed to its
+    types; columns the schema does not know (such as password hashes) are dropped.
+    """
+    raw = spark.read.jdbc(
+        url,
+        name,
+        column="id",
+        lowerBound=lower_id,
+        upperBound=upper_id,
+        numPartitions=num_partitions,
+        properties=properties,
+    )
+    for old, new in JDBC_RENAMES.get(name, {}).items():
+        if old in raw.columns:
+            raw = raw.withColumnRenamed(old, new)
+    known = {f.name for f in schema(name).fields}
+    return conform_schema(raw.select(*[c for c in raw.columns if c in known]), name)

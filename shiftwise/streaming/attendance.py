@@ -32,7 +32,7 @@ from shiftwise.operators.attendance import (
 from shiftwise.operators.sequence import Carry, scan
 from shiftwise.session import run_dir
 from shiftwise.sources.schemas import schema
-from shiftwise.sources.sinks import read_table, write_replace, write_table
+from shiftwise.sources.sinks import read_table, write_replace
 from shiftwise.sources.tables import Tables
 from shiftwise.streaming.common import epoch_dir, epoch_paths, file_stream, latest_before, run_available
 
@@ -41,7 +41,11 @@ STATE_COLUMNS = ["employee_id", "last_action", "max_ts", "last_in_ts", "max_id"]
 
 def arrival_state(attendance: DataFrame) -> DataFrame:
     """Initial stream state from stored attendance."""
-    s = clock_state(attendance)
+    return arrival_state_from_status(clock_state(attendance))
+
+
+def arrival_state_from_status(s: DataFrame) -> DataFrame:
+    """Initial stream state from a clock status table (latest action, time and clock-in)."""
     return s.select(
         "employee_id", "last_action", F.col("last_ts").alias("max_ts"), "last_in_ts",
         F.lit(None).cast("bigint").alias("max_id"),
@@ -123,9 +127,10 @@ def run_attendance_stream(
     t = Tables(spark, data_dir)
     out = out or run_dir(spark, "stream_attendance")
     if not _initialised(spark, out):
-        write_table(clock_state(t.attendance).select("employee_id", "last_action", "last_ts", "last_id", "last_in_ts"),
-                    f"{out}/status_initial")
-        write_table(arrival_state(t.attendance), f"{out}/state_initial")
+        write_replace(clock_state(t.attendance).select("employee_id", "last_action", "last_ts", "last_id", "last_in_ts"),
+                      f"{out}/status_initial")
+        status = read_table(spark, f"{out}/status_initial")
+        write_replace(arrival_state_from_status(status), f"{out}/state_initial")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         prev_state = latest_before(spark, f"{out}/state", epoch) or f"{out}/state_initial"
