@@ -60,17 +60,21 @@ def classify_arrivals(
     site: tuple[float, float, float] = (SITE_LAT, SITE_LNG, SITE_RADIUS_KM),
 ) -> DataFrame:
     """One micro-batch of punches with ``reason`` (null when recorded) and attendance columns."""
-    seen = state.select("employee_id", F.col("max_id").alias("_seen_id"))
-    p = punches.dropDuplicates(["id"]).join(seen, "employee_id", "left").where(
-        F.col("_seen_id").isNull() | (F.col("id") > F.col("_seen_id"))
-    ).drop("_seen_id")
-    p = p.withColumn("_day", F.to_date("received_at")).repartition("employee_id", "_day")
+    p = punches.select("id", "employee_id", "ts", "action", "latitude", "longitude", "received_at")
+    p = p.withColumn("_day", F.to_date("received_at")).drop("received_at")
+    p = p.repartition("employee_id", "_day").dropDuplicates(["employee_id", "_day", "id"])
     p = validate_punches(p, *site)
     ok = F.col("check").isNull()
-    init = state.select("employee_id", F.col("max_ts").alias("prev_ts"))
+    init = state.select("employee_id", F.col("max_ts").alias("prev_ts"), F.col("max_id").alias("_seen_id"))
     order = ["id"]
-    p = scan(p, "employee_id", "_day", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")],
+    # The running maximum of valid punch times and the highest id already processed
+    # ride on one seed join.  Redelivered punches (id at or below the highest id
+    # seen) sort first and carry times the state already covers, so they do not
+    # move the maximum; they are dropped before sequencing.
+    p = scan(p, "employee_id", "_day", order,
+             [Carry("prev_ts", F.when(ok, F.col("ts")), "max"), Carry("_seen_id", F.lit(None).cast("bigint"), "max")],
              init)
+    p = p.where(F.col("_seen_id").isNull() | (F.col("id") > F.col("_seen_id"))).drop("_seen_id")
     p = p.withColumn("late", ok & F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
     p = p.withColumn("_gate", F.coalesce(F.col("check"), F.when(F.col("late"), F.lit("late"))))
     p = p.withColumn("_live", F.col("_gate").isNull())
