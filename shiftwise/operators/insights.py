@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import time_of_day_seconds
+from shiftwise.functions.clock import epoch_seconds, time_of_day_seconds
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.periods import add_months
 
@@ -141,7 +141,7 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     """
     p = punches.dropDuplicates(["id"]).where(F.col("employee_id").isNotNull())
     minute_of_day = (F.hour("ts") * 60 + F.minute("ts")).cast("double")
-    p = p.withColumn("_mod", minute_of_day).withColumn("_minute", F.date_trunc("minute", F.col("ts")))
+    p = p.withColumn("_mod", minute_of_day).withColumn("_minute", F.floor(epoch_seconds(F.col("ts")) / 60))
     usual = p.groupBy("employee_id", "action").agg(
         F.percentile_approx("_mod", 0.5, 1000).alias("_med"),
         F.count(F.lit(1)).alias("_n"),
