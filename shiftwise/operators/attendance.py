@@ -74,10 +74,16 @@ def holiday_dates(holidays: DataFrame) -> DataFrame:
 
 def flag_days(df: DataFrame, holidays: DataFrame, ts: str = "ts") -> DataFrame:
     """Add is_sunday (the date is a Sunday) and is_holiday (listed date or Sunday)."""
-    out = df.withColumn("_day", F.to_date(F.col(ts))).join(holiday_dates(holidays), "_day", "left")
-    return out.withColumn("is_sunday", is_sunday(F.col(ts))).withColumn(
-        "is_holiday", F.coalesce(F.col("_listed"), F.lit(False)) | F.col("is_sunday")
-    ).drop("_day", "_listed")
+    day = "_flag_day"
+    out = df.withColumn(day, F.to_date(F.col(ts))).join(
+        holiday_dates(holidays).withColumnRenamed("_day", day), day, "left")
+    sunday = is_sunday(F.col(ts))
+    keep = [c for c in out.columns if c not in (day, "_listed", "is_sunday", "is_holiday")]
+    return out.select(
+        *keep,
+        sunday.alias("is_sunday"),
+        (F.coalesce(F.col("_listed"), F.lit(False)) | sunday).alias("is_holiday"),
+    )
 
 
 def clock_state(attendance: DataFrame) -> DataFrame:
@@ -206,13 +212,16 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str]
         )
     wk = Window.partitionBy("employee_id").orderBy(F.col("_initial").desc(), F.col("_day").asc_nulls_first())
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
-    seeds = summary.withColumn("_in_state", F.last("_last_action", ignorenulls=True).over(earlier))
+    in_state = F.last("_last_action", ignorenulls=True).over(earlier)
     first_accepted_in = F.when(
         (F.col("_first.action") == "in") & F.coalesce(F.col("_in_state") != "in", F.lit(True)), F.col("_first.ts")
     )
-    seeds = seeds.withColumn("_out_in", F.coalesce(F.col("_inner_in"), first_accepted_in))
-    seeds = seeds.withColumn("_open_in", F.last("_out_in", ignorenulls=True).over(earlier))
-    seeds = seeds.where(~F.col("_initial")).select("employee_id", "_day", "_in_state", "_open_in")
+    seeds = summary.withColumn("_in_state", in_state).withColumn(
+        "_out_in", F.coalesce(F.col("_inner_in"), first_accepted_in))
+    seeds = seeds.select(
+        "employee_id", "_day", "_initial", "_in_state",
+        F.last("_out_in", ignorenulls=True).over(earlier).alias("_open_in"),
+    ).where(~F.col("_initial")).drop("_initial")
 
     p = p.join(seeds, ["employee_id", "_day"], "left")
     prev = F.coalesce(F.col("_lag"), F.col("_in_state"))
@@ -224,11 +233,9 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str]
     )
     p = p.withColumn("accepted", accepted)
     acc_in = F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts"))
-    p = p.withColumn(
-        "in_ts",
-        F.when(F.col("accepted"), F.coalesce(F.last(acc_in, ignorenulls=True).over(before), F.col("_open_in"))),
-    )
-    return p.drop("_lag", "_in_state", "_open_in")
+    in_ts = F.when(F.col("accepted"), F.coalesce(F.last(acc_in, ignorenulls=True).over(before), F.col("_open_in")))
+    keep = [c for c in p.columns if c not in ("_lag", "_in_state", "_open_in")]
+    return p.select(*keep, in_ts.alias("in_ts"))
 
 
 def shift_hours(df: DataFrame) -> DataFrame:
@@ -245,11 +252,10 @@ def shift_hours(df: DataFrame) -> DataFrame:
     before_end = F.pmod(F.abs(seconds_between(F.col("in_ts"), end_at)), F.lit(86400))
     ot = F.when(F.col("ts") <= end_at, F.lit(0)).otherwise(F.greatest(F.lit(0), span - before_end))
     zero = F.lit(0).cast("decimal(5,2)")
-    return df.withColumn(
-        "holiday_hours", F.when(is_out & F.col("is_holiday"), stored_hours(span)).otherwise(zero)
-    ).withColumn(
-        "overtime_hours", F.when(is_out & ~F.col("is_holiday"), stored_hours(ot)).otherwise(zero)
-    )
+    return df.withColumns({
+        "holiday_hours": F.when(is_out & F.col("is_holiday"), stored_hours(span)).otherwise(zero),
+        "overtime_hours": F.when(is_out & ~F.col("is_holiday"), stored_hours(ot)).otherwise(zero),
+    })
 
 
 def classify_punches(

@@ -98,17 +98,20 @@ def gross_to_net(df: DataFrame, rates: DataFrame, deduct_payout: bool) -> DataFr
     )
     gross = (zero(F.col("hourly_rate")) * hours).cast(EXACT)
     df = df.withColumn("_gross", gross)
-    df = df.withColumn("_epf_employee", percent_of(F.col("_gross"), F.col("epf_employee_rate")))
-    df = df.withColumn("_epf_employer", percent_of(F.col("_gross"), F.col("epf_employer_rate")))
-    df = df.withColumn("_etf_employer", percent_of(F.col("_gross"), F.col("etf_rate")))
-    df = df.withColumn("_tax", percent_of(F.col("_gross"), F.col("tax_rate")))
-    net = F.col("_gross") - F.col("_epf_employee") - F.col("_tax") - zero(F.col("advance"))
-    df = df.withColumn("_net_before_payout", net)
-    if deduct_payout:
-        net = net - zero(F.col("payout"))
-    df = df.withColumn("_net", net)
-    for c in MONEY_COLUMNS + ["net"]:
-        df = df.withColumn(c, money(F.col(f"_{c}")))
+    g = F.col("_gross")
+    epf = percent_of(g, F.col("epf_employee_rate"))
+    tax = percent_of(g, F.col("tax_rate"))
+    before_payout = g - epf - tax - zero(F.col("advance"))
+    net = before_payout - zero(F.col("payout")) if deduct_payout else before_payout
+    df = df.withColumns({
+        "_epf_employee": epf,
+        "_epf_employer": percent_of(g, F.col("epf_employer_rate")),
+        "_etf_employer": percent_of(g, F.col("etf_rate")),
+        "_tax": tax,
+        "_net_before_payout": before_payout,
+        "_net": net,
+    })
+    df = df.withColumns({c: money(F.col(f"_{c}")) for c in MONEY_COLUMNS + ["net"]})
     return df.drop("etf_rate", "epf_employee_rate", "epf_employer_rate")
 
 
@@ -149,14 +152,15 @@ def pay_over_period(
     )
     if payouts is not None:
         df = df.join(completed_payouts(payouts), "employee_id", "left")
-    df = (
-        df.withColumn("regular_hours", hours_from_seconds(F.col("regular_seconds")))
-        .withColumn("overtime_hours", zero(F.col("overtime_hours")).cast(HOURS2))
-        .withColumn("holiday_hours", zero(F.col("holiday_hours")).cast(HOURS2))
-        .withColumn("advance", zero(F.col("advance")))
-    )
+    filled = {
+        "regular_hours": hours_from_seconds(F.col("regular_seconds")),
+        "overtime_hours": zero(F.col("overtime_hours")).cast(HOURS2),
+        "holiday_hours": zero(F.col("holiday_hours")).cast(HOURS2),
+        "advance": zero(F.col("advance")),
+    }
     if payouts is not None:
-        df = df.withColumn("payout", zero(F.col("payout")))
+        filled["payout"] = zero(F.col("payout"))
+    df = df.withColumns(filled)
     return gross_to_net(df, contribution_rates(settings), deduct_payout=payouts is not None)
 
 
@@ -187,7 +191,7 @@ REGISTER_COLUMNS = [
 
 def register_rows(pay: DataFrame) -> DataFrame:
     """The register's columns from ``pay_over_period`` output with payouts."""
-    return pay.withColumn("advance", money(F.col("advance"))).withColumn("payout", money(F.col("payout"))).select(
+    return pay.withColumns({"advance": money(F.col("advance")), "payout": money(F.col("payout"))}).select(
         *REGISTER_COLUMNS
     )
 
@@ -316,10 +320,12 @@ def statement_rows(
     df = (
         terms.join(punches, "employee_id", "left")
         .join(approved_advances(advances, start, end), "employee_id", "left")
-        .withColumn("regular_hours", hours_from_seconds(F.col("run_reg")))
-        .withColumn("overtime_hours", zero(F.col("run_ot")).cast(HOURS2))
-        .withColumn("holiday_hours", zero(F.col("run_hol")).cast(HOURS2))
-        .withColumn("advance", zero(F.col("advance")))
+        .withColumns({
+            "regular_hours": hours_from_seconds(F.col("run_reg")),
+            "overtime_hours": zero(F.col("run_ot")).cast(HOURS2),
+            "holiday_hours": zero(F.col("run_hol")).cast(HOURS2),
+            "advance": zero(F.col("advance")),
+        })
     )
     df = gross_to_net(df, contribution_rates(settings), deduct_payout=False)
     return df.select(

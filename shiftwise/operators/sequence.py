@@ -61,8 +61,7 @@ def scan(
     else:
         b = "_scan_bucket"
         staged = df.withColumn(b, bucket)
-    for c in carries:
-        staged = staged.withColumn(f"_v_{c.name}", c.value)
+    staged = staged.withColumns({f"_v_{c.name}": c.value for c in carries})
 
     w = Window.partitionBy(key, b).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -104,14 +103,16 @@ def scan(
     seeds = summary.select(F.col(key), F.col(b), F.col("_initial"), *seed_cols).where(~F.col("_initial"))
 
     out = staged.join(seeds.drop("_initial"), [key, b], "left")
+    results = {}
     for c in carries:
         v = F.col(f"_v_{c.name}")
         s = F.col(f"_s_{c.name}")
         if c.kind == "last":
-            out = out.withColumn(c.name, F.coalesce(F.last(v, ignorenulls=True).over(before), s))
+            results[c.name] = F.coalesce(F.last(v, ignorenulls=True).over(before), s)
         elif c.kind == "max":
-            out = out.withColumn(c.name, F.greatest(F.max(v).over(before), s))
+            results[c.name] = F.greatest(F.max(v).over(before), s)
         else:
-            out = out.withColumn(c.name, F.coalesce(F.sum(v).over(upto), F.lit(0)) + F.coalesce(s, F.lit(0)))
+            results[c.name] = F.coalesce(F.sum(v).over(upto), F.lit(0)) + F.coalesce(s, F.lit(0))
+    out = out.withColumns(results)
     temporary = [] if isinstance(bucket, str) else [b]
     return out.drop(*temporary, *[f"_v_{c.name}" for c in carries], *[f"_s_{c.name}" for c in carries])
