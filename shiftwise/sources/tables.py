@@ -55,7 +55,7 @@ def conform_schema(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-# Column names of the original database that differ from the table schemas here.
+# Column names of the operational database that differ from the table schemas here.
 JDBC_RENAMES = {"attendance": {"timestamp": "ts"}, "audit_logs": {"timestamp": "ts"}}
 
 
@@ -68,7 +68,7 @@ def load_jdbc_table(
     lower_id: int,
     upper_id: int,
 ) -> DataFrame:
-    """Typed, parallel read of table ``name`` from the application's SQL database.
+    """Typed, parallel read of table ``name`` from an operational SQL database.
 
     The read is split into ``num_partitions`` ranges of ``id`` between
     ``lower_id`` and ``upper_id`` (rows outside still arrive, in the edge

@@ -56,7 +56,7 @@ def _escape(s):
     return "".join(f"&#{ord(c)};" if c in "&\"'<>" or ord(c) < 32 else c for c in s)
 
 
-def test_escape_matches_reference(spark):
+def test_escape_matches_python_rule(spark):
     # Made-up strings, including control characters and non-ASCII text.
     samples = ["plain", "a&b", "<tag attr=\"x\">", "it's", "tab\there", "nl\nx", "\x00\x1f", "ünï©ødé 🙂 & co",
                "", None, "&#38;"]
