@@ -66,32 +66,36 @@ def _total(col) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast("decimal(22,2)")
 
 
-def payslips(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF) -> DataFrame:
+def payslips(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF, ids: DataFrame | None = None) -> DataFrame:
     """Month-to-date payslip per employee: hours, pay, approved advances, net, progress to 160 h.
 
-    Payouts are ignored, so the payslip net and the register net differ.
+    Payouts are ignored, so the payslip net and the register net differ.  ``ids``
+    (a DataFrame with ``employee_id``) limits the employees.
     """
     t = Tables(spark, data_dir)
-    return pay.payslip_rows(payslip_pay(t, t.advance_payments, as_of))
+    return pay.payslip_rows(payslip_pay(t, t.advance_payments, as_of, ids))
 
 
-def payslip_pay(t, advances: DataFrame, as_of) -> DataFrame:
+def payslip_pay(t, advances: DataFrame, as_of, ids: DataFrame | None = None) -> DataFrame:
     """Month-to-date pay rows (exact and rounded) against the given advances."""
-    return pay.pay_over_period(t.employees, t.attendance, t.settings, advances, None, month_to_date(as_of))
+    return pay.pay_over_period(t.employees, t.attendance, t.settings, advances, None, month_to_date(as_of), ids)
 
 
 def running_statement(
-    spark: SparkSession, data_dir: str, start=STATEMENT_START, end=STATEMENT_END
+    spark: SparkSession, data_dir: str, start=STATEMENT_START, end=STATEMENT_END, ids: DataFrame | None = None
 ) -> DataFrame:
-    """Per-employee statement over [start 00:00, end 00:00]: each punch with running pay."""
-    return _statement(spark, data_dir, start, end).drop("hourly_rate", "ot_rate", "holiday_rate", "tax_rate")
+    """Per-employee statement over [start 00:00, end 00:00]: each punch with running pay.
+
+    ``ids`` (a DataFrame with ``employee_id``) limits the employees.
+    """
+    return _statement(spark, data_dir, start, end, ids).drop("hourly_rate", "ot_rate", "holiday_rate", "tax_rate")
 
 
-def _statement(spark, data_dir, start, end) -> DataFrame:
+def _statement(spark, data_dir, start, end, ids: DataFrame | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
     return pay.statement_rows(
         t.employees, t.attendance, t.settings, t.advance_payments, statement_range(start, end),
-        as_date(start), as_date(end),
+        as_date(start), as_date(end), ids,
     )
 
 
