@@ -15,6 +15,12 @@ def write_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def write_table_partitioned(df: DataFrame, path: str, column: str) -> str:
+    """New table folder with one sub-folder per value of ``column``."""
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    return path
+
+
 def write_replace(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Idempotent write of one batch: a retried batch replaces its own folder."""
     writer = df.write.mode("overwrite")
