@@ -28,3 +28,16 @@ def without(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     """Rows of ``df`` whose ``id_col`` is not among the values of ``ids``' first column."""
     gone = ids.select(F.col(ids.columns[0]).alias("_gone_id"))
     return df.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, limit: int) -> DataFrame:
+    """About ``limit`` labelled documents at most, as ``text`` and the columns of ``labels`` besides its id.
+
+    ``labels`` has ``id_col`` first. All of them are taken when there are fewer. The sample depends
+    only on the ids, and the labels taken are few enough to send to every executor.
+    """
+    total = labels.count()
+    share = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int((1 << 30) * min(1.0, limit / max(total, 1)))
+    rated = labels.where(share).withColumnRenamed(id_col, "_rated_id")
+    texts = docs.select(F.col(id_col).alias("_id"), filled(text_col).alias("text"))
+    return texts.join(F.broadcast(rated), F.col("_id") == F.col("_rated_id")).drop("_id", "_rated_id")
