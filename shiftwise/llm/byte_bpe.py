@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -19,10 +18,6 @@ from shiftwise.llm.tables import filled, staged
 
 #: How the rank files' vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A single space between two characters that aren't white space always starts a pre-token.
-WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
-#: Words whose ids a worker remembers; it starts anew beyond that.
-REMEMBERED = 400_000
 #: Characters of a chunk, and of the text that it shares with the next one.
 CHUNK, OVERLAP = 1 << 16, 1 << 10
 #: Characters after a pre-token that can decide where it ends.
@@ -44,38 +39,13 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
 
 
 def share_encoding(spark: SparkSession, ranks_file: str):
-    """Broadcast an encoding, whose size is its vocabulary, with each worker's memory of known words."""
-    return spark.sparkContext.broadcast((load_encoding(ranks_file), {}))
+    """Broadcast an encoding, whose size is its vocabulary, so that each worker builds it once."""
+    return spark.sparkContext.broadcast(load_encoding(ranks_file))
 
 
-def encode(text: str, encoding: tiktoken.Encoding, known: dict[str, bytes]) -> bytes:
-    """Ids of a text as little-endian unsigned 32-bit integers.
-
-    Words between single spaces are encoded apart, which gives the same ids as the whole text, and
-    remembered in ``known`` by what follows the space.
-    """
-
-    def ids(part: str) -> bytes:
-        return array("I", encoding.encode_ordinary(part)).tobytes()
-
-    if not text:
-        return b""
-    first, *words = text.split(" ")
-    found = list(map(known.get, words))
-    if first[-1:].isspace() or not first or None in found:
-        if first[-1:].isspace() or not first or any(
-            not w or w[0].isspace() or w[-1].isspace() for w, x in zip(words, found, strict=True) if x is None
-        ):
-            first, *words = WORD_GAP.split(text)
-            found = list(map(known.get, words))
-        for i, word in enumerate(words):
-            if found[i] is None:
-                found[i] = known.get(word) or ids(f" {word}")
-                if len(word) <= 64 and not word[0].isspace() and not word[-1].isspace():
-                    known[word] = found[i]
-        if len(known) > REMEMBERED:
-            known.clear()
-    return b"".join([ids(first), *found])
+def encode(text: str, encoding: tiktoken.Encoding) -> bytes:
+    """Ids of a text as little-endian unsigned 32-bit integers."""
+    return array("I", encoding.encode_ordinary(text)).tobytes()
 
 
 def _encode_column(df: DataFrame, shared, keep: str) -> DataFrame:
@@ -83,9 +53,8 @@ def _encode_column(df: DataFrame, shared, keep: str) -> DataFrame:
     names = [part.split()[0] for part in keep.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known = shared.value
         for batch in batches:
-            found = [encode(text, encoding, known) for text in batch["text"].to_pylist()]
+            found = [encode(text, shared.value) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(found, pa.binary())], [*names, "ids"])
 
     return df.select(*names, "text").mapInArrow(run, f"{keep}, ids binary")
@@ -180,15 +149,22 @@ def encode_documents(
     return short.unionByName(encode_long_texts(texts.where(long_text), shared, size, overlap)).withColumnRenamed("id", id_col)
 
 
-def decode_documents(coded: DataFrame, ranks_file: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
-    """Return id and ``decoded``, the joined bytes of the tokens in ``ids_col``; null ids give no bytes."""
+def decode_documents(
+    coded: DataFrame, ranks_file: str, id_col: str = "doc_id", ids_col: str = "ids", keep_ids: bool = False
+) -> DataFrame:
+    """Return id and ``decoded``, the joined bytes of the tokens in ``ids_col``, and ``ids`` if kept.
+
+    Null ids give no bytes.
+    """
     shared = share_encoding(coded.sparkSession, ranks_file)
+    names = ["id", "ids"] if keep_ids else ["id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, _ = shared.value
+        encoding = shared.value
         for batch in batches:
             texts = [encoding.decode_bytes(array("I", ids or b"").tolist()) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(texts, pa.binary())], ["id", "decoded"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(texts, pa.binary())], [*names, "decoded"])
 
     rows = coded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids"))
-    return rows.mapInArrow(run, "id long, decoded binary").withColumnRenamed("id", id_col)
+    schema = f"id long, {'ids binary, ' * keep_ids}decoded binary"
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)

@@ -17,7 +17,7 @@ from shiftwise.llm.tables import filled, staged
 
 #: Sweeps of the least-squares solver, and partners tried for each length in combinations of three.
 SWEEPS, PARTNERS = 40, 12
-#: Largest number of pieces of a table partition, for numbering them without a global order.
+#: Bits that number the pieces of one length.
 WIDTH = 40
 
 
@@ -94,7 +94,7 @@ def plan_windows(histogram: np.ndarray, window: int) -> list[tuple[int, Counter]
 
 
 def _places(plan: list[tuple[int, Counter]]) -> np.ndarray:
-    """Rows (first piece, sequence, offset, pieces a sequence, length), sorted by the first.
+    """Rows (first piece, sequence, offset, pieces a sequence), sorted by the first.
 
     Pieces of a length are numbered from ``length << WIDTH`` on.
     """
@@ -102,11 +102,11 @@ def _places(plan: list[tuple[int, Counter]]) -> np.ndarray:
     for times, part in plan:
         offset = 0
         for length, n in sorted(part.items(), reverse=True):
-            rows.append(((length << WIDTH) + used[length], sequence, offset, n, length))
+            rows.append(((length << WIDTH) + used[length], sequence, offset, n))
             used[length] += times * n
             offset += length * n
         sequence += times
-    return np.array(sorted(rows), np.int64).reshape(-1, 5)
+    return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, window: int, end_id: int) -> DataFrame:
@@ -119,12 +119,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, id_col: str, text_col: str, w
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, known = shared.value
         part, numbers = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = memoryview(encode(text, encoding, known) + end)
+                ids = memoryview(encode(text, shared.value) + end)
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
                     n = len(piece) // 4
@@ -169,7 +168,7 @@ def pack_documents(
         for batch in batches:
             length, number = batch["length"].to_numpy(), batch["nth"].to_numpy()
             key = (length << WIDTH) + number
-            first, sequence, offset, each, _ = places[np.searchsorted(places[:, 0], key, "right") - 1].T
+            first, sequence, offset, each = places[np.searchsorted(places[:, 0], key, "right") - 1].T
             nth = key - first
             yield pa.RecordBatch.from_arrays(
                 [*(batch[n] for n in names), pa.array(sequence + nth // each), pa.array(offset + nth % each * length)],

@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from shiftwise.llm.tables import filled, labelled_sample, without
 
 #: Labelled documents to learn from, at most, and hashed features.
-SAMPLE, FEATURES = 10_000, 1 << 15
+SAMPLE, FEATURES = 4_000, 1 << 15
 #: Passes over the sample, and the pull of the weights towards zero.
-PASSES, PULL = 300, 1e-6
+PASSES, PULL = 150, 1e-6
 #: Distinct words that a worker remembers; it starts anew beyond that.
 REMEMBERED = 1_000_000
 #: Feature of a word that repeats the one before it.
 AGAIN = 0
-SHAPES = ((re.compile(r"[^\W\d_]+"), lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a"), (re.compile(r"\d+"), lambda m: "9"))
+LETTERS, DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
 def features_of(word: str) -> tuple[int, int]:
     """Hashed features of a word: itself in lower case, and its shape of letters, digits and signs."""
-    shape = word
-    for pattern, mark in SHAPES:
-        shape = pattern.sub(mark, shape)
+    if word.isalpha():
+        shape = "A" if word.isupper() and len(word) > 1 else "a"
+    else:
+        shape = DIGITS.sub("9", LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", word))
     return tuple(1 + zlib.crc32(t.encode("utf-8", "replace")) % (FEATURES - 1) for t in (f"w{word.lower()}", f"s{shape[:16]}"))
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +25,7 @@ REMEMBERED = 1_000_000
 #: Words that announce a quotation or a mention.
 REPORTING = frozenset("said says wrote writes called quote quoted quotes word words term terms insult insults slur".split())
 OPENING, CLOSING = tuple("\"'“„«‘"), tuple("\"'”“»’")
-EDGES = re.compile(r"^[\W_]+|[\W_]+$")
+SIGNS = string.punctuation + "“”„«»‘’…¿¡–—·"
 EXACT, MISSPELT = 1, 2
 #: Weights before any evidence: constant, abusive terms, quoted terms, misspelt terms (all as log(1 + count)).
 PRIOR, TRUST = np.array([-4.0, 7.0, 1.0, 5.0]), np.array([0.2, 0.2, 1.0, 1.0])
@@ -33,7 +33,7 @@ PRIOR, TRUST = np.array([-4.0, 7.0, 1.0, 5.0]), np.array([0.2, 0.2, 1.0, 1.0])
 
 def word_of(token: str) -> str:
     """A token without the punctuation around it."""
-    return EDGES.sub("", token)
+    return token if token.isalpha() else token.strip(SIGNS)
 
 
 def edits_allowed(term: str) -> int:
@@ -69,6 +69,7 @@ class Lexicon:
         self.members: list[frozenset] = []
         self.steps: list[dict[str, int]] = []
         self.results: list[int] = []
+        self.settled: list[int | None] = []  # the result where no further letter can change it
         self.start = self._state({(0, 0)})
 
     def _state(self, places: set[tuple[int, int]]) -> int:
@@ -86,6 +87,8 @@ class Lexicon:
             self.steps.append({})
             fits = [edits for node, edits in key if edits <= self.ends[node]]
             self.results.append(0 if not fits else EXACT if min(fits) == 0 else MISSPELT)
+            ended = any(edits == 0 and self.open[node] for node, edits in key)
+            self.settled.append(EXACT if ended else None if key else 0)
         return self.states[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -106,11 +109,8 @@ class Lexicon:
         for letter in word:
             after = self.steps[state].get(letter)
             state = self._step(state, letter) if after is None else after
-            places = self.members[state]
-            if not places:
-                return 0
-            if any(edits == 0 and self.open[node] for node, edits in places):
-                return EXACT
+            if self.settled[state] is not None:
+                return self.settled[state]
         return self.results[state]
 
 
