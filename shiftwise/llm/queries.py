@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import byte_bpe, exact_dedup, packing, quality, simhash, syncmers, toxicity
+from shiftwise.llm import byte_bpe, class_lm, exact_dedup, packing, pii, quality, simhash, syncmers, toxicity
 
 #: Vocabulary of the packed sequences, and the one for many languages.
 ENGLISH, MULTILINGUAL = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
@@ -72,3 +72,20 @@ def quality_grades(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of all documents, and how like each is to an edited copy and to its neighbour."""
     return syncmers.compare_with_edits(table(spark, sf_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in all documents: counts of the fixed kinds and the places of all spans."""
+    found = pii.find_personal_data(table(spark, sf_dir, "documents"))
+    base = F.filter("found", lambda s: s["base"])
+    kinds = F.transform(base, lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, k)).alias(k) for k in pii.BASE_KINDS]
+    counts = [(F.size(kinds) - n).cast("long").alias(f"n_{k}") for n, k in zip(counts, pii.BASE_KINDS, strict=True)]
+    return found.select("doc_id", *counts, F.sha2(pii.printed(base), 256).alias("base_sha256"), pii.printed(F.col("found")).alias("spans"))
+
+
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Scores of all documents by a class model of those outside fold 2 of 7."""
+    docs, held_out = table(spark, sf_dir, "documents"), fold(7) == 2
+    scores = class_lm.score_texts(docs, class_lm.fit_class_model(docs.where(~held_out)))
+    return scores.withColumn("held_out", held_out)
