@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import byte_bpe, class_lm, exact_dedup, packing, pii, quality, simhash, syncmers, toxicity
+from shiftwise.llm import byte_bpe, class_lm, exact_dedup, packing, pii, quality, simhash, syncmers, toxicity, warc_zip
+from shiftwise.session import run_dir
 
 #: Vocabulary of the packed sequences, and the one for many languages.
 ENGLISH, MULTILINGUAL = "byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"
@@ -89,3 +90,10 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = table(spark, sf_dir, "documents"), fold(7) == 2
     scores = class_lm.score_texts(docs, class_lm.fit_class_model(docs.where(~held_out)))
     return scores.withColumn("held_out", held_out)
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All pages written as WARC records into ZIP packages in the run folder, and read back from them."""
+    packages = warc_zip.write_packages(table(spark, sf_dir, "pages"), run_dir(spark, "page-packages"))
+    records = warc_zip.read_packages(packages, with_payload=False).withColumnRenamed("id", "page_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
