@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from shiftwise.functions.clock import epoch_seconds, time_of_day_seconds
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.periods import add_months
+from shiftwise.operators.broadcast import with_single_row
 
 FEATURES = [
     "ot_hours", "holiday_hours", "shifts", "active_days", "leave_days_next",
     "hourly_rate", "ot_rate", "shift_end_hour", "ot_hours_prev",
 ]
 
+#: Punches for which an employee's own deviation counts as much as that of all employees.
+USUAL_PUNCHES = 5
+
 
 def monthly_activity(attendance: DataFrame, employees: DataFrame, leaves: DataFrame) -> DataFrame:
     """Per employee and calendar month: stored overtime and holiday hours, shifts, active days,
@@ -42,10 +46,14 @@ def monthly_activity(attendance: DataFrame, employees: DataFrame, leaves: DataFr
         (F.col("status") == "approved") & F.col("employee_id").isNotNull()
         & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
         & (F.col("start_date") <= F.col("end_date"))
-        & (F.datediff("end_date", "start_date") <= 366)
     )
+    # Only days in months after worked ones count, so a leave is cut to them before it is spread out.
+    worked = act.agg(F.add_months(F.min("month"), 1).alias("_from"), F.last_day(F.add_months(F.max("month"), 1)).alias("_to"))
     leave_days = (
-        leaves.where(ok)
+        with_single_row(leaves.where(ok), worked)
+        .withColumn("start_date", F.greatest("start_date", "_from"))
+        .withColumn("end_date", F.least("end_date", "_to"))
+        .where("start_date <= end_date")
         .select("employee_id", F.explode(F.sequence("start_date", "end_date")).alias("d"))
         .distinct()
         .groupBy("employee_id", F.add_months(F.trunc("d", "month"), -1).alias("month"))
@@ -131,7 +139,8 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     Components (each 0 when normal):
       time_score   distance of the punch's time of day from the employee's usual
                    time for that action, in robust deviations (median and MAD of
-                   minutes, on a 24-hour circle so night shifts are not odd);
+                   minutes, on a 24-hour circle so night shifts are not odd); the
+                   fewer punches there are, the more the deviation of all employees counts;
       place_score  distance from the site in units of the allowed radius, beyond it;
       burst_score  extra punches by the same employee in the same minute;
       shared_score two points per other employee punching from exactly the same
@@ -151,9 +160,9 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     p = p.withColumn("_dev", F.least(d, F.lit(1440.0) - d))
     spread = p.groupBy("employee_id", "action").agg(F.percentile_approx("_dev", 0.5, 1000).alias("_mad"))
     p = p.join(spread, ["employee_id", "action"], "left")
-    time_score = F.when(
-        F.col("_n") >= 5, F.greatest(F.lit(0.0), F.col("_dev") / (1.4826 * F.col("_mad") + 15.0) - 2.0)
-    ).otherwise(F.lit(0.0))
+    p = with_single_row(p, p.agg(F.percentile_approx("_dev", 0.5, 1000).alias("_all_mad")))
+    mad = (F.col("_n") * F.col("_mad") + USUAL_PUNCHES * F.col("_all_mad")) / (F.col("_n") + USUAL_PUNCHES)
+    time_score = F.coalesce(F.greatest(F.lit(0.0), F.col("_dev") / (1.4826 * mad + 15.0) - 2.0), F.lit(0.0))
     loc = located(F.col("latitude"), F.col("longitude"))
     dist = F.when(loc, haversine_km(F.col("latitude"), F.col("longitude"), site_lat, site_lng))
     place_score = F.coalesce(F.greatest(F.lit(0.0), dist / radius_km - 1.0), F.lit(0.0))
@@ -169,7 +178,7 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     scored = p.select(
         "id", "employee_id", "ts", "action",
         F.round(time_score, 4).alias("time_score"),
-        F.round(F.least(place_score, F.lit(100.0)), 4).alias("place_score"),
+        F.round(place_score, 4).alias("place_score"),
         burst_score.alias("burst_score"),
         shared_score.alias("shared_score"),
     )

@@ -146,11 +146,11 @@ def decide_payout_requests(requests: DataFrame, limits: DataFrame) -> DataFrame:
     accepted.  Requests never lower each other's limit.
     """
     df = requests.join(limits, "employee_id", "left")
-    amount = F.col("amount").cast("decimal(38,10)")
+    amount = F.col("amount").try_cast("decimal(38,10)")  # null when too large for any limit
     decision = (
         F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("invalid_amount"))
         .when(F.col("employee_id").isNull() | F.col("_limit").isNull(), F.lit("unknown_employee"))
-        .when(amount > F.col("_limit"), F.lit("exceeds_net"))
+        .when(amount.isNull() | (amount > F.col("_limit")), F.lit("exceeds_net"))
         .otherwise(F.lit("accepted"))
     )
     return df.select(

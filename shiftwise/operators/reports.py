@@ -7,7 +7,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import is_sunday, ntz
+from shiftwise.functions.clock import epoch_seconds, is_sunday, ntz
 from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.numbers import HOURS2, hours_from_seconds, zero
@@ -384,12 +384,13 @@ def duplicate_punches(punches: DataFrame) -> DataFrame:
         .select(F.lit("redelivered").alias("kind"), "id", "employee_id", "ts", "copies")
     )
     distinct = punches.dropDuplicates(["id"]).where(F.col("employee_id").isNotNull() & F.col("action").isNotNull())
+    distinct = distinct.withColumn("_second", F.floor(epoch_seconds(F.col("ts"))))
     groups = (
-        distinct.groupBy("employee_id", "ts", "action")
+        distinct.groupBy("employee_id", "_second", "action")
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
-    taps = distinct.join(groups, ["employee_id", "ts", "action"]).select(
+    taps = distinct.join(groups, ["employee_id", "_second", "action"]).select(
         F.lit("double_tap").alias("kind"), "id", "employee_id", "ts", "copies"
     )
     return redelivered.unionByName(taps)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shiftwise.operators import ledgers as m
 from shiftwise.session import run_dir
 from shiftwise.sources.schemas import ADVANCE_STATUSES, LEAVE_STATUSES, schema
-from shiftwise.sources.sinks import read_table, write_table
+from shiftwise.sources.sinks import read_table, write_replace, write_table
 from shiftwise.sources.tables import Tables
 
 
@@ -107,8 +107,8 @@ def monthly_close_sequence(
                 "net",
                 settled.alias("settled"),
             )
-            write_table(summary, f"{month_dir}/payslips")
-            write_table(m.settle_advances(advances, pay_rows), f"{month_dir}/advance_payments")
+            write_replace(summary, f"{month_dir}/payslips")
+            write_replace(m.settle_advances(advances, pay_rows), f"{month_dir}/advance_payments")
         advances = read_table(spark, f"{month_dir}/advance_payments", schema("advance_payments"))
         results.append(f"{month_dir}/payslips")
     return spark.read.parquet(*results)

@@ -176,7 +176,8 @@ def overpaid_employees(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF)
     """Employees whose payouts dated in the trailing month exceed the payout limit.
 
     The payout check ignores earlier payouts, so repeated requests can pay out
-    more than the month's net; this lists where that happened.
+    more than the month's net; this lists where that happened.  An employee without
+    payouts isn't overpaid, even if the limit is below zero.
     """
     t = Tables(spark, data_dir)
     lo, hi = trailing_month(as_of)

@@ -2,14 +2,12 @@
 
 Jobs write snapshots, quarantines, CSV files and stream checkpoints under one
 work root.  On a cluster that root must be shared storage, so it is taken from the
-session's ``spark.checkpoint.dir``.  Only a local-mode session without that
-setting gets a fresh temporary folder, which is then also registered as the
-checkpoint directory.
+session's ``spark.checkpoint.dir``.  A session without that setting uses a folder in
+its warehouse, which executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +23,7 @@ def work_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder; jobs write their outputs there"
-            )
-        root = tempfile.mkdtemp(prefix="shiftwise-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/shiftwise-runs"
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -8,8 +8,9 @@ time is the running maximum of earlier valid punch times, so the rule is a
 running max plus the usual alternation scan — no sequential fold.
 
 State between micro-batches is one row per employee: last valid action, latest
-valid time, last clock-in and the highest punch id processed (a redelivered id at
-or below it is skipped).  It is written per epoch and read by the next one.
+valid time and last clock-in.  It is written per epoch and read by the next one.
+Redelivered punches are those whose id an earlier epoch wrote; a new punch counts
+whatever its id.
 """
 
 from __future__ import annotations
@@ -30,14 +31,12 @@ from shiftwise.operators.attendance import (
     validate_punches,
 )
 from shiftwise.operators.sequence import Carry, scan
-from shiftwise.session import run_dir
+from shiftwise.session import committed, path_exists, run_dir
 from shiftwise.sources.schemas import schema
 from shiftwise.sources.sinks import read_table, write_replace
 from shiftwise.sources.tables import Tables
 from shiftwise.streaming.common import epoch_dir, epoch_paths, file_stream, latest_before, run_available
 
-STATE_COLUMNS = ["employee_id", "last_action", "max_ts", "last_in_ts", "max_id"]
-
 
 def arrival_state(attendance: DataFrame) -> DataFrame:
     """Initial stream state from stored attendance."""
@@ -46,10 +45,21 @@ def arrival_state(attendance: DataFrame) -> DataFrame:
 
 def arrival_state_from_status(s: DataFrame) -> DataFrame:
     """Initial stream state from a clock status table (latest action, time and clock-in)."""
-    return s.select(
-        "employee_id", "last_action", F.col("last_ts").alias("max_ts"), "last_in_ts",
-        F.lit(None).cast("bigint").alias("max_id"),
-    )
+    return s.select("employee_id", "last_action", F.col("last_ts").alias("max_ts"), "last_in_ts")
+
+
+def unseen(batch: DataFrame, rows_dir: str, epoch: int) -> DataFrame:
+    """Punches whose id no epoch before ``epoch`` wrote.
+
+    Ids grow with arrival, so the batch's id range skips most written files by their statistics.
+    """
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min("id"), F.max("id")).first()
+    if low is None or not path_exists(spark, rows_dir):
+        return batch
+    written = spark.read.schema(rows_schema()).parquet(rows_dir)
+    seen = written.where((F.col("epoch") < epoch) & F.col("id").between(low, high)).select("id")
+    return batch.join(seen, "id", "left_anti")
 
 
 def classify_arrivals(
@@ -65,16 +75,9 @@ def classify_arrivals(
     p = p.repartition("employee_id", "_day").dropDuplicates(["employee_id", "_day", "id"])
     p = validate_punches(p, *site)
     ok = F.col("check").isNull()
-    init = state.select("employee_id", F.col("max_ts").alias("prev_ts"), F.col("max_id").alias("_seen_id"))
+    init = state.select("employee_id", F.col("max_ts").alias("prev_ts"))
     order = ["id"]
-    # The running maximum of valid punch times and the highest id already processed
-    # ride on one seed join.  Redelivered punches (id at or below the highest id
-    # seen) sort first and carry times the state already covers, so they do not
-    # move the maximum; they are dropped before sequencing.
-    p = scan(p, "employee_id", "_day", order,
-             [Carry("prev_ts", F.when(ok, F.col("ts")), "max"), Carry("_seen_id", F.lit(None).cast("bigint"), "max")],
-             init)
-    p = p.where(F.col("_seen_id").isNull() | (F.col("id") > F.col("_seen_id"))).drop("_seen_id")
+    p = scan(p, "employee_id", "_day", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")], init)
     p = p.withColumn("late", ok & F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
     p = p.withColumn("_gate", F.coalesce(F.col("check"), F.when(F.col("late"), F.lit("late"))))
     p = p.withColumn("_live", F.col("_gate").isNull())
@@ -100,7 +103,6 @@ def next_state(state: DataFrame, classified: DataFrame) -> DataFrame:
             F.when(F.col("accepted") & (F.col("action") == "in"), F.col("ts")),
             F.when(F.col("accepted") & (F.col("action") == "in"), F.col("id")),
         ).alias("_in"),
-        F.max("id").alias("_id"),
     )
     merged = state.join(batch, "employee_id", "full")
     return merged.select(
@@ -108,7 +110,6 @@ def next_state(state: DataFrame, classified: DataFrame) -> DataFrame:
         F.coalesce(F.col("_action"), F.col("last_action")).alias("last_action"),
         F.greatest(F.col("_ts"), F.col("max_ts")).alias("max_ts"),
         F.coalesce(F.col("_in"), F.col("last_in_ts")).alias("last_in_ts"),
-        F.greatest(F.col("_id"), F.col("max_id")).alias("max_id"),
     )
 
 
@@ -141,7 +142,7 @@ def run_attendance_stream(
         prev_status = latest_before(spark, f"{out}/status", epoch) or f"{out}/status_initial"
         state = read_table(spark, prev_state)
         rows_dir = epoch_dir(f"{out}/rows", epoch)
-        write_replace(stream_rows(classify_arrivals(batch, t.employees, t.holidays, state)), rows_dir,
+        write_replace(stream_rows(classify_arrivals(unseen(batch, f"{out}/rows", epoch), t.employees, t.holidays, state)), rows_dir,
                       partition_by="outcome")
         written = spark.read.schema(rows_schema()).parquet(rows_dir)
         accepted = written.where(F.col("outcome") == "accepted").select(*ATTENDANCE_COLUMNS)
@@ -179,8 +180,6 @@ def stream_rows(classified: DataFrame) -> DataFrame:
 
 
 def _outcome_paths(spark: SparkSession, out: str, outcome: str) -> list[str]:
-    from shiftwise.session import path_exists
-
     paths = [f"{e}/outcome={outcome}" for e in epoch_paths(spark, f"{out}/rows")]
     return [p for p in paths if path_exists(spark, p)]
 
@@ -195,8 +194,6 @@ def quarantined(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _initialised(spark: SparkSession, out: str) -> bool:
-    from shiftwise.session import committed
-
     return committed(spark, f"{out}/state_initial")
 
 

@@ -11,15 +11,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shiftwise.operators import ledgers as m
 from shiftwise.operators.logins import classify_logins
 from shiftwise.session import committed, path_exists, run_dir
-from shiftwise.sources.sinks import read_table, write_table
+from shiftwise.sources.sinks import read_table, write_replace
 from shiftwise.sources.tables import Tables
 from shiftwise.streaming.common import file_stream, run_available
 
 AUDIT_COLUMNS = ["id", "username", "ts", "role", "status", "ip_address"]
+AUDIT_LOG = "id bigint, username string, ts timestamp_ntz, role string, status string, ip_address string, ts_date date"
+FAILURES = (
+    "id bigint, ip_address string, login string, window_start timestamp_ntz, window_end timestamp_ntz, win_date date"
+)
+ALERTS = (
+    "window_start timestamp_ntz, window_end timestamp_ntz, ip_address string, failures bigint, distinct_logins bigint"
+)
+WINNERS = "table_name string, id bigint, request_id bigint, status string"
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -33,20 +42,20 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
     )
 
 
-def earlier_rows(spark: SparkSession, path: str, epoch: int) -> DataFrame | None:
-    """Rows written by epochs before ``epoch``, or None when nothing was written yet."""
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("epoch") < epoch)
+def read_epochs(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """The table at ``path`` with the given columns and ``epoch``; empty until an epoch wrote rows."""
+    columns = StructType.fromDDL(f"{columns}, epoch int")
+    return spark.read.schema(columns).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], columns)
 
 
-def new_only(spark: SparkSession, batch: DataFrame, path: str, epoch: int, key: str, part: str) -> DataFrame:
-    """Rows of ``batch`` whose ``key`` no earlier epoch wrote, comparing only the batch's ``part`` values."""
+def new_only(batch: DataFrame, written: DataFrame, epoch: int, key: str, part: str) -> DataFrame:
+    """Rows of ``batch`` whose ``key`` no earlier epoch wrote.
+
+    Only partitions with the batch's own dates are read; a batch spans few of them.
+    """
     batch = batch.dropDuplicates([key])
-    old = earlier_rows(spark, path, epoch)
-    if old is None:
-        return batch
-    nearby = old.join(batch.select(part).distinct(), part, "left_semi").select(key)
+    dates = [r[0] for r in batch.select(part).distinct().collect()]
+    nearby = written.where((F.col("epoch") < epoch) & F.col(part).isin(dates)).select(key)
     return batch.join(nearby, key, "left_anti")
 
 
@@ -64,11 +73,11 @@ def stream_audit_log(spark: SparkSession, data_dir: str, source_dir: str | None
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = classify_logins(batch, t.employees).withColumn("ts_date", F.to_date("ts"))
-        write_epoch(new_only(spark, rows, table, epoch, "id", "ts_date"), table, epoch, ("ts_date",))
+        write_epoch(new_only(rows, read_epochs(spark, table, AUDIT_LOG), epoch, "id", "ts_date"), table, epoch, ("ts_date",))
 
     run_available(file_stream(spark, source_dir or data_dir, "login_attempts", glob, max_files_per_trigger),
                   handle, f"{out}/_checkpoint")
-    return spark.read.parquet(table).select(*AUDIT_COLUMNS)
+    return read_epochs(spark, table, AUDIT_LOG).select(*AUDIT_COLUMNS)
 
 
 # ---------------------------------------------------------------- failed-login alerts
@@ -96,11 +105,12 @@ def stream_failed_login_alerts(spark: SparkSession, data_dir: str, source_dir: s
             "id", "ip_address", F.lower("username").alias("login"),
             w.start.alias("window_start"), w.end.alias("window_end"),
         ).withColumn("win_date", F.to_date("window_start"))
-        fresh = new_only(spark, rows, failures, epoch, "id", "win_date")
+        fresh = new_only(rows, read_epochs(spark, failures, FAILURES), epoch, "id", "win_date")
         write_epoch(fresh, failures, epoch, ("win_date",))
-        touched = read_table(spark, failures).where(F.col("epoch") == epoch).select(
-            "win_date", "window_start", "ip_address").distinct()
-        everything = read_table(spark, failures).where(F.col("epoch") <= epoch)
+        written = read_epochs(spark, failures, FAILURES)
+        touched = written.where(F.col("epoch") == epoch).select("win_date", "window_start", "ip_address").distinct()
+        dates = [r[0] for r in touched.select("win_date").distinct().collect()]
+        everything = written.where((F.col("epoch") <= epoch) & F.col("win_date").isin(dates))
         counts = (
             everything.join(touched, ["win_date", "window_start", "ip_address"], "left_semi")
             .groupBy("window_start", "window_end", "ip_address")
@@ -117,13 +127,7 @@ def stream_failed_login_alerts(spark: SparkSession, data_dir: str, source_dir: s
 def latest_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     """Each (window, address) alert as last recounted."""
     cols = ["window_start", "window_end", "ip_address", "failures", "distinct_logins"]
-    if not path_exists(spark, alerts):
-        from pyspark.sql.types import StructType
-
-        return spark.createDataFrame([], StructType.fromDDL(
-            "window_start timestamp_ntz, window_end timestamp_ntz, ip_address string, failures bigint, "
-            "distinct_logins bigint"))
-    rows = read_table(spark, alerts)
+    rows = read_epochs(spark, alerts, ALERTS)
     last = rows.groupBy("window_start", "ip_address").agg(F.max("epoch").alias("epoch"))
     return rows.join(last, ["window_start", "ip_address", "epoch"]).select(*cols)
 
@@ -145,7 +149,7 @@ def stream_payout_authorization(spark: SparkSession, data_dir: str, as_of="2025-
     out = out or run_dir(spark, "stream_payout_authorization")
     t = Tables(spark, data_dir)
     if not committed(spark, f"{out}/limits"):
-        write_table(payout_limits(t, as_of), f"{out}/limits")
+        write_replace(payout_limits(t, as_of), f"{out}/limits")
     decisions = f"{out}/decisions"
     payouts = f"{out}/payouts"
 
@@ -204,13 +208,9 @@ def stream_ledger_status_updates(spark: SparkSession, data_dir: str, source_dir:
         batch = batch.dropDuplicates(["request_id"])
         valid = valid_changes(batch)
         write_epoch(batch.join(valid.select("request_id"), "request_id", "left_anti"), refused, epoch)
-        old = earlier_rows(spark, winners, epoch)
-        pool = valid
-        if old is not None:
-            touched = valid.select("table_name", "id").distinct()
-            pool = pool.unionByName(
-                old.join(touched, ["table_name", "id"], "left_semi").select("table_name", "id", "request_id", "status")
-            )
+        old = read_epochs(spark, winners, WINNERS).where(F.col("epoch") < epoch)
+        touched = valid.select("table_name", "id").distinct()
+        pool = valid.unionByName(old.drop("epoch").join(touched, ["table_name", "id"], "left_semi").select(*valid.columns))
         best = pool.groupBy("table_name", "id").agg(
             F.max("request_id").alias("request_id"), F.max_by("status", "request_id").alias("status"))
         write_epoch(best, winners, epoch)
@@ -227,9 +227,7 @@ def ledger_statuses(spark: SparkSession, t: Tables, winners: str) -> DataFrame:
         .unionByName(t.advance_payments.select(F.lit("advance_payments").alias("table_name"), "id", "status"))
         .unionByName(t.payouts.select(F.lit("payouts").alias("table_name"), "id", "status"))
     )
-    if not path_exists(spark, winners):
-        return base
-    w = read_table(spark, winners)
+    w = read_epochs(spark, winners, WINNERS)
     last = w.groupBy("table_name", "id").agg(F.max_by("status", "request_id").alias("_new"))
     joined = base.join(last, ["table_name", "id"], "left")
     new = F.when(
