@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled, staged
+from shiftwise.llm.tables import filled, slices, staged
 
 #: How the rank files' vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -53,7 +53,7 @@ def _encode_column(df: DataFrame, shared, keep: str) -> DataFrame:
     names = [part.split()[0] for part in keep.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [encode(text, shared.value) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(found, pa.binary())], [*names, "ids"])
 
@@ -161,7 +161,7 @@ def decode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = shared.value
-        for batch in batches:
+        for batch in slices(batches):
             texts = [encoding.decode_bytes(array("I", ids or b"").tolist()) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(texts, pa.binary())], [*names, "decoded"])
 
