@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled, staged
+from shiftwise.llm.tables import filled, slices, staged
 
 #: A word is frequent from one in so many tokens on, so there are at most as many frequent words.
 FREQUENT = 8192
@@ -36,7 +36,7 @@ def ending_of(word: bytes) -> int:
 
 def _token_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2500):
             counts = Counter({END: len(batch)}) if len(batch) else Counter()
             for text in batch["text"].to_pylist():
                 counts.update(words_of(text))
@@ -66,7 +66,7 @@ def _symbol_pairs(texts: DataFrame, symbols: dict[bytes, int]) -> DataFrame:
     size = len(symbols) + ENDINGS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 2500):
             rows = [symbols_in(text, symbols)[0] for text in batch["text"].to_pylist()]
             pairs = np.concatenate([r[:-1] * size + r[1:] for r in rows]) if rows else np.empty(0, np.int64)
             values, counts = np.unique(pairs, return_counts=True)
@@ -176,7 +176,7 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for text in batch["text"].to_pylist():
                 codes, rare = symbols_in(text, symbols)
