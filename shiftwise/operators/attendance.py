@@ -6,9 +6,10 @@ employee's previous valid punch.  A clock-out stores overtime or holiday hours
 computed from the employee's last clock-in and shift end.  The same rules give
 the quarantine of refused punches.
 
-Scale notes: raw punches are repartitioned once by (employee, day); duplicate
-deliveries are identical rows, so they are removed inside that partitioning, and
-both ordered scans reuse it (see ``operators.sequence``).  Holidays are a set of
+Scale notes: raw punches are repartitioned once by (employee, minute), so even a
+shared account's busiest day is spread over many tasks; duplicate deliveries are
+identical rows, so they are removed inside that partitioning, and both ordered
+scans reuse it (see ``operators.sequence``).  Holidays are a set of
 calendar dates (bounded by the calendar) and are broadcast.  Employees are joined
 after sequencing; adaptive execution broadcasts them when small and splits the
 hot shared-account partition otherwise.
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import at_time_of_day, is_sunday, ntz, seconds_between, time_of_day_seconds
+from shiftwise.functions.clock import at_time_of_day, epoch_seconds, is_sunday, ntz, seconds_between, time_of_day_seconds
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.numbers import stored_hours
 from shiftwise.operators.sequence import Carry, scan
@@ -50,9 +51,14 @@ REASONS = (
 ORDER = ["ts", "id"]
 
 
-def day_bucket(ts: Column) -> Column:
-    """Default bucket of the ordered scans: the calendar day of the punch."""
-    return F.to_date(ts)
+def time_slot(ts: Column) -> Column:
+    """Bucket of the ordered scans: the minute of the punch; rows without a time come first.
+
+    A minute bounds what one account can put into a task, and one account has no more
+    slots than the calendar has minutes.  The slot is never null, so joins on it add no filter
+    that would keep Spark from reusing a shuffle.
+    """
+    return F.coalesce(F.floor(epoch_seconds(ts) / 60), F.lit(-(1 << 62)))
 
 
 def employee_roles(employees: DataFrame) -> DataFrame:
@@ -155,22 +161,22 @@ def validate_punches(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: f
     return punches.withColumn("distance_km", dist).withColumn("check", check)
 
 
-def distinct_by_employee_day(punches: DataFrame) -> DataFrame:
-    """Drop redelivered copies inside the (employee, day) partitioning the scans use.
+def distinct_by_slot(punches: DataFrame) -> DataFrame:
+    """Drop redelivered copies inside the (employee, slot) partitioning the scans use.
 
-    Copies are identical rows, so they share employee and day; repartitioning on
+    Copies are identical rows, so they share employee and slot; repartitioning on
     those columns first lets the duplicate removal and both ordered scans share one
     shuffle instead of a separate shuffle on the punch id.
     """
-    day = punches.withColumn("_day", day_bucket(F.col("ts")))
-    return day.repartition("employee_id", "_day").dropDuplicates(["employee_id", "_day", "id"])
+    slotted = punches.withColumn("_slot", time_slot(F.col("ts")))
+    return slotted.repartition("employee_id", "_slot").dropDuplicates(["employee_id", "_slot", "id"])
 
 
 def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str] = ORDER,
                      gate: str = "check") -> DataFrame:
     """Alternation and the clock-in each clock-out closes.
 
-    ``valid`` holds punches with a ``_day`` column and a ``gate`` column; only rows
+    ``valid`` holds punches with a ``_slot`` column and a ``gate`` column; only rows
     with a null ``gate`` take part, in ``order``.  Adds ``accepted`` (true/false for
     those rows) and, for accepted rows, ``in_ts``: the latest earlier accepted or
     stored clock-in.
@@ -179,21 +185,21 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str]
     punch repeats the state), so a punch is accepted exactly when its action
     differs from the previous valid punch's: no sequential fold is needed.
 
-    Work is partitioned by (employee, day).  Inside a day the previous valid
-    action is a window lag.  Across days, one summary row per (employee, day) —
+    Work is partitioned by (employee, slot).  Inside a slot the previous valid
+    action is a window lag.  Across slots, one summary row per (employee, slot) —
     last valid action, first valid punch, and the last clock-in accepted by the
-    day's own alternation — is enough to derive, in one window over those rows,
-    both the state a day starts in and the clock-in still open when it starts.
+    slot's own alternation — is enough to derive, in one window over those rows,
+    both the state a slot starts in and the clock-in still open when it starts.
     """
     ok = F.col(gate).isNull()
     act = F.when(ok, F.col("action"))
-    w = Window.partitionBy("employee_id", "_day").orderBy(*order)
+    w = Window.partitionBy("employee_id", "_slot").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     p = valid.withColumn("_lag", F.last(act, ignorenulls=True).over(before))
 
     pos = F.when(ok, F.struct(*order))
     inner_in = ok & (F.col("action") == "in") & (F.col("_lag") == "out")
-    summary = p.groupBy("employee_id", "_day").agg(
+    summary = p.groupBy("employee_id", "_slot").agg(
         F.max_by(act, pos).alias("_last_action"),
         F.min_by(F.struct("action", "ts"), pos).alias("_first"),
         F.max(F.when(inner_in, F.col("ts"))).alias("_inner_in"),
@@ -203,14 +209,14 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str]
         summary = summary.unionByName(
             state.select(
                 "employee_id",
-                F.lit(None).cast("date").alias("_day"),
+                F.lit(None).cast("bigint").alias("_slot"),
                 F.col("last_action").alias("_last_action"),
                 F.lit(None).cast("struct<action:string,ts:timestamp_ntz>").alias("_first"),
                 F.col("last_in_ts").alias("_inner_in"),
                 F.lit(True).alias("_initial"),
             )
         )
-    wk = Window.partitionBy("employee_id").orderBy(F.col("_initial").desc(), F.col("_day").asc_nulls_first())
+    wk = Window.partitionBy("employee_id").orderBy(F.col("_initial").desc(), F.col("_slot"))
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     in_state = F.last("_last_action", ignorenulls=True).over(earlier)
     first_accepted_in = F.when(
@@ -219,11 +225,11 @@ def sequence_punches(valid: DataFrame, state: DataFrame | None, order: list[str]
     seeds = summary.withColumn("_in_state", in_state).withColumn(
         "_out_in", F.coalesce(F.col("_inner_in"), first_accepted_in))
     seeds = seeds.select(
-        "employee_id", "_day", "_initial", "_in_state",
+        "employee_id", "_slot", "_initial", "_in_state",
         F.last("_out_in", ignorenulls=True).over(earlier).alias("_open_in"),
     ).where(~F.col("_initial")).drop("_initial")
 
-    p = p.join(seeds, ["employee_id", "_day"], "left")
+    p = p.join(seeds, ["employee_id", "_slot"], "left")
     prev = F.coalesce(F.col("_lag"), F.col("_in_state"))
     accepted = F.when(
         ok,
@@ -274,13 +280,15 @@ def classify_punches(
     check: punches of other ids never touch an employee's clock, so the check can
     follow the scans and the employee join happens once, on the final rows.
     """
-    # Every branch of the plan reads the same columns, so the one shuffle of the
+    # Every branch of the plan reads the same columns and rows, so the one shuffle of the
     # punches is planned once and reused by the scans' summary branches.
     p = punches.select("id", "employee_id", "ts", "action", "latitude", "longitude")
-    p = distinct_by_employee_day(p)
-    p = validate_punches(p, site_lat, site_lng, radius_km)
-    p = sequence_punches(p, state)
+    site = (site_lat, site_lng, radius_km)
+    nobody = validate_punches(p.where(F.col("employee_id").isNull()).dropDuplicates(["id"]), *site)
+    p = distinct_by_slot(p.where(F.col("employee_id").isNotNull()))
+    p = sequence_punches(validate_punches(p, *site), state)
     p = p.join(employee_roles(employees).withColumn("_is_emp", F.lit(True)), "employee_id", "left")
+    p = p.unionByName(nobody, allowMissingColumns=True)
     reason = (
         F.when(F.col("_is_emp").isNull(), F.lit("not_employee"))
         .when(F.col("check").isNotNull(), F.col("check"))
@@ -315,39 +323,45 @@ def rejected_punches(classified: DataFrame) -> DataFrame:
     )
 
 
-def shift_pairs(attendance: DataFrame, outs_from=None, outs_before=None, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Pair each clock-out with the employee's latest clock-in at a strictly earlier second.
+def with_last_in(attendance: DataFrame, since=None, before=None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``last_in`` (ts and id) to attendance rows: the employee's latest clock-in before a clock-out.
 
-    Among clock-ins at that second the greatest id wins; a clock-in at the same
-    second as the clock-out does not pair.  No such clock-in gives null in_id,
-    in_ts and duration_seconds.  ``outs_from``/``outs_before`` optionally limit
-    the clock-outs paired; clock-ins are looked up over all history, reduced to
-    one latest clock-in per employee before the window so the scan only covers
-    the period.  ``keep`` names extra attendance columns to carry for each clock-out.
+    It lies at a strictly earlier second; of clock-ins at that second the greatest id
+    wins.  ``since`` and ``before`` optionally limit the rows; clock-ins are looked up
+    over all history, reduced to one latest clock-in per employee before the
+    window so the scan only covers the period.  ``keep`` names extra columns to carry.
     """
     rows = attendance.where(F.col("employee_id").isNotNull()).select(
         "id", "employee_id", "ts", "action", "is_holiday", "is_sunday", *keep
     )
     initial = None
-    if outs_from is not None:
-        history = rows.where((F.col("ts") < ntz(outs_from)) & (F.col("action") == "in"))
+    if since is not None:
+        history = rows.where((F.col("ts") < ntz(since)) & (F.col("action") == "in"))
         initial = history.groupBy("employee_id").agg(F.max(F.struct("ts", "id")).alias("last_in"))
-        rows = rows.where(F.col("ts") >= ntz(outs_from))
-    if outs_before is not None:
-        rows = rows.where(F.col("ts") < ntz(outs_before))
+        rows = rows.where(F.col("ts") >= ntz(since))
+    if before is not None:
+        rows = rows.where(F.col("ts") < ntz(before))
     # At equal ts clock-outs sort before clock-ins, so "strictly earlier second" is
     # "earlier row"; among clock-ins of one second the greatest id comes last.
     rows = rows.withColumn("_outs_first", F.when(F.col("action") == "out", 0).otherwise(1))
-    paired = scan(
+    found = scan(
         rows,
         key="employee_id",
-        bucket=day_bucket(F.col("ts")),
+        bucket=time_slot(F.col("ts")),
         order=["ts", "_outs_first", "id"],
         carries=[Carry("last_in", F.when((F.col("action") == "in") & F.col("ts").isNotNull(), F.struct("ts", "id")))],
         initial=initial,
     )
-    paired = paired.withColumn("last_in", F.when(F.col("ts").isNotNull(), F.col("last_in")))
-    return paired.where(F.col("action") == "out").select(
+    return found.withColumn("last_in", F.when(F.col("ts").isNotNull(), F.col("last_in")))
+
+
+def shift_pairs(attendance: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Pair each clock-out with the employee's latest clock-in at a strictly earlier second.
+
+    No such clock-in gives null in_id, in_ts and duration_seconds.  ``keep`` names
+    extra attendance columns to carry for each clock-out.
+    """
+    return with_last_in(attendance, keep=keep).where(F.col("action") == "out").select(
         F.col("id").alias("out_id"),
         "employee_id",
         F.col("last_in.id").alias("in_id"),

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import seconds_between
 from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.numbers import EXACT, HOURS2, hours_from_seconds, money, percent_of, zero
-from shiftwise.operators.attendance import shift_pairs
+from shiftwise.operators.attendance import time_slot, with_last_in
 from shiftwise.operators.broadcast import with_single_row
 
 # Contribution rates in percent used when settings do not name them.
@@ -67,20 +67,23 @@ def period_hours(attendance: DataFrame, bounds: tuple[datetime, datetime]) -> Da
     holiday hours are summed over all in-period rows.
     """
     lo, hi = bounds
-    pairs = shift_pairs(attendance, outs_from=lo, outs_before=hi)
-    regular = (
-        pairs.where(~F.col("is_holiday") & ~F.col("is_sunday"))
-        .groupBy("employee_id")
-        .agg(F.sum("duration_seconds").alias("regular_seconds"))
+    rows = with_last_in(attendance, since=lo, before=hi, keep=("overtime_hours", "holiday_hours"))
+    return rows.groupBy("employee_id").agg(*hour_sums())
+
+
+def hour_sums() -> list[Column]:
+    """Sums and last punches over rows of ``with_last_in``, all in one aggregate."""
+    is_out = F.col("action") == "out"
+    regular = F.when(
+        is_out & ~F.col("is_holiday") & ~F.col("is_sunday"), seconds_between(F.col("last_in.ts"), F.col("ts"))
     )
-    rows = attendance.where(in_period(F.col("ts"), bounds) & F.col("employee_id").isNotNull())
-    stored = rows.groupBy("employee_id").agg(
+    return [
+        F.sum(regular).alias("regular_seconds"),
         F.sum("overtime_hours").alias("overtime_hours"),
         F.sum("holiday_hours").alias("holiday_hours"),
         F.max(F.when(F.col("action") == "in", F.col("ts"))).alias("last_clock_in"),
-        F.max(F.when(F.col("action") == "out", F.col("ts"))).alias("last_clock_out"),
-    )
-    return stored.join(regular, "employee_id", "full")
+        F.max(F.when(is_out, F.col("ts"))).alias("last_clock_out"),
+    ]
 
 
 def gross_to_net(df: DataFrame, rates: DataFrame, deduct_payout: bool) -> DataFrame:
@@ -220,14 +223,15 @@ def running_statement_scan(rows: DataFrame) -> DataFrame:
 
     A clock-in sets the pending time, a clock-out adds out - pending to regular
     time when neither day flag is set, then clears it; other actions change
-    nothing.  Rows are partitioned by (employee, day).  One summary row per
-    (employee, day) — first and last clock row, the day's totals — gives, in one
-    window over those rows, both the pending clock-in a day starts with and the
-    totals carried in from earlier days.
+    nothing.  Rows are partitioned by (employee, slot).  One summary row per
+    (employee, slot) — first and last clock row, the slot's totals — gives, in one
+    window over those rows, both the pending clock-in a slot starts with and the
+    totals carried in from earlier slots.
     """
     order = ["ts", "id"]
-    rows = rows.withColumn("_day", F.to_date("ts"))
-    w = Window.partitionBy("employee_id", "_day").orderBy(*order)
+    # Dealt out anew even where a join has already gathered each employee's rows in one task.
+    rows = rows.withColumn("_slot", time_slot(F.col("ts"))).repartition("employee_id", "_slot")
+    w = Window.partitionBy("employee_id", "_slot").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     io = F.col("action").isin("in", "out")
@@ -242,30 +246,30 @@ def running_statement_scan(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("_lag_io", F.last(io_row, ignorenulls=True).over(before))
     rows = rows.withColumn("_inner", added(F.col("_lag_io")))
     pos = F.when(io, F.struct(*order))
-    summary = rows.groupBy("employee_id", "_day").agg(
+    summary = rows.groupBy("employee_id", "_slot").agg(
         F.max_by(io_row, pos).alias("_last_io"),
         F.min_by(io_row, pos).alias("_first_io"),
         F.sum("_inner").alias("_inner_total"),
         F.sum(zero(F.col("overtime_hours"))).alias("_ot_total"),
         F.sum(zero(F.col("holiday_hours"))).alias("_hol_total"),
     )
-    wk = Window.partitionBy("employee_id").orderBy("_day")
+    wk = Window.partitionBy("employee_id").orderBy("_slot")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     seeds = summary.withColumn("_in_io", F.last("_last_io", ignorenulls=True).over(earlier))
     first_added = F.when(
         F.col("_first_io.counts") & (F.col("_in_io.action") == "in"),
         seconds_between(F.col("_in_io.ts"), F.col("_first_io.ts")),
     ).otherwise(F.lit(0))
-    seeds = seeds.withColumn("_day_total", F.col("_inner_total") + first_added)
+    seeds = seeds.withColumn("_slot_total", F.col("_inner_total") + first_added)
     seeds = seeds.select(
         "employee_id",
-        "_day",
+        "_slot",
         "_in_io",
-        F.coalesce(F.sum("_day_total").over(earlier), F.lit(0)).alias("_reg_seed"),
+        F.coalesce(F.sum("_slot_total").over(earlier), F.lit(0)).alias("_reg_seed"),
         F.coalesce(F.sum("_ot_total").over(earlier), F.lit(0)).alias("_ot_seed"),
         F.coalesce(F.sum("_hol_total").over(earlier), F.lit(0)).alias("_hol_seed"),
     )
-    rows = rows.join(seeds, ["employee_id", "_day"], "left")
+    rows = rows.join(seeds, ["employee_id", "_slot"], "left")
     rows = rows.withColumn("_added", added(F.coalesce(F.col("_lag_io"), F.col("_in_io"))))
     return rows.select(
         *[c for c in rows.columns if not c.startswith("_")],
@@ -298,11 +302,11 @@ def statement_rows(
     terms = employees.select(
         F.col("id").alias("employee_id"), "hourly_rate", "ot_rate", "holiday_rate", "tax_rate"
     )
+    rows = attendance.where(within(F.col("ts"), bounds) & F.col("employee_id").isNotNull())
     if ids is not None:
         terms = terms.join(ids.select("employee_id"), "employee_id", "left_semi")
-    rows = attendance.where(within(F.col("ts"), bounds)).join(
-        terms.select("employee_id"), "employee_id", "left_semi"
-    )
+        rows = rows.join(ids.select("employee_id"), "employee_id", "left_semi")
+    terms = terms.join(approved_advances(advances, start, end), "employee_id", "left")
     scanned = running_statement_scan(rows)
     punches = scanned.select(
         "employee_id",
@@ -317,16 +321,14 @@ def statement_rows(
         "run_ot",
         "run_hol",
     )
-    df = (
-        terms.join(punches, "employee_id", "left")
-        .join(approved_advances(advances, start, end), "employee_id", "left")
-        .withColumns({
-            "regular_hours": hours_from_seconds(F.col("run_reg")),
-            "overtime_hours": zero(F.col("run_ot")).cast(HOURS2),
-            "holiday_hours": zero(F.col("run_hol")).cast(HOURS2),
-            "advance": zero(F.col("advance")),
-        })
-    )
+    # The punches stand on the left of their only join, where a large account's rows can be split.
+    idle = terms.join(rows.select("employee_id").distinct(), "employee_id", "left_anti")
+    df = punches.join(terms, "employee_id").unionByName(idle, allowMissingColumns=True).withColumns({
+        "regular_hours": hours_from_seconds(F.col("run_reg")),
+        "overtime_hours": zero(F.col("run_ot")).cast(HOURS2),
+        "holiday_hours": zero(F.col("run_hol")).cast(HOURS2),
+        "advance": zero(F.col("advance")),
+    })
     df = gross_to_net(df, contribution_rates(settings), deduct_payout=False)
     return df.select(
         "employee_id",

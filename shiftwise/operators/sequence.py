@@ -4,7 +4,7 @@ Clock rules look at an employee's punches in time order: the previous valid
 action, the last clock-in, running sums.  A plain window partitioned by employee
 would put a shared account (a front-desk kiosk can carry a large share of all
 punches) into one task.  ``scan`` instead partitions the window by
-(employee, bucket) — by default the calendar day — and carries each value across
+(employee, bucket), a short span of time or of ids, and carries each value across
 buckets with a small seed table built from per-bucket summaries:
 
 1. within a bucket, an ordinary window gives the value from earlier rows of the bucket;

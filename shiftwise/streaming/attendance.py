@@ -38,6 +38,10 @@ from shiftwise.sources.tables import Tables
 from shiftwise.streaming.common import epoch_dir, epoch_paths, file_stream, latest_before, run_available
 
 
+#: Ids that share a bucket of the ordered scans, which bounds an account's rows in one task.
+SLOT_IDS = 1 << 16
+
+
 def arrival_state(attendance: DataFrame) -> DataFrame:
     """Initial stream state from stored attendance."""
     return arrival_state_from_status(clock_state(attendance))
@@ -70,14 +74,14 @@ def classify_arrivals(
     site: tuple[float, float, float] = (SITE_LAT, SITE_LNG, SITE_RADIUS_KM),
 ) -> DataFrame:
     """One micro-batch of punches with ``reason`` (null when recorded) and attendance columns."""
-    p = punches.select("id", "employee_id", "ts", "action", "latitude", "longitude", "received_at")
-    p = p.withColumn("_day", F.to_date("received_at")).drop("received_at")
-    p = p.repartition("employee_id", "_day").dropDuplicates(["employee_id", "_day", "id"])
+    p = punches.select("id", "employee_id", "ts", "action", "latitude", "longitude")
+    p = p.withColumn("_slot", F.floor(F.col("id") / SLOT_IDS))
+    p = p.repartition("employee_id", "_slot").dropDuplicates(["employee_id", "_slot", "id"])
     p = validate_punches(p, *site)
     ok = F.col("check").isNull()
     init = state.select("employee_id", F.col("max_ts").alias("prev_ts"))
     order = ["id"]
-    p = scan(p, "employee_id", "_day", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")], init)
+    p = scan(p, "employee_id", "_slot", order, [Carry("prev_ts", F.when(ok, F.col("ts")), "max")], init)
     p = p.withColumn("late", ok & F.coalesce(F.col("ts") < F.col("prev_ts"), F.lit(False)))
     p = p.withColumn("_gate", F.coalesce(F.col("check"), F.when(F.col("late"), F.lit("late"))))
     p = p.withColumn("_live", F.col("_gate").isNull())

@@ -17,6 +17,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def monkeypatch_conf(spark):
+    """Set session options for one test."""
+    before = {}
+
+    def put(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield put
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 def _unbounded_single_partition(plan: str) -> list[str]:
     """Single-partition exchanges that are not the final step of a global aggregate.
 
@@ -54,7 +68,8 @@ def test_fact_jobs_stay_in_the_jvm_and_partitioned(spark, tiny, name):
     assert "CartesianProduct" not in plan
 
 
-def test_period_filters_reach_the_scan(spark, tiny):
+def test_period_filters_reach_the_scan(spark, tiny, monkeypatch_conf):
+    monkeypatch_conf("spark.sql.maxMetadataStringLength", "2000")  # print the filters in full
     t = Tables(spark, tiny)
     df = pay.period_hours(t.attendance, trailing_month("2025-12-20"))
     plan = _plan(df)
@@ -71,3 +86,24 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
         assert oracle.compare(got, sf001, pay_sql.RUNNING_STATEMENT_SQL) == []
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("name", ["classify_punches", "running_statement", "payroll_register"])
+def test_large_accounts_are_spread_over_tasks(spark, tiny, monkeypatch_conf, name):
+    """Without broadcasts, rows that are put in order by time were dealt out by employee and minute."""
+    monkeypatch_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch_conf("spark.sql.adaptive.enabled", "false")
+    lines = _plan(_jobs(spark, tiny)[name]).split("\n")
+    windows = [i for i, line in enumerate(lines) if "Window [" in line and " ts#" in line]
+    assert windows
+    for i in windows:
+        dealt = next(line for line in lines[i:] if "Exchange" in line)
+        assert "_slot#" in dealt or "_scan_bucket#" in dealt
+
+
+@pytest.mark.parametrize("name", ["classify_punches", "running_statement"])
+def test_summaries_reuse_the_shuffle_of_the_rows(spark, tiny, monkeypatch_conf, name):
+    monkeypatch_conf("spark.sql.adaptive.enabled", "false")
+    plan = _plan(_jobs(spark, tiny)[name])
+    assert plan.count("REPARTITION_BY_COL") == 2  # where it is made, and where it is named as reused
+    assert "ReusedExchange" in plan
