@@ -15,14 +15,14 @@ Null rates and hours count as 0.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import seconds_between
+from shiftwise.functions.clock import ntz, seconds_between
 from shiftwise.functions.periods import in_period, within
-from shiftwise.functions.numbers import EXACT, HOURS2, hours_from_seconds, money, percent_of, zero
+from shiftwise.functions.numbers import EXACT, HOURS2, MONEY, hours_from_seconds, money, percent_of, zero
 from shiftwise.operators.attendance import time_slot, with_last_in
 from shiftwise.operators.broadcast import with_single_row
 
@@ -218,6 +218,61 @@ def payslip_rows(pay: DataFrame) -> DataFrame:
     )
 
 
+def monthly_balance(
+    employees: DataFrame,
+    attendance: DataFrame,
+    settings: DataFrame,
+    advances: DataFrame,
+    payouts: DataFrame,
+    months: list[date],
+) -> DataFrame:
+    """Net pay, completed payouts and their running difference per employee and calendar month.
+
+    ``months`` are first days of consecutive months. Net pay follows the register's formulas
+    over the month, less the approved advances requested in it. All months are worked out in one
+    pass over attendance; months without pay or payouts count 0.
+    """
+    end = datetime.combine(months[-1] + timedelta(days=32), time()).replace(day=1)
+
+    def month(day: Column) -> Column:
+        return F.trunc(F.to_date(day), "month").alias("month")
+
+    rows = with_last_in(attendance, before=end, keep=("overtime_hours", "holiday_hours"))
+    hours = rows.where(F.col("ts") >= ntz(datetime.combine(months[0], time()))).groupBy("employee_id", month(F.col("ts")))
+    advance = advances.where(F.col("status") == "approved").groupBy("employee_id", month(F.col("request_date")))
+    paid = payouts.where(F.col("status") == "completed").groupBy("employee_id", month(F.col("payout_date")))
+    key = ["employee_id", "month"]
+    df = (
+        pay_terms(employees)
+        .withColumn("month", F.explode(F.array(*map(F.lit, months))))
+        .join(hours.agg(*hour_sums()), key, "left")
+        .join(advance.agg(F.sum("amount").alias("advance")), key, "left")
+        .join(paid.agg(F.sum("amount").alias("paid")), key, "left")
+        .withColumns({
+            "regular_hours": hours_from_seconds(F.col("regular_seconds")),
+            "overtime_hours": zero(F.col("overtime_hours")).cast(HOURS2),
+            "holiday_hours": zero(F.col("holiday_hours")).cast(HOURS2),
+            "paid": money(zero(F.col("paid"))),
+        })
+    )
+    df = gross_to_net(df, contribution_rates(settings), deduct_payout=False)
+    so_far = Window.partitionBy("employee_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select(*key, "net", "paid", F.sum(F.col("net") - F.col("paid")).over(so_far).cast(MONEY).alias("balance"))
+
+
+def uncounted_payouts(employees: DataFrame, payouts: DataFrame, months: list[date]) -> DataFrame:
+    """Completed payouts that ``monthly_balance`` counts for no employee and month, with the reason."""
+    known = employees.where(F.col("role") == "employee").select(F.col("id").alias("employee_id"), F.lit(True).alias("_known"))
+    inside = F.trunc(F.to_date("payout_date"), "month").isin(months)
+    reason = (
+        F.when(F.col("_known").isNull(), "not_employee")
+        .when(F.col("payout_date").isNull(), "no_date")
+        .when(~inside, "outside_months")
+    )
+    rows = payouts.where(F.col("status") == "completed").join(known, "employee_id", "left")
+    return rows.select("id", "employee_id", "amount", "payout_date", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
 def running_statement_scan(rows: DataFrame) -> DataFrame:
     """Running regular seconds and stored hours over each employee's rows in (ts, id) order.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -199,6 +200,22 @@ def overpaid_employees(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF)
     )
 
 
+def payout_ledger_reconciliation(
+    spark: SparkSession, data_dir: str, first_month="2025-10-01", last_month="2026-02-01"
+) -> DataFrame:
+    """Net pay earned against payouts completed, month by month with a running balance.
+
+    Below 0 more was paid than earned. Completed payouts that count in no row are written to the
+    run's ``uncounted_payouts`` with the reason.
+    """
+    t = Tables(spark, data_dir)
+    first, last = as_date(first_month), as_date(last_month)
+    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
+    months = [date(n // 12, n % 12 + 1, 1) for n in numbers]
+    write_table(pay.uncounted_payouts(t.employees, t.payouts, months), f"{run_dir(spark, 'payout_ledger_reconciliation')}/uncounted_payouts")
+    return pay.monthly_balance(t.employees, t.attendance, t.settings, t.advance_payments, t.payouts, months)
+
+
 def month_end_payroll_run(spark: SparkSession, data_dir: str, as_of="2026-02-15") -> DataFrame:
     """Month-end close: record the punch batch, then publish the register and its CSV.
 

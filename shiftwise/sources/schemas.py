@@ -41,6 +41,7 @@ RAW = {
         "id BIGINT, employee_id BIGINT, ts TIMESTAMP_NTZ, action STRING, latitude DOUBLE, "
         "longitude DOUBLE, received_at TIMESTAMP_NTZ"
     ),
+    "punch_devices": "punch_id BIGINT, device_id BIGINT",
     "login_attempts": (
         "id BIGINT, username STRING, ts TIMESTAMP_NTZ, password_ok BOOLEAN, ip_address STRING"
     ),

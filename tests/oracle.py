@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "employees", "attendance", "holidays", "settings", "leaves", "advance_payments", "payouts",
-    "punches", "login_attempts", "payout_requests", "status_changes", "staff_requests",
+    "punches", "punch_devices", "login_attempts", "payout_requests", "status_changes", "staff_requests",
 ]
 
 
