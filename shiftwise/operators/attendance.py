@@ -300,6 +300,28 @@ def classify_punches(
     return shift_hours(p)
 
 
+RESTATED = ["overtime_hours", "holiday_hours", "is_holiday", "is_sunday"]
+
+
+def restate_attendance(attendance: DataFrame, employees: DataFrame, holidays: DataFrame) -> DataFrame:
+    """All attendance rows with hours and day flags worked out anew, and the former values as ``old_*``.
+
+    A clock-out directly after a clock-in gets the hours that recording gives for that clock-in
+    under the present holidays and shift end; other clock rows get 0.  Rows without a time, of
+    another action or not of an employee stay as they are.
+    """
+    old = attendance.withColumns({f"old_{c}": F.col(c) for c in RESTATED})
+    clocked = F.coalesce(
+        F.col("ts").isNotNull() & F.col("employee_id").isNotNull() & F.col("action").isin("in", "out"), F.lit(False))
+    previous = Carry("_previous", F.struct("action", "ts"))
+    rows = scan(old.where(clocked), "employee_id", time_slot(F.col("ts")), ORDER, [previous])
+    rows = rows.withColumn("in_ts", F.when(F.col("_previous.action") == "in", F.col("_previous.ts")))
+    rows = rows.join(employee_roles(employees).withColumn("_is_emp", F.lit(True)), "employee_id", "left")
+    rows = shift_hours(flag_days(rows, holidays))
+    rows = rows.withColumns({c: F.when(F.col("_is_emp"), F.col(c)).otherwise(F.col(f"old_{c}")) for c in RESTATED})
+    return rows.select(*old.columns).unionByName(old.where(~clocked))
+
+
 def accepted_attendance(classified: DataFrame) -> DataFrame:
     """Recorded punches in the attendance schema; coordinates half up to 6 places."""
     return classified.where(F.col("reason").isNull()).select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,8 +60,8 @@ def _yes_no(col) -> F.Column:
     return F.when(F.coalesce(col, F.lit(False)), F.lit("Yes")).otherwise(F.lit("No"))
 
 
-def statement_csv_rows(statement: DataFrame, employees: DataFrame) -> DataFrame:
-    """Statement rows as printed strings, with the employee id as the first column.
+def statement_csv_rows(statement: DataFrame, employees: DataFrame, key: Sequence[str] = ("employee_id",)) -> DataFrame:
+    """Statement rows as printed strings behind the ``key`` columns, ordered by these, time and id.
 
     Name, shift times and the three rates print as stored; a row without a punch
     prints '-' for time and action; flags print Yes or No.
@@ -67,7 +69,7 @@ def statement_csv_rows(statement: DataFrame, employees: DataFrame) -> DataFrame:
     names = employees.select(
         F.col("id").alias("employee_id"), "name", "start_time", "end_time"
     )
-    df = statement.join(names, "employee_id", "left")
+    df = statement.join(names, "employee_id", "left").orderBy(*key, "ts", "attendance_id")
     no_punch = F.col("attendance_id").isNull()
     values = [
         _as_text("name"),
@@ -92,5 +94,5 @@ def statement_csv_rows(statement: DataFrame, employees: DataFrame) -> DataFrame:
         money_text(F.col("net")),
     ]
     return df.select(
-        F.col("employee_id").alias("Employee Id"), *[v.alias(h) for v, h in zip(values, STATEMENT_CSV_HEADER)]
+        *key, *[v.alias(h) for v, h in zip(values, STATEMENT_CSV_HEADER)]
     )

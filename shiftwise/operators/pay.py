@@ -15,6 +15,7 @@ Null rates and hours count as 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -273,20 +274,20 @@ def uncounted_payouts(employees: DataFrame, payouts: DataFrame, months: list[dat
     return rows.select("id", "employee_id", "amount", "payout_date", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def running_statement_scan(rows: DataFrame) -> DataFrame:
-    """Running regular seconds and stored hours over each employee's rows in (ts, id) order.
+def running_statement_scan(rows: DataFrame, key: Sequence[str] = ("employee_id",)) -> DataFrame:
+    """Running regular seconds and stored hours over each ``key``'s rows in (ts, id) order.
 
     A clock-in sets the pending time, a clock-out adds out - pending to regular
     time when neither day flag is set, then clears it; other actions change
-    nothing.  Rows are partitioned by (employee, slot).  One summary row per
-    (employee, slot) — first and last clock row, the slot's totals — gives, in one
+    nothing.  Rows are partitioned by (key, slot).  One summary row per
+    (key, slot) — first and last clock row, the slot's totals — gives, in one
     window over those rows, both the pending clock-in a slot starts with and the
     totals carried in from earlier slots.
     """
     order = ["ts", "id"]
     # Dealt out anew even where a join has already gathered each employee's rows in one task.
-    rows = rows.withColumn("_slot", time_slot(F.col("ts"))).repartition("employee_id", "_slot")
-    w = Window.partitionBy("employee_id", "_slot").orderBy(*order)
+    rows = rows.withColumn("_slot", time_slot(F.col("ts"))).repartition(*key, "_slot")
+    w = Window.partitionBy(*key, "_slot").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     io = F.col("action").isin("in", "out")
@@ -301,14 +302,14 @@ def running_statement_scan(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("_lag_io", F.last(io_row, ignorenulls=True).over(before))
     rows = rows.withColumn("_inner", added(F.col("_lag_io")))
     pos = F.when(io, F.struct(*order))
-    summary = rows.groupBy("employee_id", "_slot").agg(
+    summary = rows.groupBy(*key, "_slot").agg(
         F.max_by(io_row, pos).alias("_last_io"),
         F.min_by(io_row, pos).alias("_first_io"),
         F.sum("_inner").alias("_inner_total"),
         F.sum(zero(F.col("overtime_hours"))).alias("_ot_total"),
         F.sum(zero(F.col("holiday_hours"))).alias("_hol_total"),
     )
-    wk = Window.partitionBy("employee_id").orderBy("_slot")
+    wk = Window.partitionBy(*key).orderBy("_slot")
     earlier = wk.rowsBetween(Window.unboundedPreceding, -1)
     seeds = summary.withColumn("_in_io", F.last("_last_io", ignorenulls=True).over(earlier))
     first_added = F.when(
@@ -317,14 +318,14 @@ def running_statement_scan(rows: DataFrame) -> DataFrame:
     ).otherwise(F.lit(0))
     seeds = seeds.withColumn("_slot_total", F.col("_inner_total") + first_added)
     seeds = seeds.select(
-        "employee_id",
+        *key,
         "_slot",
         "_in_io",
         F.coalesce(F.sum("_slot_total").over(earlier), F.lit(0)).alias("_reg_seed"),
         F.coalesce(F.sum("_ot_total").over(earlier), F.lit(0)).alias("_ot_seed"),
         F.coalesce(F.sum("_hol_total").over(earlier), F.lit(0)).alias("_hol_seed"),
     )
-    rows = rows.join(seeds, ["employee_id", "_slot"], "left")
+    rows = rows.join(seeds, [*key, "_slot"], "left")
     rows = rows.withColumn("_added", added(F.coalesce(F.col("_lag_io"), F.col("_in_io"))))
     return rows.select(
         *[c for c in rows.columns if not c.startswith("_")],
@@ -353,18 +354,53 @@ def statement_rows(
     the register.  An employee without rows gets one row with null punch columns.
     Advances approved with request_date in [start, end] are deducted whole on every row.
     """
-    lo, hi = bounds
-    terms = employees.select(
-        F.col("id").alias("employee_id"), "hourly_rate", "ot_rate", "holiday_rate", "tax_rate"
-    )
+    terms = statement_terms(employees)
     rows = attendance.where(within(F.col("ts"), bounds) & F.col("employee_id").isNotNull())
     if ids is not None:
         terms = terms.join(ids.select("employee_id"), "employee_id", "left_semi")
         rows = rows.join(ids.select("employee_id"), "employee_id", "left_semi")
     terms = terms.join(approved_advances(advances, start, end), "employee_id", "left")
-    scanned = running_statement_scan(rows)
+    return running_pay(rows, terms, settings)
+
+
+def requested_statements(
+    employees: DataFrame, attendance: DataFrame, settings: DataFrame, advances: DataFrame, requests: DataFrame
+) -> DataFrame:
+    """The running statement of every request (employee_id, start_date, end_date), each for its own range.
+
+    Same rules as ``statement_rows``.  Running figures begin anew in each request, and a punch
+    appears in every request that covers it.
+    """
+    key = ["employee_id", "start_date", "end_date"]
+    requests = requests.select(*key).distinct()
+    start, end = (F.col(c).cast("timestamp_ntz") for c in key[1:])
+    rows = attendance.join(requests, "employee_id").where((F.col("ts") >= start) & (F.col("ts") <= end))
+    advance = (
+        advances.where(F.col("status") == "approved")
+        .join(requests, "employee_id")
+        .where(F.col("request_date").between(F.col("start_date"), F.col("end_date")))
+        .groupBy(*key)
+        .agg(F.sum("amount").alias("advance"))
+    )
+    terms = requests.join(statement_terms(employees), "employee_id").join(advance, key, "left")
+    return running_pay(rows, terms, settings, key)
+
+
+def statement_terms(employees: DataFrame) -> DataFrame:
+    return employees.select(F.col("id").alias("employee_id"), "hourly_rate", "ot_rate", "holiday_rate", "tax_rate")
+
+
+def running_pay(
+    rows: DataFrame, terms: DataFrame, settings: DataFrame, key: Sequence[str] = ("employee_id",)
+) -> DataFrame:
+    """Attendance ``rows`` with running hours and pay by ``key``.
+
+    ``terms`` holds the pay terms and advance of each key; one without rows gets a row with null
+    punch columns.
+    """
+    scanned = running_statement_scan(rows, key)
     punches = scanned.select(
-        "employee_id",
+        *key,
         F.col("id").alias("attendance_id"),
         "ts",
         "action",
@@ -377,8 +413,8 @@ def statement_rows(
         "run_hol",
     )
     # The punches stand on the left of their only join, where a large account's rows can be split.
-    idle = terms.join(rows.select("employee_id").distinct(), "employee_id", "left_anti")
-    df = punches.join(terms, "employee_id").unionByName(idle, allowMissingColumns=True).withColumns({
+    idle = terms.join(rows.select(*key).distinct(), list(key), "left_anti")
+    df = punches.join(terms, list(key)).unionByName(idle, allowMissingColumns=True).withColumns({
         "regular_hours": hours_from_seconds(F.col("run_reg")),
         "overtime_hours": zero(F.col("run_ot")).cast(HOURS2),
         "holiday_hours": zero(F.col("run_hol")).cast(HOURS2),
@@ -386,7 +422,7 @@ def statement_rows(
     })
     df = gross_to_net(df, contribution_rates(settings), deduct_payout=False)
     return df.select(
-        "employee_id",
+        *key,
         "attendance_id",
         "ts",
         "action",

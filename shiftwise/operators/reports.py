@@ -29,6 +29,11 @@ def employee_profiles(employees: DataFrame, ids: DataFrame | None = None, role:
     )
 
 
+def of_employees(rows: DataFrame, ids: DataFrame | None) -> DataFrame:
+    """The rows of the employees in ``ids`` (a DataFrame with ``employee_id``); all rows without it."""
+    return rows if ids is None else rows.join(ids.select("employee_id"), "employee_id", "left_semi")
+
+
 def _names(employees: DataFrame) -> DataFrame:
     return employees.select(F.col("id").alias("employee_id"), "name")
 
@@ -48,7 +53,7 @@ def attendance_history(attendance: DataFrame, employees: DataFrame, bounds=None,
     ``bounds`` (inclusive whole-day range) applies only when given; ``ids``
     (a DataFrame with ``employee_id``) limits the employees.
     """
-    rows = attendance if ids is None else attendance.join(ids.select("employee_id"), "employee_id", "left_semi")
+    rows = of_employees(attendance, ids)
     if bounds is not None:
         lo, hi = bounds
         rows = rows.where(within(F.col("ts"), bounds))

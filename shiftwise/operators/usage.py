@@ -1,11 +1,11 @@
-"""How kiosks and devices are used over time, from punches."""
+"""How kiosks, devices and the site are used over time, from punches and attendance."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import epoch_seconds, ntz
@@ -73,3 +73,50 @@ def shared_devices(punches: DataFrame, devices: DataFrame, window_seconds: int)
         )
         .where(F.col("employees") > 1)
     )
+
+
+def site_moves(attendance: DataFrame) -> DataFrame:
+    """Arrivals (``change`` 1) and departures (-1) per employee.
+
+    The last row of a moment decides; a repeated clock-in or clock-out is no move.
+    """
+    clocked = attendance.where(F.col("employee_id").isNotNull() & F.col("ts").isNotNull() & F.col("action").isin("in", "out"))
+    states = clocked.groupBy("employee_id", "ts").agg(F.max_by("action", "id").alias("action"))
+    states = scan(states, "employee_id", time_slot(F.col("ts")), ["ts"], [Carry("_before", F.col("action"))])
+    was_in = F.coalesce(F.col("_before") == "in", F.lit(False))
+    is_in = F.col("action") == "in"
+    return states.where(was_in != is_in).select("employee_id", "ts", F.when(is_in, 1).otherwise(-1).alias("change"))
+
+
+def site_occupancy(moves: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Employees on site in each clock hour from ``start`` to before ``end``, both whole hours.
+
+    ``present`` counts everybody there at any moment of the hour, ``peak`` the most at one moment.
+    Moves before ``start`` are summed up as one earlier hour.
+    """
+    first, last = (int((t - EPOCH).total_seconds()) // 3600 for t in (start, end))
+    within = F.col("ts") >= ntz(start)
+    moves = moves.where(F.col("ts") < ntz(end)).withColumn("_hour", F.when(within, hour_number(F.col("ts"))).otherwise(first - 1))
+    on_the_hour = F.col("ts") == hour_start(F.col("_hour"))
+
+    moments = moves.groupBy("_hour", F.when(within, F.col("ts")).alias("ts")).agg(F.sum("change").alias("change"))
+    so_far = Window.partitionBy("_hour").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hours = moments.withColumn("_level", F.sum("change").over(so_far)).groupBy("_hour").agg(
+        F.sum("change").alias("_change"),
+        F.sum(F.when(on_the_hour, F.col("change"))).alias("_at_start"),
+        F.max("_level").alias("_top"),
+    )
+    # Whoever arrives as their first move after the full hour was not there when it struck.
+    later = moves.where(within & ~on_the_hour).groupBy("employee_id", "_hour").agg(F.min_by("change", "ts").alias("_first"))
+    joined = later.where(F.col("_first") == 1).groupBy("_hour").agg(F.count(F.lit(1)).alias("_joined"))
+
+    every = moves.sparkSession.range(first - 1, last).withColumnRenamed("id", "_hour")
+    # One row per hour of the calendar, so one task orders them.
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    table = every.join(hours, "_hour", "left").join(joined, "_hour", "left").na.fill(0)
+    table = table.withColumn("_before", F.coalesce(F.sum("_change").over(earlier), F.lit(0)))
+    return table.where(F.col("_hour") >= first).select(
+        hour_start(F.col("_hour")).alias("hour"),
+        (F.col("_before") + F.col("_at_start") + F.col("_joined")).alias("present"),
+        (F.col("_before") + F.greatest("_at_start", "_top")).alias("peak"),
+    )

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from shiftwise.operators import logins
 from shiftwise.operators.ranking import global_rank
-from shiftwise.session import run_dir
+from shiftwise.session import mark_complete, run_dir
 from shiftwise.sources.sinks import read_table, write_table
-from shiftwise.sources.tables import Tables
+from shiftwise.sources.tables import Tables, appended_path
 
 
-def classify_logins(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_logins(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn login attempts into audit rows and append them to the audit log table."""
     t = Tables(spark, data_dir)
     audit = logins.classify_logins(t.login_attempts, t.employees)
-    path = write_table(audit, f"{run_dir(spark, 'classify_logins')}/audit_logs_batch")
+    out = out or run_dir(spark, "classify_logins")
+    path = write_table(audit, appended_path(out, "audit_logs"))
+    mark_complete(spark, out)
     return read_table(spark, path)
 
 

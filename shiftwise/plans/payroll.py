@@ -9,21 +9,20 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.periods import as_date, in_period, month_to_date, statement_range, trailing_month
 from shiftwise.operators import pay
-from shiftwise.operators.attendance import ATTENDANCE_COLUMNS
 from shiftwise.operators.exports import (
     PAYROLL_CSV_COLUMNS,
     STATEMENT_CSV_COLUMNS,
     payroll_csv_rows,
     statement_csv_rows,
 )
-from shiftwise.session import run_dir
-from shiftwise.sources.sinks import read_csv_strings, write_csv, write_table
-from shiftwise.sources.tables import Tables
-from shiftwise.sources.files import publish_single_file
+from shiftwise.session import mark_complete, run_dir
+from shiftwise.sources.sinks import read_csv_strings, read_table, write_csv, write_table
+from shiftwise.sources.tables import Tables, appended_path, folder_list
 
 REGISTER_AS_OF = "2025-12-20"
 STATEMENT_START = "2025-12-01"
 STATEMENT_END = "2025-12-31"
+PAY_TERMS = ["hourly_rate", "ot_rate", "holiday_rate", "tax_rate"]
 
 
 def register_from(t, attendance: DataFrame, as_of, employees: DataFrame | None = None) -> DataFrame:
@@ -89,7 +88,7 @@ def running_statement(
 
     ``ids`` (a DataFrame with ``employee_id``) limits the employees.
     """
-    return _statement(spark, data_dir, start, end, ids).drop("hourly_rate", "ot_rate", "holiday_rate", "tax_rate")
+    return _statement(spark, data_dir, start, end, ids).drop(*PAY_TERMS)
 
 
 def _statement(spark, data_dir, start, end, ids: DataFrame | None = None) -> DataFrame:
@@ -107,28 +106,25 @@ def export_payroll_csv(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF)
 
 
 def write_payroll_csv(spark: SparkSession, register: DataFrame, out: str, as_of) -> DataFrame:
-    name = f"payroll_{as_of_text(as_of)}.csv"
-    folder = write_csv(payroll_csv_rows(register), f"{out}/_parts_{name}", single_file=True)
-    target = publish_single_file(spark, folder, f"{out}/{name}")
+    target = write_csv(payroll_csv_rows(register), f"{out}/payroll_{as_of_text(as_of)}.csv")
     df = read_csv_strings(spark, target, PAYROLL_CSV_COLUMNS)
     return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in PAYROLL_CSV_COLUMNS])
 
 
 def export_statement_csv(
-    spark: SparkSession, data_dir: str, start=STATEMENT_START, end=STATEMENT_END
+    spark: SparkSession, data_dir: str, start=STATEMENT_START, end=STATEMENT_END, ids: DataFrame | None = None
 ) -> DataFrame:
     """Write every employee's statement as ``personal_report_<start>_to_<end>.csv``.
 
-    One CSV dataset with the employee id as its first column; the parts are
-    written by the executors, so the report scales with the workforce.
+    One CSV dataset with the employee id as its first column, in order of employee and time; the
+    parts are written by the executors, so the report scales with the workforce.  ``ids`` (a
+    DataFrame with ``employee_id``) limits the employees.
     """
     t = Tables(spark, data_dir)
-    rows = _statement(spark, data_dir, start, end)
-    csv_rows = statement_csv_rows(rows, t.employees)
+    rows = _statement(spark, data_dir, start, end, ids)
+    csv_rows = statement_csv_rows(rows, t.employees).withColumnRenamed("employee_id", "Employee Id")
     out = run_dir(spark, "export_statement_csv")
-    path = write_csv(
-        csv_rows, f"{out}/personal_report_{as_of_text(start)}_to_{as_of_text(end)}.csv", single_file=False
-    )
+    path = write_csv(csv_rows, f"{out}/personal_report_{as_of_text(start)}_to_{as_of_text(end)}.csv")
     df = read_csv_strings(spark, path, ["employee_id"] + STATEMENT_CSV_COLUMNS)
     return df.select(
         F.col("employee_id").cast("bigint").alias("employee_id"),
@@ -136,22 +132,38 @@ def export_statement_csv(
     )
 
 
+def personal_reports(spark: SparkSession, data_dir: str, requests: DataFrame, out: str | None = None) -> DataFrame:
+    """The statement that each request (employee_id, start_date, end_date) asks for.
+
+    Every report is also written as CSV into a folder of its own,
+    ``reports.csv/employee_id=.../start_date=.../end_date=...`` under ``out``.
+    """
+    t = Tables(spark, data_dir)
+    out = out or run_dir(spark, "personal_reports")
+    rows = pay.requested_statements(t.employees, t.attendance, t.settings, t.advance_payments, requests)
+    rows = read_table(spark, write_table(rows, f"{out}/statements"))
+    key = ["employee_id", "start_date", "end_date"]
+    write_csv(statement_csv_rows(rows, t.employees, key), f"{out}/reports.csv", partition_by=key)
+    return rows.drop(*PAY_TERMS)
+
+
 def as_of_text(value) -> str:
     return as_date(value).isoformat()
 
 
-def authorize_payouts(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF) -> DataFrame:
+def authorize_payouts(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF, out: str | None = None) -> DataFrame:
     """Decide each payout request against the trailing-month net before payouts.
 
     Requests are independent: earlier payouts and other requests never lower the
     limit, so the same net can be paid out repeatedly — a known loss the payout
-    check allows.  Accepted requests are appended to payouts as pending.
+    check allows.  Accepted requests are appended to payouts as pending; all decisions are
+    listed in ``decisions`` under ``out``.
     """
     t = Tables(spark, data_dir)
-    decided = decide_payouts(t, t.payout_requests, as_of)
-    out = run_dir(spark, "authorize_payouts")
-    write_table(new_payouts(decided, t.payouts), f"{out}/payouts_batch")
-    write_table(decided.where(F.col("decision") != "accepted"), f"{out}/rejected_requests")
+    out = out or run_dir(spark, "authorize_payouts")
+    decided = read_table(spark, write_table(decide_payouts(t, t.payout_requests, as_of), f"{out}/decisions"))
+    write_table(new_payouts(decided, t.payouts), appended_path(out, "payouts"))
+    mark_complete(spark, out)
     return decided.drop("ts")
 
 
@@ -226,10 +238,8 @@ def month_end_payroll_run(spark: SparkSession, data_dir: str, as_of="2026-02-15"
 
     t = Tables(spark, data_dir)
     out = run_dir(spark, "month_end_payroll_run")
-    recorded = record(spark, t.punches, t.employees, t.holidays, t.attendance, out)
-    attendance = t.attendance.select(*ATTENDANCE_COLUMNS).unionByName(recorded.accepted)
-    register = register_from(t, attendance, as_of)
-    path = write_table(register, f"{out}/register")
+    record(spark, t.punches, t.employees, t.holidays, t.attendance, out)
+    path = write_table(payroll_register(spark, [out, *folder_list(data_dir)], as_of), f"{out}/register")
     register = spark.read.parquet(path)
     write_payroll_csv(spark, register, out, as_of)
     return register

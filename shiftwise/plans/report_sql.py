@@ -392,3 +392,36 @@ SELECT w.employee_id, w.week_start, CAST(w.ot AS DECIMAL(12,2)) AS overtime_hour
          AS holiday_cost
 FROM w JOIN employees e ON e.id = w.employee_id AND e.role = 'employee'
 """
+
+RESTATE_ATTENDANCE_SQL = """
+WITH days AS (
+  SELECT holiday_date AS d FROM holidays WHERE holiday_date IS NOT NULL UNION SELECT DATE '2025-12-26'
+), rows AS (
+  SELECT a.*, lag(a.action) OVER w AS before, lag(a.ts) OVER w AS t0, dayofweek(a.ts) = 0 AS sunday,
+         dayofweek(a.ts) = 0 OR a.ts::DATE IN (SELECT d FROM days) AS holiday,
+         coalesce(e.end_time, '18:00:00')::TIME AS end_time
+  FROM attendance a JOIN employees e ON e.id = a.employee_id AND e.role = 'employee'
+  WHERE a.ts IS NOT NULL AND a.action IN ('in', 'out')
+  WINDOW w AS (PARTITION BY a.employee_id ORDER BY a.ts, a.id)
+), shifts AS (
+  SELECT *, action = 'out' AND coalesce(before, '') = 'in' AS closes,
+         date_diff('second', t0, ts) % 86400 AS span, t0::DATE + end_time AS end_at,
+         abs(date_diff('second', t0, t0::DATE + end_time)) % 86400 AS planned
+  FROM rows
+), hours AS (
+  SELECT *,
+         CASE WHEN closes AND NOT holiday AND ts > end_at THEN greatest(0, span - planned) ELSE 0 END AS overtime,
+         CASE WHEN closes AND holiday THEN span ELSE 0 END AS feast
+  FROM shifts
+), restated AS (
+  SELECT *, ((overtime + 18) // 36 / 100)::DECIMAL(5,2) AS new_overtime_hours,
+         ((feast + 18) // 36 / 100)::DECIMAL(5,2) AS new_holiday_hours
+  FROM hours
+)
+SELECT id, employee_id, ts, action, overtime_hours AS old_overtime_hours, new_overtime_hours,
+       holiday_hours AS old_holiday_hours, new_holiday_hours, is_holiday AS old_is_holiday, holiday AS new_is_holiday,
+       is_sunday AS old_is_sunday, sunday AS new_is_sunday
+FROM restated
+WHERE overtime_hours IS DISTINCT FROM new_overtime_hours OR holiday_hours IS DISTINCT FROM new_holiday_hours
+   OR is_holiday IS DISTINCT FROM holiday OR is_sunday IS DISTINCT FROM sunday
+"""

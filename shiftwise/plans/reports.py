@@ -1,4 +1,7 @@
-"""Report jobs over the stored tables; each reads one table folder and returns its listing."""
+"""Report jobs over the stored tables; each reads one table folder and returns its listing.
+
+Where a job takes ``ids``, a DataFrame with ``employee_id``, it lists only these employees.
+"""
 
 from __future__ import annotations
 
@@ -16,11 +19,13 @@ def employee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.employee_profiles(Tables(spark, data_dir).employees)
 
 
-def attendance_history(spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-07") -> DataFrame:
+def attendance_history(
+    spark: SparkSession, data_dir: str, start="2025-12-01", end="2025-12-07", ids: DataFrame | None = None
+) -> DataFrame:
     """Attendance over whole days with names and location labels, newest first (both ends or none)."""
     t = Tables(spark, data_dir)
     bounds = whole_days(start, end) if start is not None and end is not None else None
-    return r.attendance_history(t.attendance, t.employees, bounds)
+    return r.attendance_history(t.attendance, t.employees, bounds, ids)
 
 
 def leave_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,19 +51,19 @@ def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.holiday_calendar(Tables(spark, data_dir).holidays)
 
 
-def recent_attendance(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def recent_attendance(spark: SparkSession, data_dir: str, k: int = 10, ids: DataFrame | None = None) -> DataFrame:
     """Each employee's latest k attendance rows."""
-    return r.recent_attendance(Tables(spark, data_dir).attendance, k)
+    return r.recent_attendance(r.of_employees(Tables(spark, data_dir).attendance, ids), k)
 
 
-def recent_leaves(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def recent_leaves(spark: SparkSession, data_dir: str, k: int = 5, ids: DataFrame | None = None) -> DataFrame:
     """Each employee's k latest leaves by start date."""
-    return r.recent_leaves(Tables(spark, data_dir).leaves, k)
+    return r.recent_leaves(r.of_employees(Tables(spark, data_dir).leaves, ids), k)
 
 
-def recent_advances(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def recent_advances(spark: SparkSession, data_dir: str, k: int = 5, ids: DataFrame | None = None) -> DataFrame:
     """Each employee's k latest advances by request date."""
-    return r.recent_advances(Tables(spark, data_dir).advance_payments, k)
+    return r.recent_advances(r.of_employees(Tables(spark, data_dir).advance_payments, ids), k)
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Jobs on how kiosks and devices are used, each with SQL that states its result."""
+"""Jobs on how kiosks, devices and the site are used, each with SQL that states its result."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shiftwise.operators import usage
+from shiftwise.session import run_dir
+from shiftwise.sources.sinks import read_table, write_table
 from shiftwise.sources.tables import Tables
 
 KIOSK_USAGE_SQL = """
@@ -35,6 +38,22 @@ SELECT device_id, count(*) AS punches, count(DISTINCT employee_id) AS employees,
 FROM r GROUP BY device_id HAVING count(DISTINCT employee_id) > 1
 """
 
+SITE_OCCUPANCY_SQL = """
+WITH states AS (
+  SELECT employee_id, ts, arg_max(action, id) AS action FROM attendance
+  WHERE employee_id IS NOT NULL AND ts IS NOT NULL AND action IN ('in', 'out') GROUP BY 1, 2
+), spans AS (
+  SELECT employee_id, action, ts AS a, coalesce(lead(ts) OVER (PARTITION BY employee_id ORDER BY ts), TIMESTAMP '9999-01-01') AS b
+  FROM states
+), stays AS (SELECT employee_id, a, b FROM spans WHERE action = 'in'),
+hours AS (SELECT unnest(range(TIMESTAMP '2025-11-01', TIMESTAMP '2026-01-01', INTERVAL 1 HOUR)) AS hour),
+moments AS (SELECT hour, hour AS m FROM hours UNION SELECT date_trunc('hour', a), a FROM stays),
+counts AS (SELECT hour, m, count(a) AS n FROM moments LEFT JOIN stays ON a <= m AND b > m GROUP BY 1, 2),
+peaks AS (SELECT hour, max(n) AS peak FROM counts GROUP BY 1)
+SELECT hour, count(DISTINCT employee_id) AS present, any_value(peak) AS peak
+FROM hours JOIN peaks USING (hour) LEFT JOIN stays ON a < hour + INTERVAL 1 HOUR AND b > hour GROUP BY 1
+"""
+
 
 def kiosk_usage_report(spark: SparkSession, data_dir: str, accounts: Sequence[str] = ("frontdesk.kiosk",)) -> DataFrame:
     """Punches, devices and punching spots of each shared account by hour, to size kiosks."""
@@ -46,3 +65,11 @@ def shared_device_review(spark: SparkSession, data_dir: str, window_seconds: int
     """Devices that several employees punch from: a phone passed between colleagues, or a kiosk."""
     t = Tables(spark, data_dir)
     return usage.shared_devices(t.punches, t.punch_devices, window_seconds)
+
+
+def site_occupancy(
+    spark: SparkSession, data_dir: str, start=datetime(2025, 11, 1), end=datetime(2026, 1, 1)
+) -> DataFrame:
+    """How many employees are on site in each hour, for staffing, rooms and evacuation plans."""
+    moves = write_table(usage.site_moves(Tables(spark, data_dir).attendance), f"{run_dir(spark, 'site_occupancy')}/moves")
+    return usage.site_occupancy(read_table(spark, moves), start, end)

@@ -51,3 +51,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a folder of several tables as finished, so that readers see all of them at once."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()

@@ -7,6 +7,8 @@ each folder appear whole (its ``_SUCCESS`` marker is written last).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,15 +39,14 @@ def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """CSV with a header line; quotes fields holding commas, quotes or line breaks.
+def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """CSV folder of part files, each with a header line; fields are quoted where needed.
 
-    ``single_file`` coalesces to one part file, meant for a bounded report such as
-    one payroll register; unbounded outputs should be written partitioned instead.
+    ``partition_by`` names columns whose values get folders of their own.
     """
-    out = df.coalesce(1) if single_file else df
     (
-        out.write.mode("errorifexists")
+        df.write.mode("errorifexists")
+        .partitionBy(*partition_by)
         .option("header", True)
         .option("quoteAll", False)
         .option("escape", '"')

@@ -3,13 +3,19 @@
 Every table is one Parquet dataset ``<folder>/<name>.parquet`` (a file or a
 folder of part files).  Reads declare the schema, so nothing is inferred and a
 column projection or filter reaches the Parquet scan.
+
+Jobs never write over their input: each puts its changes into a folder of its own.  A later
+job reads them when it is given those folders before the original one, newest first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftwise.session import committed, path_exists
 from shiftwise.sources.schemas import DDL, DEFAULTS, schema
 
 
@@ -17,23 +23,51 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, folder: str, name: str, *extra_paths: str) -> DataFrame:
-    """Typed scan of table ``name`` under ``folder``, plus any appended batch folders."""
-    paths = [table_path(folder, name), *extra_paths]
-    return spark.read.schema(schema(name)).parquet(*paths)
+def appended_path(folder: str, name: str) -> str:
+    """Where a job keeps the rows that it appends to table ``name``."""
+    return f"{folder.rstrip('/')}/{name}/outcome=accepted"
+
+
+def folder_list(folders: str | Sequence[str]) -> list[str]:
+    return [folders] if isinstance(folders, str) else list(folders)
+
+
+def table_paths(spark: SparkSession, folders: str | Sequence[str], name: str) -> list[str]:
+    """The newest whole copy of table ``name`` and the rows appended since.
+
+    All folders but the last hold changes, newest first; those of unfinished jobs don't count.
+    """
+    *changes, original = folder_list(folders)
+    appended = []
+    for folder in changes:
+        if not committed(spark, folder):
+            continue
+        if path_exists(spark, appended_path(folder, name)):
+            appended.append(appended_path(folder, name))
+        if path_exists(spark, table_path(folder, name)):
+            return [table_path(folder, name), *appended]
+    return [table_path(original, name), *appended]
+
+
+def load_table(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
+    """Typed scan of table ``name`` with the changes made in ``folders``."""
+    return spark.read.schema(schema(name)).parquet(*table_paths(spark, folders, name))
 
 
 class Tables:
-    """Lazy accessor: ``Tables(spark, folder).employees`` scans employees.parquet once per use."""
+    """Lazy accessor: ``Tables(spark, folder).employees`` scans employees.parquet once per use.
+
+    ``folders`` is a table folder, or folders of changes (newest first) followed by it.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = spark
-        self.folder = folder
+        self.folders = folders
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in DDL:
             raise AttributeError(name)
-        return load_table(self.spark, self.folder, name)
+        return load_table(self.spark, self.folders, name)
 
 
 def conform_schema(df: DataFrame, name: str) -> DataFrame:
