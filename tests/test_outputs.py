@@ -4,6 +4,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from builders import employee, table
+from shiftwise.operators.ledgers import seed_defaults
 from shiftwise.plans import insights, payroll, reports
 from shiftwise.plans.audit import classify_logins
 
@@ -18,10 +20,10 @@ def test_payroll_csv_round_trip(spark, odd):
     reg = {r.employee_id: r for r in payroll.payroll_register(spark, odd).collect()}
     csv = payroll.export_payroll_csv(spark, odd).collect()
     assert len(csv) == len(reg)
-    expected = sorted(
-        ((r.name or ""), _fmt(r.hourly_rate), _fmt(r.regular_hours), _fmt(r.net)) for r in reg.values())
-    got = sorted((r.name, r.hourly_rate, r.regular_hours, r.net_earnings) for r in csv)
-    assert got == expected
+    figures = ["hourly_rate", "regular_hours", "overtime_hours", "holiday_hours", "gross", "epf_employee", "epf_employer",
+               "etf_employer", "tax", "advance", "payout", "net"]
+    expected = sorted((r.name or "", *[_fmt(r[c]) for c in figures]) for r in reg.values())
+    assert sorted(map(tuple, csv)) == expected
 
 
 def test_statement_csv_round_trip(spark, sf001):
@@ -31,6 +33,40 @@ def test_statement_csv_round_trip(spark, sf001):
     blank = csv.where(F.col("clock_time") == "-").count()
     assert blank == rows.where(F.col("attendance_id").isNull()).count()
     assert set(r[0] for r in csv.select("is_holiday").distinct().collect()) <= {"Yes", "No"}
+    figures = ["row_overtime_hours", "row_holiday_hours", "total_advance", "gross", "epf_employee", "epf_employer",
+               "etf_employer", "tax", "net"]
+    printed = ["ot_hours", "holiday_hours", "total_advance", "gross_earnings", "epf_employee", "epf_employer",
+               "etf_employer", "tax", "net_earnings"]
+    expected = [(r.employee_id, str(r.ts or "-"), *[_fmt(r[c]) for c in figures]) for r in rows.collect()]
+    got = [tuple(r) for r in csv.select("employee_id", "clock_time", *printed).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_statement_csv_parts_are_in_order_of_employee_and_time(spark, sf001):
+    csv = payroll.export_statement_csv(spark, sf001).select(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("n"), "employee_id", "clock_time")
+    found = {}
+    for r in csv.orderBy("n").collect():
+        found.setdefault(r.file, []).append((r.employee_id, r.clock_time))
+    assert all(part == sorted(part) for part in found.values())
+
+
+def test_defaults_are_seeded_only_where_absent(spark):
+    stored = table(spark, "settings", [(4, "etf_rate", Decimal("5.00"))])
+    settings, employees = seed_defaults(stored, table(spark, "employees", [employee(1)]))
+    assert {r.setting_name: r.setting_value for r in settings.collect()} == {
+        "etf_rate": Decimal("5.00"), "epf_employee_rate": Decimal("8.00"), "epf_employer_rate": Decimal("12.00")}
+    assert [(r.username, r.role, r.hourly_rate) for r in employees.orderBy("id").collect()] == [
+        ("user1", "employee", Decimal("500.00")), ("admin", "admin", Decimal("0.00"))]
+    again = seed_defaults(settings, employees)
+    assert (again[0].count(), again[1].count()) == (3, 2)
+
+
+def test_every_employee_gets_an_overtime_forecast(spark, sf001):
+    got = insights.overtime_forecast(spark, sf001).collect()
+    staff = spark.read.parquet(f"{sf001}/employees.parquet").where("role = 'employee'").count()
+    assert len({r.employee_id for r in got}) == len(got) == staff
+    assert all(r.forecast_overtime_hours >= 0 for r in got)
 
 
 def test_daily_active_within_five_percent(spark, sf001):
