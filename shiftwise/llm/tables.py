@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from shiftwise.session import run_dir
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` into the shared run folder and return the written table.
 
     Later steps read it any number of times without recomputing it, and a lost
     executor costs only the tasks it was running.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -29,6 +29,17 @@ def test_class_model_of_odd_and_no_texts(odd_docs, no_docs):
         assert all(math.isfinite(r.score) and r.score <= 0 for r in rows)
 
 
+def test_rare_words_have_classes_of_their_own(spark):
+    # Made up for the test: rare words that end alike, half of them used as nouns and half as verbs.
+    usual = [f"the thing{i % 9}a{i % 9} will act{i % 7}b{i % 7}" for i in range(6000)]
+    rare = [f"the n{i}zz will v{i}zz" for i in range(1000)]
+    texts = spark.createDataFrame(list(enumerate(usual + rare * 3)), "doc_id long, text string")
+    asked = [t for i in range(0, 1000, 50) for t in (f"the n{i}zz will v{i}zz", f"the v{i}zz will n{i}zz")]
+    rows = class_lm.score_texts(spark.createDataFrame(list(enumerate(asked)), texts.schema), class_lm.fit_class_model(texts)).collect()
+    scores = [r.score for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert np.mean([usual > swapped + 1 for usual, swapped in zip(scores[::2], scores[1::2], strict=True)]) > 0.9
+
+
 def test_quality_and_toxicity_of_held_out_documents(documents, labels):
     held_out = queries.fold(5) == 0
     grades = quality.grade_documents(documents, queries.usefulness(labels.where(~held_out)))
