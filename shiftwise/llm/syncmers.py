@@ -11,19 +11,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled
+from shiftwise.llm.tables import filled, slices
 
 #: Bytes of a k-mer and of the substrings compared inside it.
 K, S = 16, 6
-#: Anchors of a fingerprint: those with the smallest hashes.
-ANCHORS = 64
 #: Bytes by which the distance between matching anchors may differ from the usual one.
 DRIFT = 256
 #: Odd multipliers of the hashes.
 SPREAD, CHAIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bytes hashed in one go.
 SLICE = 1 << 20
+#: Texts whose fingerprints a task holds at a time.
+TOGETHER = 100
 LOWEST = -(1 << 63)
+#: Bits of an anchor's position, below those of its hash.
+LOW, PLACE = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -32,7 +34,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values * CHAIN
 
 
-def _slice_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _slice_anchors(data: np.ndarray, start: int) -> np.ndarray:
     inner = data[: len(data) - S + 1].astype(np.uint64)
     for j in range(1, S):
         inner = (inner << np.uint64(8)) | data[j : len(data) - S + 1 + j]
@@ -48,66 +50,63 @@ def _slice_anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hashes = order[at]
     for j in (S, K - S):
         hashes = _mixed(hashes ^ inner[at + j])
-    return (hashes >> np.uint64(32)).astype(np.int64), at
+    return hashes >> LOW << LOW | (at + start).astype(np.uint64)
 
 
 def anchors(text: str) -> np.ndarray:
-    """Anchors of a text as rows (hash, byte position), those with the smallest hashes, sorted.
+    """All anchors of a text, sorted: 32 bits of hash above 32 bits of byte position.
 
     A k-mer is an anchor when the smallest of its inner substrings is its first or its last one.
-    That depends on nothing around it, so a passage keeps its anchors wherever it stands. A hash
-    counts once, at its first position. A text shorter than a k-mer is one anchor; the empty text
-    has none.
+    That depends on nothing around it, so a passage keeps its anchors wherever it stands and however
+    long the text is. A text shorter than a k-mer is one anchor; the empty text has none.
     """
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     if not len(data):
-        return np.empty((0, 2), np.int64)
+        return np.empty(0, np.uint64)
     if len(data) < K:
         data = np.concatenate([data, np.zeros(K - len(data), np.uint8)])
-        whole = _mixed(_mixed(data.view("<u8")[:1]) ^ data.view("<u8")[1:])
-        return np.array([[int(whole[0] >> np.uint64(32)), 0]], np.int64)
-    kept = np.empty((0, 2), np.int64)
-    for start in range(0, len(data) - K + 1, SLICE):
-        hashes, at = _slice_anchors(data[start : start + SLICE + K - 1])
-        if len(hashes) > 8 * ANCHORS:
-            low = hashes <= np.partition(hashes, 4 * ANCHORS)[4 * ANCHORS]
-            if len(np.unique(hashes[low])) >= ANCHORS:
-                hashes, at = hashes[low], at[low]
-        found = np.concatenate([kept, np.stack([hashes, at + start], axis=1)])
-        _, first = np.unique(found[:, 0], return_index=True)
-        kept = found[first[:ANCHORS]]
-    return kept
+        return _mixed(_mixed(data.view("<u8")[:1]) ^ data.view("<u8")[1:]) >> LOW << LOW
+    return np.sort(np.concatenate([_slice_anchors(data[a : a + SLICE + K - 1], a) for a in range(0, len(data) - K + 1, SLICE)]))
+
+
+def _numbered(found: np.ndarray) -> np.ndarray:
+    """Hashes of sorted anchors, with the number of earlier anchors of the same hash in place of the position."""
+    hashes = found >> LOW
+    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
+    return hashes << LOW | (np.arange(len(found)) - np.repeat(first, np.diff(first, append=len(found)))).astype(np.uint64)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of common anchors, from 0 to 1, of two texts.
 
-    Only anchors that both fingerprints would hold are compared, and common ones count when they
-    lie as far apart as most do, up to ``DRIFT`` bytes. Two empty texts are alike, an empty and
-    another text are not.
+    Common anchors count when they lie as far apart as most do, up to ``DRIFT`` bytes. Those of a
+    repeated passage meet in their order. Two empty texts are alike, an empty and another text are not.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    last = min(x[-1, 0] if len(x) == ANCHORS else 1 << 62 for x in (a, b))
-    a, b = a[a[:, 0] <= last], b[b[:, 0] <= last]
-    _, i, j = np.intersect1d(a[:, 0], b[:, 0], assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(_numbered(a), _numbered(b), assume_unique=True, return_indices=True)
     if not len(i):
         return 0.0
-    shift = a[i, 1] - b[j, 1]
+    shift = (a[i] & PLACE).astype(np.int64) - (b[j] & PLACE).astype(np.int64)
     usual = np.sort(shift)[len(shift) // 2]
     return 2 * int((np.abs(shift - usual) <= DRIFT).sum()) / (len(a) + len(b))
 
 
 def printed(found: np.ndarray) -> str:
     """Anchors as text: 8 hex digits of the hash and the position in hex, joined by dots."""
-    return ".".join(f"{h:08x}{at:x}" for h, at in found.tolist())
+    signs = np.full((len(found), 17), ord("."), np.uint8)
+    signs[:, :16] = np.frombuffer(found.astype(">u8").tobytes().hex().encode(), np.uint8).reshape(-1, 16)
+    shown = np.ones(signs.shape, bool)
+    for digit in range(1, 8):  # no leading zeros of the position
+        shown[:, 15 - digit] = (found & PLACE) >> np.uint64(4 * digit) > 0
+    return signs[shown].tobytes().decode()[:-1]
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return id and ``fingerprint`` of every text. A null text is the empty one; its fingerprint is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, TOGETHER):
             found = [printed(anchors(text)) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.string())], ["id", "fingerprint"])
 
@@ -162,7 +161,7 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the row before: range, id, text and anchors; None after a guest
-        for batch in batches:
+        for batch in slices(batches, TOGETHER):
             rows = []
             columns = (batch[n].to_pylist() for n in ("range", "guest", "id", "text"))
             for place, guest, key, text in zip(*columns, strict=True):
