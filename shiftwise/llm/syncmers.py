@@ -15,8 +15,8 @@ from shiftwise.llm.tables import filled, slices
 
 #: Bytes of a k-mer and of the substrings compared inside it.
 K, S = 16, 6
-#: Bytes by which the distance between matching anchors may differ from the usual one.
-DRIFT = 256
+#: Bytes by which distances between matching anchors may differ in a group, and anchors that make a group.
+DRIFT, SEVERAL = 256, 4
 #: Odd multipliers of the hashes.
 SPREAD, CHAIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Bytes hashed in one go.
@@ -79,17 +79,20 @@ def _numbered(found: np.ndarray) -> np.ndarray:
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of common anchors, from 0 to 1, of two texts.
 
-    Common anchors count when they lie as far apart as most do, up to ``DRIFT`` bytes. Those of a
-    repeated passage meet in their order. Two empty texts are alike, an empty and another text are not.
+    Common anchors count when several lie equally far apart, up to ``DRIFT`` bytes, so passages count
+    that were moved or stand behind an insertion. Those at the usual distance count even if they are
+    few. Anchors of a repeated passage meet in their order. Two empty texts are alike, an empty and
+    another text are not.
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     _, i, j = np.intersect1d(_numbered(a), _numbered(b), assume_unique=True, return_indices=True)
     if not len(i):
         return 0.0
-    shift = (a[i] & PLACE).astype(np.int64) - (b[j] & PLACE).astype(np.int64)
-    usual = np.sort(shift)[len(shift) // 2]
-    return 2 * int((np.abs(shift - usual) <= DRIFT).sum()) / (len(a) + len(b))
+    shift = np.sort((a[i] & PLACE).astype(np.int64) - (b[j] & PLACE).astype(np.int64))
+    group = np.searchsorted(shift, shift + DRIFT, "right") - np.searchsorted(shift, shift - DRIFT)
+    usual = np.abs(shift - shift[len(shift) // 2]) <= DRIFT
+    return 2 * int((usual | (group >= SEVERAL)).sum()) / (len(a) + len(b))
 
 
 def printed(found: np.ndarray) -> str:

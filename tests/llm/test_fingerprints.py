@@ -14,3 +14,11 @@ def test_passages_keep_their_anchors_in_long_texts():
     inside = {a[:8] for a in syncmers.printed(syncmers.anchors(passage)).split(".")}
     assert len(inside) > 50
     assert inside <= {a[:8] for a in syncmers.printed(syncmers.anchors(whole)).split(".")}
+
+
+def test_insertions_and_moved_passages_keep_texts_alike():
+    first, second, new = _words(2, 300), _words(3, 300), _words(4, 60)
+    whole = syncmers.anchors(f"{first} {second}")
+    assert syncmers.likeness(whole, syncmers.anchors(f"{first} {new} {second}")) > 0.9
+    assert syncmers.likeness(whole, syncmers.anchors(f"{second} {first}")) > 0.95
+    assert syncmers.likeness(whole, syncmers.anchors(_words(5, 600))) < 0.05
