@@ -16,8 +16,8 @@ from shiftwise.llm.tables import filled, labelled_sample, staged
 
 #: Labelled documents that the lexicon and the weights are learned from, at most.
 SAMPLE = 20_000
-#: Terms of the lexicon, at most, and lengths of the word beginnings that can be terms.
-TERMS, STEMS = 400, (4, 5, 6)
+#: Lengths of the word beginnings that can be terms.
+STEMS = (4, 5, 6)
 #: Words looked at on either side of a term.
 REACH = 8
 #: Distinct words whose match a worker remembers; it starts anew beyond that.
@@ -158,6 +158,17 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(run, "term string, other long, toxic long").groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
 
 
+def _uncovered(terms: list[str]) -> list[str]:
+    """Leave out terms that allow no edits and that a shorter or equal word beginning takes anyway."""
+    chosen = set(terms)
+
+    def covered(term: str) -> bool:
+        letters = term.removesuffix("*")
+        return any(start != term and start in chosen for start in (letters[:n] + "*" for n in STEMS if n <= len(letters)))
+
+    return [t for t in terms if edits_allowed(t) or not covered(t)]
+
+
 def learn_terms(sample: DataFrame) -> tuple[list[str], frozenset[str]]:
     """The lexicon, and words of other documents that only look like misspelt terms.
 
@@ -169,10 +180,8 @@ def learn_terms(sample: DataFrame) -> tuple[list[str], frozenset[str]]:
         return [], frozenset()
     counts = staged(_term_counts(sample), "term-counts")
     least = math.log(max(counts.count(), 2)) / math.log(total / toxic)
-    rate = toxic / (total - toxic)
-    strength = F.col("toxic") * F.log((F.col("toxic") + 0.5) / ((F.col("other") + 0.5) * rate))
     picked = counts.where((F.col("toxic") >= max(2.0, least)) & (F.col("other") * 20 < F.col("toxic")))
-    terms = [r.term for r in picked.orderBy(strength.desc(), "term").limit(TERMS).collect()]
+    terms = _uncovered(sorted(r.term for r in picked.select("term").collect()))
     lexicon = Lexicon(terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -49,6 +50,16 @@ def test_quality_and_toxicity_of_held_out_documents(documents, labels):
     assert np.mean([(r.score >= 0.5) == (r.toxic == 1) for r in rows]) > 0.9
 
 
+def test_lexicon_holds_all_telling_terms(spark):
+    # Made up for the test: 729 short words that only toxic documents use, each in 12 of them.
+    words = ["".join(w) for w in product("bcdfghjkl", repeat=3)]
+    rng = np.random.default_rng(0)
+    toxic = [" ".join(part) for _ in range(12) for part in rng.permutation(words).reshape(-1, 27)]
+    rows = [(t, 1) for t in toxic] + [("all is well", 0)] * len(toxic)
+    terms, _ = toxicity.learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    assert set(terms) == set(words)
+
+
 def test_odd_texts_are_graded_and_scored(odd_docs, no_docs, spark):
     ratings = spark.createDataFrame([(5, 0), (9, 1), (10, 2), (0, None), (99, 1)], "doc_id long, grade int")
     grades = {r.doc_id: r for r in quality.grade_documents(odd_docs, ratings).collect()}
