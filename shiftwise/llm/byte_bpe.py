@@ -82,7 +82,7 @@ def _boundaries(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
     """Pre-tokenise each chunk by itself; ``head`` and ``tail`` are the boundaries in its shared ends.
 
     Both count from the start of the shared text. Those that the end of the chunk may have moved
-    are left out.
+    are left out, and those after white space, which splits otherwise where a text ends.
     """
     split = SPLIT_PATTERN
 
@@ -92,6 +92,7 @@ def _boundaries(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
             heads, tails = [], []
             for text in batch["text"].to_pylist():
                 starts = [m.start() for m in pattern.finditer(text) if m.start() < len(text) - LOOKAHEAD]
+                starts = [a for a in starts if a == 0 or not text[a - 1].isspace()]
                 heads.append([a for a in starts if a < overlap])
                 tails.append([a - size for a in starts if a >= size])
             yield pa.RecordBatch.from_arrays(

@@ -26,6 +26,13 @@ def test_chunks_give_the_ids_of_whole_texts(odd_docs, ranks, other_library, size
         assert bytes(r.decoded).decode() == (texts[r.doc_id] or "")
 
 
+def test_chunks_may_end_between_line_breaks_and_a_word(spark, ranks, other_library):
+    texts = ["x" * i + " word.\n\nNext line" * 12 for i in range(20)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in byte_bpe.encode_documents(docs, ranks, size=64, overlap=16).collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == other_library(texts[r.doc_id])
+
+
 def test_pieces_cover_documents_and_fill_windows(documents, odd_docs, ranks, other_library):
     for docs, repeated, padding in ((documents, {}, 0.01), (odd_docs, {4: 2}, 1)):
         rows = packing.pack_documents(docs, ranks).collect()
