@@ -110,6 +110,30 @@ def zip_members(file: pa.NativeFile) -> dict[str, tuple[int, int]]:
     return members
 
 
+def indexed_records(file: pa.NativeFile) -> list[tuple[int, int]]:
+    """Offset and length, in the package, of all records in its indexes.
+
+    An index line is JSON, usually after a key and a time. Its file name tells the archive, and can be
+    missing when there is only one. Records that several indexes name are listed once.
+    """
+    members = {name: place for name, place in zip_members(file).items() if not name.endswith("/")}
+    archives = {name.removeprefix("archive/"): at for name, (at, _) in members.items() if name.startswith("archive/")}
+    indexes = [place for name, place in members.items() if name.startswith("indexes/") and not name.endswith(".idx")]
+    if not indexes:
+        raise ValueError("no stored index in the package")
+    found = {}
+    for at, length in indexes:
+        data = file.read_at(length, at)
+        for line in (gzip.decompress(data) if data.startswith(b"\x1f\x8b") else data).splitlines():
+            if line.strip() and not line.startswith(b"!"):
+                entry = json.loads(line if line.startswith(b"{") else line.split(b" ", 2)[2])
+                if "filename" not in entry and len(archives) > 1:
+                    raise ValueError("an index line doesn't tell which archive it means")
+                begin = archives[entry["filename"]] if "filename" in entry else next(iter(archives.values()))
+                found[begin + int(entry["offset"])] = int(entry["length"])
+    return sorted(found.items())
+
+
 def with_revisits(pages: DataFrame, id_col: str, url_col: str, payload_col: str, least: int = REVISIT_FROM) -> DataFrame:
     """Add digest and ``refers_to``: of equal payloads, all but the one with the smallest id refer to it."""
     rows = pages.select(
@@ -168,12 +192,10 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
             for path in batch["path"].to_pylist():
                 system, inner = file_system(path)
                 with system.open_input_file(inner) as file:
-                    members = zip_members(file)
-                    (begin, _), (at, length) = members[WARC], members[INDEX]
-                    entries = [json.loads(line) for line in file.read_at(length, at).splitlines()]
+                    entries = indexed_records(file)
                 yield pa.RecordBatch.from_pydict({
                     "path": [path] * len(entries), "part": [i // TOGETHER for i in range(len(entries))],
-                    "offset": [begin + e["offset"] for e in entries], "length": [e["length"] for e in entries],
+                    "offset": [at for at, _ in entries], "length": [length for _, length in entries],
                 })
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,6 @@
+import gzip
 import hashlib
+import json
 import re
 import tempfile
 import zipfile
@@ -73,6 +75,19 @@ def test_archives_give_back_what_was_written(spark, monkeypatch):
     assert warc_zip.read_packages(warc_zip.write_packages(pages.where("false"), tempfile.mkdtemp(prefix="run-"))).count() == 0
 
 
+def test_packages_with_several_archives_and_full_index_lines(spark):
+    path, lines = tempfile.mkdtemp(prefix="run-") + "/other.wacz", []
+    with zipfile.ZipFile(path, "w") as package:
+        for key, name in enumerate(("a.warc.gz", "b.warc.gz")):
+            page = f"page {key}".encode()
+            data = gzip.compress(warc_zip.record(key, "u", page, hashlib.sha256(page).hexdigest(), None, "2024-01-01T00:00:00Z"))
+            package.writestr(f"archive/{name}", data)
+            lines.append(f"example)/{key} 20240101000000 " + json.dumps({"offset": "0", "length": str(len(data)), "filename": name}))
+        package.writestr("indexes/index.cdxj", "\n".join(lines))
+    rows = warc_zip.read_packages(spark.createDataFrame([(path,)], "path string")).collect()
+    assert sorted((r.id, bytes(r.payload)) for r in rows) == [(0, b"page 0"), (1, b"page 1")]
+
+
 def test_members_of_large_directories():
     path = tempfile.mkdtemp(prefix="run-") + "/many.zip"
     with zipfile.ZipFile(path, "w") as package:
