@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.llm import byte_bpe, class_lm, exact_dedup, packing, pii, quality, simhash, syncmers, toxicity, warc_zip
+from shiftwise.llm import (
+    byte_bpe, class_lm, exact_dedup, packing, pii, quality, shingle_join, simhash, source_divergence, syncmers, toxicity, warc_zip,
+)
 from shiftwise.session import run_dir
 
 #: Vocabulary of the packed sequences, and the one for many languages.
@@ -97,3 +99,53 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     packages = warc_zip.write_packages(table(spark, sf_dir, "pages"), run_dir(spark, "page-packages"))
     records = warc_zip.read_packages(packages, with_payload=False).withColumnRenamed("id", "page_id")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the word use of each source differs from the other sources of its language and from the language."""
+    return source_divergence.audit_sources(table(spark, sf_dir, "documents"))
+
+
+#: What ``source_differences`` returns, in DuckDB SQL over the documents.
+SOURCE_DIFFERENCES_SQL = r"""
+WITH docs AS (
+  SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+  FROM documents
+), words AS (
+  SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+  SELECT lang, term FROM words GROUP BY lang, term HAVING count(DISTINCT doc) >= 30
+), counts AS (
+  SELECT lang, source, term, count(*) AS n FROM words JOIN kept USING (lang, term) GROUP BY lang, source, term
+), dense AS (
+  SELECT g.lang, g.source, k.term, coalesce(c.n, 0) AS n, count(*) OVER (PARTITION BY g.lang, g.source) AS terms
+  FROM (SELECT DISTINCT lang, source FROM docs) g JOIN kept k USING (lang) LEFT JOIN counts c USING (lang, source, term)
+), shares AS (
+  SELECT lang, source, term, n,
+         1 + 1000000000::HUGEINT * (n + 5) // (sum(n) OVER (PARTITION BY lang, source) + 5 * terms) AS p,
+         1 + 1000000000::HUGEINT * (sum(n) OVER (PARTITION BY lang, term) + 5)
+           // (sum(n) OVER (PARTITION BY lang) + 5 * terms) AS q
+  FROM dense
+), apart AS (
+  SELECT a.lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+  FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source
+  GROUP BY a.lang, a.source, b.source
+), pairs AS (
+  SELECT a.lang, a.source, b.source AS item, coalesce(value, 0) AS value
+  FROM (SELECT DISTINCT lang, source FROM docs) a JOIN (SELECT DISTINCT lang, source FROM docs) b
+    ON a.lang = b.lang AND a.source <> b.source
+  LEFT JOIN apart ON apart.lang = a.lang AND apart.source = a.source AND apart.item = b.source
+), ranked AS (
+  SELECT lang, source, 'pair' AS part, item, value FROM pairs
+  UNION ALL SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INTEGER) AS rank
+FROM ranked QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of at least 0.85 of their four-word shingles."""
+    return shingle_join.similar_groups(table(spark, sf_dir, "documents"), width=4, percent=85)
