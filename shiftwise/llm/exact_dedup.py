@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled, staged, without
+from shiftwise.llm.tables import filled, staged
 
 
 def duplicate_groups(
@@ -56,6 +56,17 @@ def duplicate_groups(
 def drop_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest"
 ) -> DataFrame:
-    """Keep one document of each group of equal texts, with all its columns."""
-    groups = duplicate_groups(docs, id_col, text_col, keep)
-    return without(docs, groups.where("not kept").select(id_col), id_col)
+    """Keep one row of each group of equal texts, with all its columns.
+
+    It is the row with the smallest (or largest) id; one without an id stays only if no other has one. Of rows
+    that repeat both id and text any one stays. Rows that share an id but not the text are told apart. A null
+    text equals the empty one.
+    """
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(F.col(text_col).isNull().alias("missing"), F.struct(*others).alias("rest"))
+    order = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"))
+    pick, order = (F.min_by, order) if keep == "smallest" else (F.max_by, F.struct(id_col))
+    rows = docs.select(filled(text_col).alias("text"), row.alias("row"), order.alias("order"))
+    kept = rows.groupBy(F.md5("text").alias("hash"), "text").agg(pick("row", "order").alias("row"))
+    text = F.when(~F.col("row.missing"), F.col("text"))
+    return kept.select(*((text if c == text_col else F.col("row")["rest"][c]).alias(c) for c in docs.columns))

@@ -5,14 +5,15 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled, labelled_sample, without
+from shiftwise.llm.tables import filled, labelled_sample
 
 #: Labelled documents to learn from, at most, and hashed features.
 SAMPLE, FEATURES = 4_000, 1 << 15
@@ -31,7 +32,7 @@ def features_of(word: str) -> tuple[int, int]:
         shape = "A" if word.isupper() and len(word) > 1 else "a"
     else:
         shape = DIGITS.sub("9", LETTERS.sub(lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "a", word))
-    return tuple(1 + zlib.crc32(t.encode("utf-8", "replace")) % (FEATURES - 1) for t in (f"w{word.lower()}", f"s{shape[:16]}"))
+    return tuple(1 + zlib.crc32(t.encode("utf-8", "replace")) % (FEATURES - 1) for t in (f"w{word.lower()}", f"s{shape}"))
 
 
 def hashed(text: str) -> tuple[list[int], list[float]]:
@@ -81,21 +82,10 @@ def fit_grades(rows: np.ndarray, features: np.ndarray, shares: np.ndarray, grade
     return state[:FEATURES], thresholds()
 
 
-def grade_documents(
-    docs: DataFrame,
-    ratings: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    grade_col: str = "grade",
-    least: int = 1,
-    sample: int = SAMPLE,
-) -> DataFrame:
-    """Return id, ``expected_grade`` and ``tail_probability``, the chance of at least grade ``least``.
-
-    ``ratings`` has ``id_col`` and whole grades from 0 in ``grade_col``; about ``sample`` rated documents are
-    used at most. Whole texts count. Null and empty texts have grade 0. Null grades are left out; repeated
-    rows are graded alike. Without two different grades nothing can be learned, and that is an error.
-    """
+def learn_grades(
+    docs: DataFrame, ratings: DataFrame, id_col: str, text_col: str, grade_col: str, sample: int
+) -> Callable[[Sequence[str]], np.ndarray]:
+    """Learn from rated documents; return a function that gives texts their chances of at least grade 1, 2 and so on."""
     rated = ratings.where(F.col(grade_col) >= 0).select(id_col, F.col(grade_col).cast("int").alias("grade"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +98,8 @@ def grade_documents(
     learned = known.mapInArrow(extract, "grade int, features array<int>, shares array<float>").toArrow()
     grades = learned["grade"].to_numpy()
     if len(np.unique(grades)) < 2:
+        if docs.isEmpty():
+            return lambda texts: np.empty((0, 1))
         raise ValueError("ratings need documents of at least two grades")
     lists = learned["features"].combine_chunks()
     rows = np.repeat(np.arange(len(grades)), lists.value_lengths().to_numpy())
@@ -128,19 +120,60 @@ def grade_documents(
         again = sum(map(str.__eq__, words, words[1:]))
         return (sum(found) + again * float(weights[AGAIN])) / len(words) if words else -np.inf
 
+    def tails(texts: Sequence[str]) -> np.ndarray:
+        scores = np.array([score(t) for t in texts], float)
+        return 1 / (1 + np.exp(np.minimum(thresholds - scores[:, None], 700)))
+
+    return tails
+
+
+def grade_documents(
+    docs: DataFrame,
+    ratings: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    grade_col: str = "grade",
+    least: int = 1,
+    sample: int = SAMPLE,
+) -> DataFrame:
+    """Return id, ``expected_grade`` and ``tail_probability``, the chance of at least grade ``least``.
+
+    ``ratings`` has ``id_col`` and whole grades from 0 in ``grade_col``; about ``sample`` rated documents are
+    used at most. Whole texts count. Null and empty texts have grade 0. Null grades are left out; repeated
+    rows are graded alike. No documents give an empty result. Otherwise nothing can be learned without two
+    different grades, and that is an error.
+    """
+    tails = learn_grades(docs, ratings, id_col, text_col, grade_col, sample)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = np.array([score(t) for t in batch["text"].to_pylist()], float)
-            tails = 1 / (1 + np.exp(np.minimum(thresholds - scores[:, None], 700)))
+            found = tails(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(tails.sum(axis=1)), pa.array(tails[:, least - 1])], ["id", "expected_grade", "tail_probability"]
+                [batch["id"], pa.array(found.sum(axis=1)), pa.array(found[:, least - 1])], ["id", "expected_grade", "tail_probability"]
             )
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), filled(text_col).alias("text"))
     return texts.mapInArrow(run, "id long, expected_grade double, tail_probability double").withColumnRenamed("id", id_col)
 
 
-def keep_graded(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", at_least: float = 0.5, **options) -> DataFrame:
-    """Keep documents whose tail probability is ``at_least`` so high, with all their columns."""
-    grades = grade_documents(docs, ratings, id_col, **options)
-    return without(docs, grades.where(F.col("tail_probability") < at_least).select(id_col), id_col)
+def keep_graded(
+    docs: DataFrame,
+    ratings: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    grade_col: str = "grade",
+    least: int = 1,
+    at_least: float = 0.5,
+    sample: int = SAMPLE,
+) -> DataFrame:
+    """Keep the rows whose text has grade ``least`` or a better one with a chance of ``at_least``, with all columns.
+
+    Every row is judged by its own text, whatever its id. See ``grade_documents`` for odd input.
+    """
+    tails = learn_grades(docs, ratings, id_col, text_col, grade_col, sample)
+
+    @F.pandas_udf("double")
+    def chance(texts: pd.Series) -> pd.Series:
+        return pd.Series(tails(texts.tolist())[:, least - 1])
+
+    return docs.where(chance(filled(text_col)) >= at_least)

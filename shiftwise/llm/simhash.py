@@ -8,11 +8,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shiftwise.llm.components import connected
-from shiftwise.llm.tables import filled, staged, without
+from shiftwise.llm.tables import filled, staged, unused
 
 #: Reference fingerprints of the distance table: runs of set bits of several lengths and places,
 #: so that each distance tells the number of set bits in one part of a fingerprint.
@@ -53,18 +53,23 @@ def fingerprint(text: str, width: int, seed: int) -> int:
 
 
 def fingerprints(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, seed: int = 42
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, seed: int = 42, row: Column | None = None
 ) -> DataFrame:
-    """``id`` and signed 64-bit ``fingerprint`` of every document; a null text is the empty one."""
+    """``id`` and signed 64-bit ``fingerprint`` of every document; a null text is the empty one.
+
+    ``row`` is an optional text that goes with each document into a column of that name.
+    """
+    names = ["id"] if row is None else ["id", "row"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t, width, seed) for t in batch["text"].to_pylist()]
             values = pa.array(np.array(found, np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch["id"], values], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), values], [*names, "fingerprint"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), filled(text_col).alias("text"))
-    return texts.mapInArrow(run, "id long, fingerprint long")
+    carried = [] if row is None else [row.alias("row")]
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), *carried, filled(text_col).alias("text"))
+    return texts.mapInArrow(run, texts.drop("text").withColumn("fingerprint", F.lit(0).cast("long")).schema)
 
 
 def _near_in(values: np.ndarray, most: int) -> list[tuple[int, int]]:
@@ -150,6 +155,18 @@ def near_links(prints: DataFrame, most: int = 3) -> DataFrame:
     return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
+def _components(prints: DataFrame, most: int) -> DataFrame:
+    """``prints`` with ``root``, a fingerprint that names the component, and ``component_id``, its smallest id."""
+    distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
+    groups = connected(near_links(distinct.select("fingerprint"), most))
+    rooted = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "root", F.coalesce("component", "fingerprint")
+    )
+    least = staged(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "component-ids")
+    named = staged(rooted.join(least, "root").select("fingerprint", "root", "component_id"), "fingerprint-components")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -166,21 +183,24 @@ def near_duplicate_groups(
     a component's id unless the component has no other.
     """
     prints = staged(fingerprints(docs, id_col, text_col, width, seed), "fingerprints")
-    distinct = staged(prints.groupBy("fingerprint").agg(F.min("id").alias("least_id")), "distinct-fingerprints")
-    groups = connected(near_links(distinct.select("fingerprint"), most))
-    rooted = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
-        "root", F.coalesce("component", "fingerprint")
-    )
-    least = staged(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "component-ids")
-    named = staged(rooted.join(least, "root").select("fingerprint", "component_id"), "fingerprint-components")
-    return prints.join(named, "fingerprint").select(
+    return _components(prints, most).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns."""
-    groups = near_duplicate_groups(docs, id_col, text_col, **options)
-    return without(docs, groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col)
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, seed: int = 42, most: int = 3
+) -> DataFrame:
+    """Keep one row of each near-duplicate group, with all its columns.
+
+    It is the row with the smallest id; one without an id stays only if no other has one. Rows are told apart by
+    id and text together, so a repeated id takes no other document along, and of equal rows one stays.
+    """
+    row = F.md5(F.concat(F.coalesce(F.col(id_col).cast("string"), F.lit("")), F.lit(" "), filled(text_col)))
+    groups = _components(staged(fingerprints(docs, id_col, text_col, width, seed, row), "fingerprints"), most)
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
+    name = unused(docs, "row")
+    kept = groups.groupBy("root").agg(first.alias("first")).select(F.col("first.row").alias(name))
+    return docs.withColumn(name, row).join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

@@ -34,10 +34,11 @@ def filled(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def without(df: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """Rows of ``df`` whose ``id_col`` is not among the values of ``ids``' first column."""
-    gone = ids.select(F.col(ids.columns[0]).alias("_gone_id"))
-    return df.join(gone, F.col(id_col) == F.col("_gone_id"), "left_anti")
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, limit: int) -> DataFrame:

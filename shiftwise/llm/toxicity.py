@@ -114,11 +114,26 @@ class Lexicon:
         return self.results[state]
 
 
-def is_quoted(tokens: list[str], at: int) -> bool:
-    """True when quotation marks enclose the term nearby or a reporting word stands near it."""
-    before, after = tokens[max(0, at - REACH) : at + 1], tokens[at : at + REACH + 1]
-    marked = any(t.startswith(OPENING) for t in before) and any(t.rstrip(".,;:!?)").endswith(CLOSING) for t in after)
-    return marked or any(word_of(t) in REPORTING for t in (*before[:-1], *after[1:]))
+def enclosed(tokens: list[str]) -> set[int]:
+    """Places of the tokens that stand inside quotation marks, the marks taken in pairs.
+
+    A mark opens at the start of a token and closes at the end of one. What follows a mark that is never
+    closed is not enclosed.
+    """
+    inside, opened = set(), None
+    for at, token in enumerate(tokens):
+        if opened is None and token.startswith(OPENING):
+            opened = at
+        bare = token.rstrip(".,;:!?)")
+        if opened is not None and bare.endswith(CLOSING) and (at > opened or len(bare) > 1):
+            inside.update(range(opened, at + 1))
+            opened = None
+    return inside
+
+
+def is_reported(tokens: list[str], at: int) -> bool:
+    """True when a reporting word stands near the term."""
+    return any(word_of(t) in REPORTING for t in (*tokens[max(0, at - REACH) : at], *tokens[at + 1 : at + REACH + 1]))
 
 
 def evidence(text: str, lexicon: Lexicon, known: dict[str, int], innocent: frozenset[str]) -> tuple[int, int, int]:
@@ -135,9 +150,10 @@ def evidence(text: str, lexicon: Lexicon, known: dict[str, int], innocent: froze
                 found[i] = known[token] = 0 if kind == MISSPELT and word in innocent else kind
     counts = [0, 0, 0]
     if any(found):
+        quoted = enclosed(tokens)
         for at, kind in enumerate(found):
             if kind:
-                counts[1 if is_quoted(tokens, at) else 0 if kind == EXACT else 2] += 1
+                counts[1 if at in quoted or is_reported(tokens, at) else 0 if kind == EXACT else 2] += 1
     return tuple(counts)
 
 

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -27,11 +28,31 @@ def test_equal_texts_share_a_group_even_when_hashes_collide(odd_docs):
             assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
-def test_one_document_of_each_text_stays_with_its_columns(odd_docs, no_docs):
-    kept = exact_dedup.drop_duplicates(odd_docs.where("doc_id is not null"))
-    assert kept.columns == odd_docs.columns
-    assert sorted({r.doc_id for r in kept.collect()}) == [0, 2, 3, 4, 5, 6, 7, 8, 9, 10, 12]
-    assert exact_dedup.drop_duplicates(no_docs).count() == 0
+@pytest.fixture(scope="module")
+def repeated(spark):
+    """Made up: ids that repeat with the same and with other texts, null ids and null texts, a column named like an inner one."""
+    rows = [
+        (7, "only here", 1), (7, "copied text", 2), (3, "copied text", 3), (3, "copied text", 3), (None, "copied text", 4),
+        (None, "no id at all", 5), (None, "no id at all", 5), (9, None, 6), (2, "", 7), (5, "last of its kind", 8),
+    ]
+    return spark.createDataFrame(rows, "doc_id long, text string, row int")
+
+
+@pytest.mark.parametrize("keep, copied, empty", [("smallest", (3, 3), (2, "", 7)), ("largest", (7, 2), (9, None, 6))])
+def test_one_row_of_each_text_stays_whole(repeated, keep, copied, empty):
+    kept = exact_dedup.drop_duplicates(repeated, keep=keep)
+    assert kept.columns == repeated.columns
+    want = [(7, "only here", 1), (copied[0], "copied text", copied[1]), (None, "no id at all", 5), empty, (5, "last of its kind", 8)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    assert exact_dedup.drop_duplicates(repeated.where("false")).count() == 0
+
+
+def test_one_row_of_each_near_duplicate_group_stays_whole(repeated):
+    kept = simhash.drop_near_duplicates(repeated)
+    assert kept.columns == repeated.columns
+    want = [(7, "only here", 1), (3, "copied text", 3), (None, "no id at all", 5), (2, "", 7), (5, "last of its kind", 8)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+    assert simhash.drop_near_duplicates(repeated.where("false")).count() == 0
 
 
 def _plain_fingerprint(text):

@@ -125,3 +125,26 @@ def test_edited_texts_stay_near(odd_docs, documents, no_docs):
     usual = [r for r in syncmers.compare_with_edits(documents).collect() if r.n_chars > 300]
     assert np.mean([r.near_edited > r.near_next + 0.2 for r in usual]) > 0.98
     assert syncmers.compare_with_edits(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("text, quoted", [
+    # Made up for the test; the term judged is always "clown".
+    ('"hi" you clown "bye"', False), ('he is a "clown" indeed', True), ('"you clown', False), ('so "this is a very long quotation in which '
+     'somebody far from either mark is a clown and then it goes on and on and on until here"', True), ("“a” clown “b”", False), ("«a clown»", True),
+])
+def test_quotation_marks_count_in_pairs(text, quoted):
+    tokens = text.split()
+    at = next(i for i, t in enumerate(tokens) if "clown" in t)
+    assert (at in toxicity.enclosed(tokens)) == quoted
+
+
+def test_rows_are_graded_by_their_own_text(spark):
+    # Made up: sound and poor texts under the same ids, and an unrated table column.
+    rows = [(i % 50, "all is well and good today" if i % 2 else "zzz 999 !!! ### zzz", i) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, grade int")
+    kept = quality.keep_graded(docs, ratings)
+    assert kept.columns == docs.columns
+    assert sorted(r.grade for r in kept.collect()) == list(range(1, 400, 2))
+    assert quality.keep_graded(docs.where("false"), ratings).count() == 0
+    assert quality.grade_documents(docs.where("false"), ratings).count() == 0
