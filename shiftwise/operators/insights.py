@@ -91,9 +91,11 @@ def predict_overtime(model, monthly: DataFrame) -> DataFrame:
     return model.transform(data).withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
-def last_complete_month(attendance: DataFrame) -> date:
-    """The latest calendar month that the attendance covers to its end."""
+def last_complete_month(attendance: DataFrame) -> date | None:
+    """The latest calendar month that the attendance covers to its end; None without attendance."""
     latest = attendance.agg(F.max(F.to_date("ts"))).first()[0]
+    if latest is None:
+        return None
     first = date(latest.year, latest.month, 1)
     if add_months(first, 1) == date.fromordinal(latest.toordinal() + 1):
         return first
@@ -107,10 +109,18 @@ def overtime_forecast(attendance: DataFrame, employees: DataFrame, leaves: DataF
     Trains on every month pair before ``last_month`` (features of month m,
     overtime of month m+1) and predicts from ``last_month``'s features; an
     employee without activity that month has zero activity features.  By default
-    ``last_month`` is the latest month the attendance covers completely.
+    ``last_month`` is the latest month the attendance covers completely.  Without attendance
+    every forecast is zero, for no month in particular.
     """
     monthly = monthly_activity(attendance, employees, leaves)
     last = last_month or last_complete_month(attendance)
+    if last is None:
+        return employees.where(F.col("role") == "employee").select(
+            F.col("id").alias("employee_id"),
+            F.lit(None).cast("date").alias("forecast_month"),
+            F.lit(0.0).alias("last_month_overtime_hours"),
+            F.lit(0.0).alias("forecast_overtime_hours"),
+        )
     last = date(last.year, last.month, 1)
     pairs = training_pairs(monthly).where(F.col("month") < F.lit(last))
     model = fit_overtime_model(pairs)

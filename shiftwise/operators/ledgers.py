@@ -142,8 +142,8 @@ def decide_payout_requests(requests: DataFrame, limits: DataFrame) -> DataFrame:
     """Decision per payout request against ``limits`` (employee_id, unrounded ``_limit``).
 
     First that applies: invalid_amount (null or <= 0), unknown_employee (not in
-    the register), exceeds_net (amount above the limit, compared exactly); else
-    accepted.  Requests never lower each other's limit.
+    the register), exceeds_net (amount above the limit, compared exactly),
+    amount_too_large (it does not fit the column); else accepted.  Requests never lower each other's limit.
     """
     df = requests.join(limits, "employee_id", "left")
     amount = F.col("amount").try_cast("decimal(38,10)")  # null when too large for any limit
@@ -151,6 +151,7 @@ def decide_payout_requests(requests: DataFrame, limits: DataFrame) -> DataFrame:
         F.when(F.col("amount").isNull() | (F.col("amount") <= 0), F.lit("invalid_amount"))
         .when(F.col("employee_id").isNull() | F.col("_limit").isNull(), F.lit("unknown_employee"))
         .when(amount.isNull() | (amount > F.col("_limit")), F.lit("exceeds_net"))
+        .when(F.col("amount") > float(MAX_ADVANCE), F.lit("amount_too_large"))
         .otherwise(F.lit("accepted"))
     )
     return df.select(

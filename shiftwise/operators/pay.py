@@ -21,7 +21,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import ntz, seconds_between
+from shiftwise.functions.clock import seconds_between
 from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.numbers import EXACT, HOURS2, MONEY, hours_from_seconds, money, percent_of, zero
 from shiftwise.operators.attendance import time_slot, with_last_in
@@ -238,8 +238,9 @@ def monthly_balance(
     def month(day: Column) -> Column:
         return F.trunc(F.to_date(day), "month").alias("month")
 
-    rows = with_last_in(attendance, before=end, keep=("overtime_hours", "holiday_hours"))
-    hours = rows.where(F.col("ts") >= ntz(datetime.combine(months[0], time()))).groupBy("employee_id", month(F.col("ts")))
+    start = datetime.combine(months[0], time())
+    rows = with_last_in(attendance, since=start, before=end, keep=("overtime_hours", "holiday_hours"))
+    hours = rows.groupBy("employee_id", month(F.col("ts")))
     advance = advances.where(F.col("status") == "approved").groupBy("employee_id", month(F.col("request_date")))
     paid = payouts.where(F.col("status") == "completed").groupBy("employee_id", month(F.col("payout_date")))
     key = ["employee_id", "month"]

@@ -13,7 +13,7 @@ from shiftwise.operators import ledgers as m
 from shiftwise.session import mark_complete, run_dir
 from shiftwise.sources.schemas import ADVANCE_STATUSES, LEAVE_STATUSES, schema
 from shiftwise.sources.sinks import read_table, write_replace, write_table
-from shiftwise.sources.tables import Tables, appended_path, table_path
+from shiftwise.sources.tables import Tables, appended_path, change_path, table_path
 
 
 def _publish(spark: SparkSession, df: DataFrame, path: str, out: str) -> DataFrame:
@@ -93,7 +93,7 @@ def monthly_close_sequence(
 ) -> DataFrame:
     """Close months in order: payslips, then settlement, carrying settled advances forward.
 
-    After each month the advance table is published under the month; a run
+    After each month the new advance table is published as a change that later jobs see; a run
     restarted on the same ``out`` folder resumes after the last closed month.
     """
     from shiftwise.functions.periods import as_date
@@ -104,10 +104,10 @@ def monthly_close_sequence(
     out = out or run_dir(spark, "monthly_close_sequence")
     advances = t.advance_payments
     results = []
-    for month_end in month_ends:
+    for k, month_end in enumerate(month_ends):
         d = as_date(month_end).isoformat()
-        month_dir = f"{out}/month_end={d}"
-        if not committed(spark, f"{month_dir}/advance_payments"):
+        month_dir = change_path(out, k)
+        if not committed(spark, month_dir):
             pay_rows = payslip_pay(t, advances, d)
             settled = (F.col("advance") > 0) & (F.col("_net") >= F.col("advance"))
             summary = pay_rows.select(
@@ -118,8 +118,9 @@ def monthly_close_sequence(
                 settled.alias("settled"),
             )
             write_replace(summary, f"{month_dir}/payslips")
-            write_replace(m.settle_advances(advances, pay_rows), f"{month_dir}/advance_payments")
-        advances = read_table(spark, f"{month_dir}/advance_payments", schema("advance_payments"))
+            write_replace(m.settle_advances(advances, pay_rows), table_path(month_dir, "advance_payments"))
+            mark_complete(spark, month_dir)
+        advances = read_table(spark, table_path(month_dir, "advance_payments"), schema("advance_payments"))
         results.append(f"{month_dir}/payslips")
     return spark.read.parquet(*results)
 

@@ -8,6 +8,7 @@ its warehouse, which executors share too.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +49,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Paths under ``folder`` that fit ``pattern``, in order of their names."""
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{escaped}/{pattern}")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or [])
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write into ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")

@@ -6,6 +6,10 @@ column projection or filter reaches the Parquet scan.
 
 Jobs never write over their input: each puts its changes into a folder of its own.  A later
 job reads them when it is given those folders before the original one, newest first.
+
+A change may hold a table's new rows, rows that replace those with the same id, or the whole
+table.  It counts once its ``_SUCCESS`` marker exists, so all of its tables appear together.
+A job that goes on, such as a stream, numbers its changes in sub-folders of its folder.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftwise.session import committed, path_exists
+from shiftwise.session import committed, matching, path_exists
 from shiftwise.sources.schemas import DDL, DEFAULTS, schema
 
 
@@ -28,30 +32,71 @@ def appended_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}/outcome=accepted"
 
 
+def replaced_path(folder: str, name: str) -> str:
+    """Where a job keeps whole rows of table ``name`` that replace those with the same id.
+
+    Besides the table's columns they have ``version``; of one folder's rows for an id the highest counts.
+    """
+    return f"{folder.rstrip('/')}/{name}/outcome=replaced"
+
+
+def change_path(folder: str, number: int) -> str:
+    """Folder of a numbered change of a job that makes several."""
+    return f"{folder.rstrip('/')}/change={number:08d}"
+
+
 def folder_list(folders: str | Sequence[str]) -> list[str]:
     return [folders] if isinstance(folders, str) else list(folders)
 
 
-def table_paths(spark: SparkSession, folders: str | Sequence[str], name: str) -> list[str]:
-    """The newest whole copy of table ``name`` and the rows appended since.
+def finished_changes(spark: SparkSession, folder: str) -> list[str]:
+    """The finished changes in a job's folder, oldest first: the folder itself or numbered ones in it."""
+    if committed(spark, folder):
+        return [folder.rstrip("/")]
+    return [path.removesuffix("/_SUCCESS") for path in matching(spark, folder, "change=*/_SUCCESS")]
 
-    All folders but the last hold changes, newest first; those of unfinished jobs don't count.
+
+def load_table(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
+    """Typed scan of table ``name`` with the changes made in ``folders``.
+
+    All folders but the last hold changes, newest first. One without a finished change is an error, as
+    its job has failed, is still at work or wrote elsewhere.
     """
     *changes, original = folder_list(folders)
-    appended = []
+    whole, appended, replaced = None, [], []
     for folder in changes:
-        if not committed(spark, folder):
-            continue
-        if path_exists(spark, appended_path(folder, name)):
-            appended.append(appended_path(folder, name))
-        if path_exists(spark, table_path(folder, name)):
-            return [table_path(folder, name), *appended]
-    return [table_path(original, name), *appended]
-
-
-def load_table(spark: SparkSession, folders: str | Sequence[str], name: str) -> DataFrame:
-    """Typed scan of table ``name`` with the changes made in ``folders``."""
-    return spark.read.schema(schema(name)).parquet(*table_paths(spark, folders, name))
+        finished = finished_changes(spark, folder)
+        if not finished:
+            raise ValueError(f"{folder} holds no finished change")
+        places = "" if finished == [folder.rstrip("/")] else "change=*/"
+        wholes, added, anew = (
+            {path.removesuffix(end) for path in matching(spark, folder, places + end.strip("/"))}
+            for end in (table_path("", name), appended_path("", name), replaced_path("", name))
+        )
+        if not places:  # matching paths name their file system, the folder itself may not
+            wholes, added, anew = (finished if found else [] for found in (wholes, added, anew))
+        whole = max((c for c in finished if c in wholes), default=None)
+        newer = [c for c in finished if whole is None or c >= whole]
+        appended += [appended_path(c, name) for c in newer if c in added]
+        replaced.append([replaced_path(c, name) for c in newer if c in anew])
+        if whole:
+            break
+    base = table_path(whole or original, name)
+    read = spark.read.schema(schema(name))
+    if appended and not whole and not path_exists(spark, base):  # a table that began with a job's rows
+        rows = read.parquet(*appended)
+    else:
+        rows = read.parquet(base, *appended)
+    for paths in filter(None, reversed(replaced)):
+        rows = _with_replaced(rows, spark.read.schema(schema(name).add("version", "long")).parquet(*paths))
+    return rows
+
+
+def _with_replaced(rows: DataFrame, newer: DataFrame) -> DataFrame:
+    """``rows`` with those of ``newer``, which has far fewer rows, in place of the ones with the same id."""
+    latest = newer.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "version").alias("_newer"))
+    return rows.join(latest, "id", "left").select(
+        *(F.when(F.col("_newer").isNotNull(), F.col("_newer")[c]).otherwise(F.col(c)).alias(c) for c in rows.columns))
 
 
 class Tables:

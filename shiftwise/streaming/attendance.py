@@ -8,9 +8,13 @@ time is the running maximum of earlier valid punch times, so the rule is a
 running max plus the usual alternation scan — no sequential fold.
 
 State between micro-batches is one row per employee: last valid action, latest
-valid time and last clock-in.  It is written per epoch and read by the next one.
-Redelivered punches are those whose id an earlier epoch wrote; a new punch counts
+valid time and last clock-in.  Each micro-batch writes the rows of the employees it
+touches; now and then one writes the whole state, so that few changes have to be read.
+Redelivered punches are those whose id an earlier micro-batch wrote; a new punch counts
 whatever its id.
+
+Every micro-batch is a change of the attendance table: later jobs see its rows when given the
+stream's folder (see ``sources.tables``).
 """
 
 from __future__ import annotations
@@ -31,15 +35,24 @@ from shiftwise.operators.attendance import (
     validate_punches,
 )
 from shiftwise.operators.sequence import Carry, scan
-from shiftwise.session import committed, path_exists, run_dir
+from shiftwise.session import committed, run_dir
 from shiftwise.sources.schemas import schema
 from shiftwise.sources.sinks import read_table, write_replace
 from shiftwise.sources.tables import Tables
-from shiftwise.streaming.common import epoch_dir, epoch_paths, file_stream, latest_before, run_available
+from shiftwise.streaming.common import changes_before, file_stream, publishing, read_changes, run_available, unseen
 
 
 #: Ids that share a bucket of the ordered scans, which bounds an account's rows in one task.
 SLOT_IDS = 1 << 16
+#: Every so many micro-batches the state of all employees is written, not only of those touched.
+WHOLE_STATE = 50
+
+#: Recorded and refused punches within a change.
+ACCEPTED, REFUSED = "attendance/outcome=accepted", "attendance/outcome=rejected"
+
+STATE = StructType().add("employee_id", "long").add("last_action", "string").add("max_ts", "timestamp_ntz").add("last_in_ts", "timestamp_ntz")
+STATUS = StructType().add("employee_id", "long").add("last_action", "string").add("last_ts", "timestamp_ntz").add("last_id", "long").add(
+    "last_in_ts", "timestamp_ntz")
 
 
 def arrival_state(attendance: DataFrame) -> DataFrame:
@@ -52,18 +65,16 @@ def arrival_state_from_status(s: DataFrame) -> DataFrame:
     return s.select("employee_id", "last_action", F.col("last_ts").alias("max_ts"), "last_in_ts")
 
 
-def unseen(batch: DataFrame, rows_dir: str, epoch: int) -> DataFrame:
-    """Punches whose id no epoch before ``epoch`` wrote.
-
-    Ids grow with arrival, so the batch's id range skips most written files by their statistics.
-    """
-    spark = batch.sparkSession
-    low, high = batch.agg(F.min("id"), F.max("id")).first()
-    if low is None or not path_exists(spark, rows_dir):
-        return batch
-    written = spark.read.schema(rows_schema()).parquet(rows_dir)
-    seen = written.where((F.col("epoch") < epoch) & F.col("id").between(low, high)).select("id")
-    return batch.join(seen, "id", "left_anti")
+def latest_state(spark: SparkSession, out: str, name: str, columns: StructType, before: int | None = None) -> DataFrame:
+    """The newest row of each employee in the state table ``name``, after all micro-batches or those before one."""
+    numbers = changes_before(spark, out, before)
+    whole = max((n for n in numbers if n % WHOLE_STATE == WHOLE_STATE - 1), default=0)
+    known = StructType([*columns.fields]).add("version", "long")
+    rows = read_changes(spark, out, known, name, before=before, since=whole)
+    if not whole:
+        rows = rows.unionByName(read_table(spark, f"{out}/{name}_initial", columns).withColumn("version", F.lit(-1).cast("long")))
+    newest = rows.groupBy("employee_id").agg(F.max_by(F.struct(*columns.names[1:]), "version").alias("row"))
+    return newest.select("employee_id", "row.*")
 
 
 def classify_arrivals(
@@ -127,39 +138,41 @@ def run_attendance_stream(
 ) -> str:
     """Run the punch stream until the available input is processed; return its output folder.
 
-    Per epoch one write appends the accepted rows and the refused punches (with
-    reason, including ``late``) as the two ``outcome`` partitions of ``rows/``; the
-    clock state (``state/``) and the live clock status (``status/``) are then
-    derived from what was written.  Restarting on the same
-    ``out`` resumes from Spark's checkpoint and the last state written.
+    Each micro-batch is one change: its write appends the accepted rows to attendance and keeps the refused
+    punches (with reason, including ``late``) beside them; the clock state and the live clock
+    status of the employees touched are then derived from what was written.  Restarting on the
+    same ``out`` resumes from Spark's checkpoint and the last finished change.
     """
     t = Tables(spark, data_dir)
     out = out or run_dir(spark, "stream_attendance")
-    if not _initialised(spark, out):
-        write_replace(clock_state(t.attendance).select("employee_id", "last_action", "last_ts", "last_id", "last_in_ts"),
-                      f"{out}/status_initial")
+    if not committed(spark, f"{out}/state_initial"):
+        write_replace(clock_state(t.attendance).select(*STATUS.names), f"{out}/status_initial")
         status = read_table(spark, f"{out}/status_initial")
         write_replace(arrival_state_from_status(status), f"{out}/state_initial")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        prev_state = latest_before(spark, f"{out}/state", epoch) or f"{out}/state_initial"
-        prev_status = latest_before(spark, f"{out}/status", epoch) or f"{out}/status_initial"
-        state = read_table(spark, prev_state)
-        rows_dir = epoch_dir(f"{out}/rows", epoch)
-        write_replace(stream_rows(classify_arrivals(unseen(batch, f"{out}/rows", epoch), t.employees, t.holidays, state)), rows_dir,
-                      partition_by="outcome")
-        written = spark.read.schema(rows_schema()).parquet(rows_dir)
+    def write(batch: DataFrame, epoch: int, change: str) -> None:
+        new = unseen(batch, read_changes(spark, out, rows_schema(), ACCEPTED, REFUSED, before=epoch))
+        state = latest_state(spark, out, "state", STATE, epoch)
+        status = latest_state(spark, out, "status", STATUS, epoch)
+        touched = new.select("employee_id").distinct()
+        known = state.join(touched, "employee_id", "left_semi")
+        write_replace(stream_rows(classify_arrivals(new, t.employees, t.holidays, known)), f"{change}/attendance", partition_by="outcome")
+        written = spark.read.schema(rows_schema()).parquet(f"{change}/attendance").where(F.col("employee_id").isNotNull())
         accepted = written.where(F.col("outcome") == "accepted").select(*ATTENDANCE_COLUMNS)
-        write_replace(merge_clock_state(read_table(spark, prev_status), accepted), epoch_dir(f"{out}/status", epoch))
-        write_replace(next_state(state, written), epoch_dir(f"{out}/state", epoch))
+        if epoch % WHOLE_STATE != WHOLE_STATE - 1:
+            touched = written.select("employee_id").distinct()
+            state, status = (s.join(touched, "employee_id", "left_semi") for s in (state, status))
+        version = F.lit(epoch).cast("long")
+        write_replace(merge_clock_state(status, accepted).withColumn("version", version), f"{change}/status")
+        write_replace(next_state(state, written).withColumn("version", version), f"{change}/state")
 
     stream = file_stream(spark, source_dir or data_dir, "punches", glob, max_files_per_trigger)
-    run_available(stream, handle, f"{out}/_checkpoint")
+    run_available(stream, publishing(spark, out, write), f"{out}/_checkpoint")
     return out
 
 
 def rows_schema() -> StructType:
-    """Schema of the per-epoch rows: attendance columns, refusal fields and the outcome."""
+    """Schema of the rows of a micro-batch: attendance columns, refusal fields and the outcome."""
     return StructType(
         schema("attendance").fields
         + StructType.fromDDL("reason string, distance_km double, _live boolean, accepted boolean, outcome string").fields
@@ -183,37 +196,20 @@ def stream_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def _outcome_paths(spark: SparkSession, out: str, outcome: str) -> list[str]:
-    paths = [f"{e}/outcome={outcome}" for e in epoch_paths(spark, f"{out}/rows")]
-    return [p for p in paths if path_exists(spark, p)]
-
-
 def quarantined(spark: SparkSession, out: str) -> DataFrame:
     """All punches a stream run refused, with the reason (including ``late``)."""
-    cols = ["id", "employee_id", "ts", "action", "reason", "distance_km"]
-    paths = _outcome_paths(spark, out, "rejected")
-    if not paths:
-        return spark.createDataFrame([], StructType([f for f in rows_schema().fields if f.name in cols]))
-    return spark.read.schema(rows_schema()).parquet(*paths).select(*cols)
-
-
-def _initialised(spark: SparkSession, out: str) -> bool:
-    return committed(spark, f"{out}/state_initial")
+    rows = read_changes(spark, out, rows_schema(), REFUSED)
+    return rows.select("id", "employee_id", "ts", "action", "reason", "distance_km")
 
 
 def recorded_rows(spark: SparkSession, out: str) -> DataFrame:
     """All attendance rows a stream run appended."""
-    paths = _outcome_paths(spark, out, "accepted")
-    if not paths:
-        return spark.createDataFrame([], schema("attendance"))
-    return spark.read.schema(rows_schema()).parquet(*paths).select(*ATTENDANCE_COLUMNS)
+    return read_changes(spark, out, rows_schema(), ACCEPTED).select(*ATTENDANCE_COLUMNS)
 
 
 def live_status(spark: SparkSession, out: str) -> DataFrame:
-    """The newest published clock status table."""
-    paths = epoch_paths(spark, f"{out}/status")
-    path = paths[-1] if paths else f"{out}/status_initial"
-    return read_table(spark, path).select("employee_id", "last_action", "last_ts", "last_in_ts")
+    """The clock status of every employee after the latest micro-batch."""
+    return latest_state(spark, out, "status", STATUS).select("employee_id", "last_action", "last_ts", "last_in_ts")
 
 
 def stream_attendance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,34 +1,40 @@
 """Login audit, failed-login alerts, payout decisions and ledger status changes as streams.
 
-Exactly-once comes from idempotent epoch writes: each micro-batch writes only
-partitions tagged with its epoch, with dynamic partition overwrite, so a replayed
-epoch replaces its own rows.  Redelivered input is removed by anti-joining the
-batch against rows already written for the same dates, which Spark reads with
-partition pruning instead of scanning the whole history.
+The audit log, payouts and ledgers change by published changes, one for each micro-batch:
+later jobs see them when given the stream's folder (see ``sources.tables``), and a replayed
+micro-batch adds nothing.  Redelivered input is removed by its id.
+
+Alerts keep tables of their own.  Each micro-batch writes only partitions tagged with its
+epoch, with dynamic partition overwrite, so a replayed epoch replaces its own rows.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shiftwise.functions.numbers import MONEY
 from shiftwise.operators import ledgers as m
 from shiftwise.operators.logins import classify_logins
 from shiftwise.session import committed, path_exists, run_dir
+from shiftwise.sources.schemas import schema
 from shiftwise.sources.sinks import read_table, write_replace
-from shiftwise.sources.tables import Tables
-from shiftwise.streaming.common import file_stream, run_available
+from shiftwise.sources.tables import Tables, appended_path, finished_changes, folder_list, replaced_path
+from shiftwise.streaming.common import file_stream, publishing, read_changes, run_available, unseen
 
 AUDIT_COLUMNS = ["id", "username", "ts", "role", "status", "ip_address"]
-AUDIT_LOG = "id bigint, username string, ts timestamp_ntz, role string, status string, ip_address string, ts_date date"
 FAILURES = (
     "id bigint, ip_address string, login string, window_start timestamp_ntz, window_end timestamp_ntz, win_date date"
 )
 ALERTS = (
     "window_start timestamp_ntz, window_end timestamp_ntz, ip_address string, failures bigint, distinct_logins bigint"
 )
-WINNERS = "table_name string, id bigint, request_id bigint, status string"
+WINNERS = StructType().add("table_name", "string").add("id", "long").add("request_id", "long").add("status", "string")
+DECISIONS = StructType().add("request_id", "long").add("employee_id", "long").add("amount", "double").add("decision", "string").add(
+    "limit_net", MONEY).add("ts", "timestamp_ntz")
 
 
 def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -69,15 +75,15 @@ def stream_audit_log(spark: SparkSession, data_dir: str, source_dir: str | None
     """
     out = out or run_dir(spark, "stream_audit_log")
     t = Tables(spark, data_dir)
-    table = f"{out}/audit_logs"
+    log = appended_path("", "audit_logs").strip("/")
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        rows = classify_logins(batch, t.employees).withColumn("ts_date", F.to_date("ts"))
-        write_epoch(new_only(rows, read_epochs(spark, table, AUDIT_LOG), epoch, "id", "ts_date"), table, epoch, ("ts_date",))
+    def write(batch: DataFrame, epoch: int, change: str) -> None:
+        new = unseen(batch.dropDuplicates(["id"]), read_changes(spark, out, schema("audit_logs"), log, before=epoch))
+        write_replace(classify_logins(new, t.employees).select(*AUDIT_COLUMNS), f"{change}/{log}")
 
     run_available(file_stream(spark, source_dir or data_dir, "login_attempts", glob, max_files_per_trigger),
-                  handle, f"{out}/_checkpoint")
-    return read_epochs(spark, table, AUDIT_LOG).select(*AUDIT_COLUMNS)
+                  publishing(spark, out, write), f"{out}/_checkpoint")
+    return read_changes(spark, out, schema("audit_logs"), log).select(*AUDIT_COLUMNS)
 
 
 # ---------------------------------------------------------------- failed-login alerts
@@ -150,21 +156,17 @@ def stream_payout_authorization(spark: SparkSession, data_dir: str, as_of="2025-
     t = Tables(spark, data_dir)
     if not committed(spark, f"{out}/limits"):
         write_replace(payout_limits(t, as_of), f"{out}/limits")
-    decisions = f"{out}/decisions"
-    payouts = f"{out}/payouts"
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        limits = read_table(spark, f"{out}/limits")
-        decided = m.decide_payout_requests(batch.dropDuplicates(["request_id"]), limits)
-        write_epoch(decided, decisions, epoch)
-        write_epoch(m.accepted_payouts(decided, t.payouts), payouts, epoch)
+    def write(batch: DataFrame, epoch: int, change: str) -> None:
+        new = unseen(batch.dropDuplicates(["request_id"]), read_changes(spark, out, DECISIONS, "decisions", before=epoch), "request_id")
+        decided = m.decide_payout_requests(new, read_table(spark, f"{out}/limits"))
+        write_replace(decided.select(*(F.col(f.name).cast(f.dataType) for f in DECISIONS)), f"{change}/decisions")
+        decided = spark.read.schema(DECISIONS).parquet(f"{change}/decisions")
+        write_replace(m.accepted_payouts(decided, t.payouts), appended_path(change, "payouts"))
 
     run_available(file_stream(spark, source_dir or data_dir, "payout_requests", glob, max_files_per_trigger),
-                  handle, f"{out}/_checkpoint")
-    rows = read_table(spark, decisions)
-    last = rows.groupBy("request_id").agg(F.max("epoch").alias("epoch"))
-    return rows.join(last, ["request_id", "epoch"]).select(
-        "request_id", "employee_id", "amount", "decision", "limit_net")
+                  publishing(spark, out, write), f"{out}/_checkpoint")
+    return read_changes(spark, out, DECISIONS, "decisions").select("request_id", "employee_id", "amount", "decision", "limit_net")
 
 
 # ---------------------------------------------------------------- ledger status changes
@@ -194,45 +196,35 @@ def stream_ledger_status_updates(spark: SparkSession, data_dir: str, source_dir:
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Apply leave, advance and payout status changes from a stream to the three ledgers.
 
-    Each epoch writes the winning change of every row it touches (the valid
-    change with the greatest request id among this and all earlier epochs), so
-    the ledgers are the stored tables upserted with the newest winner per row,
-    whatever the arrival order.  Refused changes are listed per epoch.
+    Each micro-batch finds the winning change of every ledger row it touches (the valid change with the
+    greatest request id so far, whatever the arrival order) and publishes these rows with their new
+    status in place of the stored ones.  Refused changes are listed beside them.  Returns
+    (table_name, id, status) of all ledger rows as later jobs see them.
     """
     out = out or run_dir(spark, "stream_ledger_status_updates")
     t = Tables(spark, data_dir)
-    winners = f"{out}/winners"
-    refused = f"{out}/refused_changes"
 
-    def handle(batch: DataFrame, epoch: int) -> None:
+    def write(batch: DataFrame, epoch: int, change: str) -> None:
         batch = batch.dropDuplicates(["request_id"])
         valid = valid_changes(batch)
-        write_epoch(batch.join(valid.select("request_id"), "request_id", "left_anti"), refused, epoch)
-        old = read_epochs(spark, winners, WINNERS).where(F.col("epoch") < epoch)
+        write_replace(batch.join(valid.select("request_id"), "request_id", "left_anti"), f"{change}/refused_changes")
+        old = read_changes(spark, out, WINNERS, "winners", before=epoch)
         touched = valid.select("table_name", "id").distinct()
-        pool = valid.unionByName(old.drop("epoch").join(touched, ["table_name", "id"], "left_semi").select(*valid.columns))
+        pool = valid.unionByName(old.join(touched, ["table_name", "id"], "left_semi"))
         best = pool.groupBy("table_name", "id").agg(
             F.max("request_id").alias("request_id"), F.max_by("status", "request_id").alias("status"))
-        write_epoch(best, winners, epoch)
+        write_replace(best.select(*WINNERS.names), f"{change}/winners")
+        best = spark.read.schema(WINNERS).parquet(f"{change}/winners")
+        for name, _ in LEDGER_TARGETS.values():
+            won = best.where(F.col("table_name") == name).select("id", F.col("status").alias("_won"))
+            rows = getattr(t, name).join(won, "id")
+            # A confirmation completes pending payouts only.
+            moves = F.col("status") == "pending" if name == "payouts" else F.lit(True)
+            rows = rows.withColumn("status", F.when(moves, F.col("_won")).otherwise(F.col("status"))).drop("_won")
+            write_replace(rows.withColumn("version", F.lit(epoch).cast("long")), replaced_path(change, name))
 
     run_available(file_stream(spark, source_dir or data_dir, "status_changes", glob, max_files_per_trigger),
-                  handle, f"{out}/_checkpoint")
-    return ledger_statuses(spark, t, winners)
-
-
-def ledger_statuses(spark: SparkSession, t: Tables, winners: str) -> DataFrame:
-    """(table_name, id, status) of every ledger row after the winning changes."""
-    base = (
-        t.leaves.select(F.lit("leaves").alias("table_name"), "id", "status")
-        .unionByName(t.advance_payments.select(F.lit("advance_payments").alias("table_name"), "id", "status"))
-        .unionByName(t.payouts.select(F.lit("payouts").alias("table_name"), "id", "status"))
-    )
-    w = read_epochs(spark, winners, WINNERS)
-    last = w.groupBy("table_name", "id").agg(F.max_by("status", "request_id").alias("_new"))
-    joined = base.join(last, ["table_name", "id"], "left")
-    new = F.when(
-        F.col("table_name") == "payouts",
-        F.when((F.col("_new") == "completed") & (F.col("status") == "pending"), F.lit("completed")).otherwise(
-            F.col("status")),
-    ).otherwise(F.coalesce(F.col("_new"), F.col("status")))
-    return joined.select("table_name", "id", new.alias("status"))
+                  publishing(spark, out, write), f"{out}/_checkpoint")
+    after = Tables(spark, [*([out] if finished_changes(spark, out) else []), *folder_list(data_dir)])
+    ledgers = [getattr(after, name).select(F.lit(name).alias("table_name"), "id", "status") for name, _ in LEDGER_TARGETS.values()]
+    return reduce(DataFrame.unionByName, ledgers)

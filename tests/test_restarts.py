@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from shiftwise.plans.ingest import record_attendance_incremental
+from shiftwise.sources.tables import Tables
 from shiftwise.streaming.attendance import live_status, recorded_rows, run_attendance_stream
 from shiftwise.streaming.ledgers import stream_audit_log
 
@@ -80,5 +81,6 @@ def test_incremental_recording_resumes(spark, tiny):
     resumed = sorted(tuple(r) for r in record_attendance_incremental(spark, folder, out=out).collect())
     fresh = sorted(tuple(r) for r in record_attendance_incremental(spark, folder).collect())
     assert resumed == fresh
+    assert Tables(spark, [out, folder]).attendance.count() == Tables(spark, folder).attendance.count() + len(resumed)
     ids = [r[0] for r in resumed]
     assert len(ids) == len(set(ids))
