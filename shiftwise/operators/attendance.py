@@ -6,8 +6,8 @@ employee's previous valid punch.  A clock-out stores overtime or holiday hours
 computed from the employee's last clock-in and shift end.  The same rules give
 the quarantine of refused punches.
 
-Scale notes: raw punches are repartitioned once by (employee, minute), so even a
-shared account's busiest day is spread over many tasks; duplicate deliveries are
+Scale notes: raw punches are repartitioned once by employee, a very large account by
+minute too, so even its busiest day is spread over many tasks; duplicate deliveries are
 identical rows, so they are removed inside that partitioning, and both ordered
 scans reuse it (see ``operators.sequence``).  Holidays are a set of
 calendar dates (bounded by the calendar) and are broadcast.  Employees are joined
@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shiftwise.functions.clock import at_time_of_day, epoch_seconds, is_sunday, ntz, seconds_between, time_of_day_seconds
+from shiftwise.functions.clock import at_time_of_day, is_sunday, ntz, seconds_between, time_of_day_seconds
 from shiftwise.functions.geo import SITE_LAT, SITE_LNG, SITE_RADIUS_KM, haversine_km, located
 from shiftwise.functions.numbers import stored_hours
-from shiftwise.operators.sequence import Carry, scan
+from shiftwise.operators.sequence import Carry, scan, time_slot
 
 ATTENDANCE_COLUMNS = [
     "id",
@@ -51,16 +51,6 @@ REASONS = (
 ORDER = ["ts", "id"]
 
 
-def time_slot(ts: Column) -> Column:
-    """Bucket of the ordered scans: the minute of the punch; rows without a time come first.
-
-    A minute bounds what one account can put into a task, and one account has no more
-    slots than the calendar has minutes.  The slot is never null, so joins on it add no filter
-    that would keep Spark from reusing a shuffle.
-    """
-    return F.coalesce(F.floor(epoch_seconds(ts) / 60), F.lit(-(1 << 62)))
-
-
 def employee_roles(employees: DataFrame) -> DataFrame:
     """Employees with role exactly 'employee': id and shift end, the only terms ingest needs."""
     return employees.where(F.col("role") == "employee").select(
@@ -168,7 +158,7 @@ def distinct_by_slot(punches: DataFrame) -> DataFrame:
     those columns first lets the duplicate removal and both ordered scans share one
     shuffle instead of a separate shuffle on the punch id.
     """
-    slotted = punches.withColumn("_slot", time_slot(F.col("ts")))
+    slotted = punches.withColumn("_slot", time_slot(punches))
     return slotted.repartition("employee_id", "_slot").dropDuplicates(["employee_id", "_slot", "id"])
 
 
@@ -314,7 +304,8 @@ def restate_attendance(attendance: DataFrame, employees: DataFrame, holidays: Da
     clocked = F.coalesce(
         F.col("ts").isNotNull() & F.col("employee_id").isNotNull() & F.col("action").isin("in", "out"), F.lit(False))
     previous = Carry("_previous", F.struct("action", "ts"))
-    rows = scan(old.where(clocked), "employee_id", time_slot(F.col("ts")), ORDER, [previous])
+    rows = old.where(clocked)
+    rows = scan(rows, "employee_id", time_slot(rows), ORDER, [previous])
     rows = rows.withColumn("in_ts", F.when(F.col("_previous.action") == "in", F.col("_previous.ts")))
     rows = rows.join(employee_roles(employees).withColumn("_is_emp", F.lit(True)), "employee_id", "left")
     rows = shift_hours(flag_days(rows, holidays))
@@ -369,7 +360,7 @@ def with_last_in(attendance: DataFrame, since=None, before=None, keep: tuple[str
     found = scan(
         rows,
         key="employee_id",
-        bucket=time_slot(F.col("ts")),
+        bucket=time_slot(rows),
         order=["ts", "_outs_first", "id"],
         carries=[Carry("last_in", F.when((F.col("action") == "in") & F.col("ts").isNotNull(), F.struct("ts", "id")))],
         initial=initial,

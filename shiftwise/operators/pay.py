@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from shiftwise.functions.clock import seconds_between
 from shiftwise.functions.periods import in_period, within
 from shiftwise.functions.numbers import EXACT, HOURS2, MONEY, hours_from_seconds, money, percent_of, zero
-from shiftwise.operators.attendance import time_slot, with_last_in
+from shiftwise.operators.attendance import with_last_in
 from shiftwise.operators.broadcast import with_single_row
+from shiftwise.operators.sequence import time_slot
 
 # Contribution rates in percent used when settings do not name them.
 DEFAULT_RATES = {"etf_rate": "3.00", "epf_employee_rate": "8.00", "epf_employer_rate": "12.00"}
@@ -287,7 +288,7 @@ def running_statement_scan(rows: DataFrame, key: Sequence[str] = ("employee_id",
     """
     order = ["ts", "id"]
     # Dealt out anew even where a join has already gathered each employee's rows in one task.
-    rows = rows.withColumn("_slot", time_slot(F.col("ts"))).repartition(*key, "_slot")
+    rows = rows.withColumn("_slot", time_slot(rows, key[0])).repartition(*key, "_slot")
     w = Window.partitionBy(*key, "_slot").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,8 +4,9 @@ Clock rules look at an employee's punches in time order: the previous valid
 action, the last clock-in, running sums.  A plain window partitioned by employee
 would put a shared account (a front-desk kiosk can carry a large share of all
 punches) into one task.  ``scan`` instead partitions the window by
-(employee, bucket), a short span of time or of ids, and carries each value across
-buckets with a small seed table built from per-bucket summaries:
+(employee, bucket) and carries each value across buckets with a small seed table built from
+per-bucket summaries.  Only such large accounts are cut into several buckets (``time_slot``),
+so everybody else costs one summary row:
 
 1. within a bucket, an ordinary window gives the value from earlier rows of the bucket;
 2. a map-side-combined aggregate reduces every (key, bucket) to one summary row;
@@ -25,6 +26,35 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftwise.functions.clock import epoch_seconds
+
+
+#: Rows of one key that a task puts in order with ease; at most so many larger keys are cut up.
+#: Any key beyond these has less than that part of all rows.
+BUSY_ROWS, BUSY_KEYS = 1_000_000, 1_000
+
+
+def busy_keys(rows: DataFrame, key: str) -> list:
+    """The keys with the most rows, if they have more than ``BUSY_ROWS``.
+
+    A table too small to hold that many rows (at eight bytes each) isn't counted.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 8 * BUSY_ROWS:
+        return []
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > BUSY_ROWS)
+    return [r[0] for r in counts.orderBy(F.desc("count")).limit(BUSY_KEYS).collect()]
+
+
+def time_slot(rows: DataFrame, key: str = "employee_id", ts: str = "ts") -> Column:
+    """Bucket of the ordered scans: the minute of a row of a busy key, and one for all rows of any other.
+
+    A minute bounds what one account can put into a task.  Rows without a time come first.  The slot is
+    never null, so joins on it add no filter that would keep Spark from reusing a shuffle.
+    """
+    minute = F.coalesce(F.floor(epoch_seconds(F.col(ts)) / 60), F.lit(-(1 << 62)))
+    busy = busy_keys(rows, key)
+    return F.when(F.col(key).isin(busy), minute).otherwise(F.lit(0).cast("long")) if busy else F.lit(0).cast("long")
+
 
 @dataclass(frozen=True)
 class Carry:

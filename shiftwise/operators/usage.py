@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.clock import epoch_seconds, ntz
 from shiftwise.functions.geo import located
-from shiftwise.operators.attendance import time_slot
-from shiftwise.operators.sequence import Carry, scan
+from shiftwise.operators.sequence import Carry, scan, time_slot
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -55,7 +54,7 @@ def shared_devices(punches: DataFrame, devices: DataFrame, window_seconds: int)
     """
     rows = with_devices(punches.where(F.col("employee_id").isNotNull()), devices).where(F.col("device_id").isNotNull())
     rows = rows.select("device_id", "id", "employee_id", "ts")
-    rows = scan(rows, "device_id", time_slot(F.col("ts")), ["ts", "id"], [Carry("previous", F.struct("employee_id", "ts"))])
+    rows = scan(rows, "device_id", time_slot(rows, "device_id"), ["ts", "id"], [Carry("previous", F.struct("employee_id", "ts"))])
     quick = F.col("ts") <= F.timestamp_add("SECOND", F.lit(window_seconds), F.col("previous.ts"))
     handover = F.count(F.when((F.col("previous.employee_id") != F.col("employee_id")) & quick, 1))
     people = rows.groupBy("device_id", "employee_id").agg(
@@ -82,7 +81,7 @@ def site_moves(attendance: DataFrame) -> DataFrame:
     """
     clocked = attendance.where(F.col("employee_id").isNotNull() & F.col("ts").isNotNull() & F.col("action").isin("in", "out"))
     states = clocked.groupBy("employee_id", "ts").agg(F.max_by("action", "id").alias("action"))
-    states = scan(states, "employee_id", time_slot(F.col("ts")), ["ts"], [Carry("_before", F.col("action"))])
+    states = scan(states, "employee_id", time_slot(states), ["ts"], [Carry("_before", F.col("action"))])
     was_in = F.coalesce(F.col("_before") == "in", F.lit(False))
     is_in = F.col("action") == "in"
     return states.where(was_in != is_in).select("employee_id", "ts", F.when(is_in, 1).otherwise(-1).alias("change"))

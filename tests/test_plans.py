@@ -4,7 +4,7 @@ import pytest
 
 import oracle
 from shiftwise.functions.periods import trailing_month
-from shiftwise.operators import pay
+from shiftwise.operators import pay, sequence
 from shiftwise.operators.attendance import classify_punches, clock_state, shift_pairs
 from shiftwise.operators.reports import recent_attendance
 from shiftwise.plans import pay_sql, payroll
@@ -89,8 +89,9 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, sf001):
 
 
 @pytest.mark.parametrize("name", ["classify_punches", "running_statement", "payroll_register"])
-def test_large_accounts_are_spread_over_tasks(spark, tiny, monkeypatch_conf, name):
+def test_large_accounts_are_spread_over_tasks(spark, tiny, monkeypatch_conf, monkeypatch, name):
     """Without broadcasts, rows that are put in order by time were dealt out by employee and minute."""
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 20)
     monkeypatch_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch_conf("spark.sql.adaptive.enabled", "false")
     lines = _plan(_jobs(spark, tiny)[name]).split("\n")
@@ -102,8 +103,17 @@ def test_large_accounts_are_spread_over_tasks(spark, tiny, monkeypatch_conf, nam
 
 
 @pytest.mark.parametrize("name", ["classify_punches", "running_statement"])
-def test_summaries_reuse_the_shuffle_of_the_rows(spark, tiny, monkeypatch_conf, name):
+def test_summaries_reuse_the_shuffle_of_the_rows(spark, tiny, monkeypatch_conf, monkeypatch, name):
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 20)
     monkeypatch_conf("spark.sql.adaptive.enabled", "false")
     plan = _plan(_jobs(spark, tiny)[name])
     assert plan.count("REPARTITION_BY_COL") == 2  # where it is made, and where it is named as reused
     assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["classify_punches", "payroll_register", "running_statement", "shift_pairs"])
+def test_cutting_large_accounts_changes_no_row(spark, odd, monkeypatch, name):
+    whole = _jobs(spark, odd)[name].drop("_slot").collect()
+    monkeypatch.setattr(sequence, "BUSY_ROWS", 20)
+    assert len(sequence.busy_keys(Tables(spark, odd).attendance, "employee_id")) > 1
+    assert sorted(map(str, _jobs(spark, odd)[name].drop("_slot").collect())) == sorted(map(str, whole))
