@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shiftwise.llm.tables import filled
+from shiftwise.llm.tables import filled, unused
 
 #: Kinds of the fixed patterns, in the order in which spans that start together are listed.
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -28,6 +27,12 @@ PATTERNS = {
 ANY = "[0-9@]"
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+#: A block of text: so many characters, and on to the next place that no span can lie across. That is after a
+#: sign that no pattern has, between two words, or after a character beyond ASCII.
+BLOCK = (
+    r"[\s\S]{1,1000}+[\s\S]*?"
+    r"(?:(?<=[\x00-\x1F,;<>|])|(?<=[A-Za-z]\x20)(?=[A-Za-z])|(?<=[^\x00-\x7F])(?![A-Za-z])|\z)"
+)
 #: Names and endings that personal data of the kinds have.
 GAZETTEER = {
     "email": r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
@@ -95,41 +100,67 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, "+").when(no, "-").otherwise("0")
 
 
-def _described(text: Column, kind: str, rank: int) -> Callable[[Column], Column]:
-    """Step that adds labelers' votes and classifier features to a match of ``kind``."""
+def _described(found: Column, text: Column, lead: Column, kind: str, rank: int) -> Column:
+    """Add labelers' votes and classifier features to the matches of ``kind``; ``lead`` stands before ``text``.
 
-    def describe(span: Column) -> Column:
-        match, base = span["match"], _passes(kind, span["match"])
+    In steps, so that nothing is worked out twice for a match.
+    """
+
+    def surrounded(span: Column) -> Column:
         begin = F.greatest(span["start"] - REACH, F.lit(0))
         before = F.substring(text, begin + 1, span["start"] - begin)
-        after = F.substring(text, span["stop"] + 1, F.lit(1))
-        known = match.rlike(GAZETTEER[kind]) if kind in GAZETTEER else F.lit(False)
-        touching = before.rlike(r"[\w.]$") | after.rlike(r"\w")
-        cue = _vote(before.rlike(FOR), before.rlike(AGAINST))
+        return F.struct(
+            span["start"].alias("start"), span["stop"].alias("stop"), span["match"].alias("match"),
+            F.when(span["start"] < REACH, F.concat(F.substring(lead, span["start"] + 1, F.lit(REACH)), before)).otherwise(before).alias("before"),
+            F.substring(text, span["stop"] + 1, F.lit(1)).alias("after"),
+            _passes(kind, span["match"]).alias("base"),
+        )
+
+    def judged(span: Column) -> Column:
+        touching = span["before"].rlike(r"[\w.]$") | span["after"].rlike(r"\w")
+        known = span["match"].rlike(GAZETTEER[kind]) if kind in GAZETTEER else F.lit(False)
+        return F.struct(
+            span["start"].alias("start"), span["stop"].alias("stop"), span["base"].alias("base"), touching.alias("touching"),
+            known.alias("known"), _vote(span["before"].rlike(FOR), span["before"].rlike(AGAINST)).alias("cue"),
+            F.least(F.length(span["match"]), F.lit(40)).cast("string").alias("length"),
+        )
+
+    def described(span: Column) -> Column:
+        base, touching, cue = span["base"], span["touching"], span["cue"]
         rule = _vote(base, ~base) if kind in BASE_KINDS else F.lit("0")
-        gazetteer = _vote(known, ~known) if kind in GAZETTEER else F.lit("0")
+        gazetteer = _vote(span["known"], ~span["known"]) if kind in GAZETTEER else F.lit("0")
         features = F.array(
-            F.concat(F.lit(f"{kind} length "), F.least(F.length(match), F.lit(40)).cast("string")),
+            F.concat(F.lit(f"{kind} length "), span["length"]),
             F.concat(F.lit(f"{kind} passes "), base.cast("string")),
             F.concat(F.lit("cue "), cue),
             F.concat(F.lit("touching "), touching.cast("string")),
         )
-        votes = F.concat(rule, gazetteer, cue, _vote(~touching, touching))
         return F.struct(
-            span["start"].alias("start"), F.lit(rank).alias("rank"), span["stop"].alias("stop"),
-            F.lit(kind).alias("kind"), base.alias("base"), votes.alias("votes"), features.alias("features"),
+            span["start"].alias("start"), F.lit(rank).alias("rank"), span["stop"].alias("stop"), F.lit(kind).alias("kind"),
+            base.alias("base"), F.concat(rule, gazetteer, cue, _vote(~touching, touching)).alias("votes"), features.alias("features"),
         )
 
-    return describe
+    return F.transform(F.transform(F.transform(found, surrounded), judged), described)
+
+
+def blocks(text: Column) -> Column:
+    """The text in blocks, so that the time spent on a match doesn't grow with the text."""
+    return F.regexp_extract_all(text, F.lit(BLOCK), F.lit(0))
 
 
-def candidates(text: Column) -> Column:
-    """All spans that may be personal data, with labelers' votes and features for the classifier.
+def candidates(parts: Column) -> Column:
+    """For each block, all spans that may be personal data, with labelers' votes and features for the classifier.
 
-    The labelers are the kind's own rule, a gazetteer, the words before the span and what it touches.
+    Places count from the start of the block. The labelers are the kind's own rule, a gazetteer, the words
+    before the span and what it touches.
     """
-    found = F.concat(*(F.transform(_matches(text, kind), _described(text, kind, rank)) for rank, kind in enumerate(PATTERNS)))
-    return F.when(text.rlike(ANY), found).otherwise(F.array().cast(CANDIDATE))
+
+    def search(part: Column, i: Column) -> Column:
+        lead = F.when(i > 0, F.right(F.get(parts, i - 1), F.lit(REACH))).otherwise("")
+        found = F.concat(*(_described(_matches(part, kind), part, lead, kind, rank) for rank, kind in enumerate(PATTERNS)))
+        return F.when(part.rlike(ANY), found).otherwise(F.array().cast(CANDIDATE))
+
+    return F.transform(parts, search)
 
 
 @dataclass
@@ -169,7 +200,8 @@ def learn_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
     Counts are summed by votes and feature, so the driver sees a table whose size is fixed by the
     number of labelers and features.
     """
-    found = docs.select(F.explode(candidates(filled(text_col))).alias("c")).select("c.votes", F.explode("c.features").alias("feature"))
+    parts = docs.select(blocks(filled(text_col)).alias("parts"))
+    found = parts.select(F.explode(F.flatten(candidates(F.col("parts")))).alias("c")).select("c.votes", F.explode("c.features").alias("feature"))
     counts = [(r.votes, r.feature, r["count"]) for r in found.groupBy("votes", "feature").count().collect()]
     votes: dict[str, int] = defaultdict(int)
     for pattern, feature, n in counts:
@@ -186,8 +218,8 @@ def learn_spans(docs: DataFrame, text_col: str = "text") -> SpanModel:
     return SpanModel(math.log(yes / no), weights)
 
 
-def with_spans(df: DataFrame, text: Column, model: SpanModel, name: str) -> DataFrame:
-    """Add column ``name``: the spans of personal data in ``text``, sorted by start and kind.
+def with_spans(df: DataFrame, parts: str, model: SpanModel, name: str) -> DataFrame:
+    """Add column ``name``: for each block in column ``parts``, its spans of personal data, sorted by start and kind.
 
     Spans of the fixed patterns always stay; other candidates need odds above one and may not
     overlap a fixed span.
@@ -197,16 +229,31 @@ def with_spans(df: DataFrame, text: Column, model: SpanModel, name: str) -> Data
     def likely(span: Column) -> Column:
         return F.aggregate(span["features"], F.lit(model.prior), lambda a, f: a + F.coalesce(F.try_element_at(weights, f), F.lit(0.0))) > 0
 
-    found, base = F.col("_candidates"), F.col("_base")
-    added = F.filter(
-        found, lambda s: ~s["base"] & ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])) & likely(s)
-    )
-    return (  # column by column, so that no text is searched twice
-        df.withColumn("_candidates", candidates(text))
-        .withColumn("_base", F.filter(found, lambda s: s["base"]))
-        .withColumn(name, F.when(F.size(found) == 0, found).otherwise(F.array_sort(F.concat(base, added))))
-        .drop("_candidates", "_base")
-    )
+    def chosen(block: Column) -> Column:
+        found, base = block["found"], block["base"]
+        added = F.filter(
+            found, lambda s: ~s["base"] & ~F.exists(base, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])) & likely(s)
+        )
+        return F.when(F.size(found) == 0, found).otherwise(F.array_sort(F.concat(base, added)))
+
+    split = F.transform(F.col(name), lambda found: F.struct(found.alias("found"), F.filter(found, lambda s: s["base"]).alias("base")))
+    # Column by column, so that no text is searched twice.
+    return df.withColumn(name, candidates(F.col(parts))).withColumn(name, split).withColumn(name, F.transform(name, chosen))
+
+
+def _placed(parts: Column, spans: Column) -> Column:
+    """The spans of all blocks in one list, with places in the whole text."""
+
+    def add(state: Column, part: Column) -> Column:
+        return F.struct((state["at"] + F.length(part)).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate(parts, start, add, lambda s: s["starts"])
+
+    def move(found: Column, at: Column) -> Column:
+        return F.transform(found, lambda s: s.withField("start", s["start"] + at).withField("stop", s["stop"] + at))
+
+    return F.flatten(F.zip_with(spans, starts, move))
 
 
 def printed(spans: Column) -> Column:
@@ -221,8 +268,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeated rows are searched alike.
     """
     model = learn_spans(docs, text_col)
-    texts = docs.select(F.col(id_col), filled(text_col).alias("_text"))
-    return with_spans(texts, F.col("_text"), model, "found").select(id_col, "found")
+    texts = docs.select(F.col(id_col), blocks(filled(text_col)).alias("_parts"))
+    return with_spans(texts, "_parts", model, "_spans").select(id_col, _placed(F.col("_parts"), F.col("_spans")).alias("found"))
 
 
 def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -231,17 +278,21 @@ def redact(docs: DataFrame, text_col: str = "text") -> DataFrame:
     Of spans that overlap, the first gives its name and all are removed.
     """
     model = learn_spans(docs, text_col)
-    text = F.col(text_col)
-
-    def cut(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(
-            F.greatest(state["at"], span["stop"]).alias("at"),
-            F.when(fresh, F.concat(state["done"], gap, F.lit("<"), span["kind"], F.lit(">"))).otherwise(state["done"]).alias("done"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    whole = F.aggregate(F.col("_spans"), start, cut, lambda s: F.concat(s["done"], F.substring(text, s["at"] + 1, F.length(text))))
-    spans = with_spans(docs, filled(text_col), model, "_spans")
-    return spans.withColumn(text_col, F.when(F.size("_spans") > 0, whole).otherwise(text)).drop("_spans")
+    parts, spans = unused(docs, "_parts"), unused(docs, "_spans")
+
+    def cleared(part: Column, found: Column) -> Column:
+        def cut(state: Column, span: Column) -> Column:
+            fresh = span["start"] >= state["at"]
+            gap = F.substring(part, state["at"] + 1, span["start"] - state["at"])
+            return F.struct(
+                F.greatest(state["at"], span["stop"]).alias("at"),
+                F.when(fresh, F.concat(state["done"], gap, F.lit("<"), span["kind"], F.lit(">"))).otherwise(state["done"]).alias("done"),
+            )
+
+        start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+        whole = F.aggregate(found, start, cut, lambda s: F.concat(s["done"], F.substring(part, s["at"] + 1, F.length(part))))
+        return F.when(F.size(found) > 0, whole).otherwise(part)
+
+    found = with_spans(docs.withColumn(parts, blocks(filled(text_col))), parts, model, spans)
+    whole = F.array_join(F.zip_with(parts, spans, cleared), "")
+    return found.withColumn(text_col, F.when(F.col(text_col).isNotNull(), whole)).drop(parts, spans)

@@ -26,6 +26,8 @@ REVISIT_FROM = 100
 PACKAGE = 1 << 28
 #: Index entries that one task reads together.
 TOGETHER = 2000
+#: Compressed bytes that a task reads from the packages, about.
+READ = 1 << 26
 WARC, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 RECORD_ID = re.compile(r"<urn:record:(-?\d+)>")
 #: Signatures and fixed parts of a ZIP file's end, of its 64-bit end and of where that lies, and of a member's entries.
@@ -215,4 +217,6 @@ def read_packages(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     )
     types = "id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
     entries = packages.select("path").repartition("path").mapInArrow(listed, "path string, part long, offset long, length long")
-    return entries.repartition("path", "part").sortWithinPartitions("path", "offset").mapInArrow(read, types + ", payload binary" * with_payload)
+    entries = staged(entries, "record-places")
+    tasks = 1 + (entries.agg(F.sum("length")).first()[0] or 0) // READ
+    return entries.repartition(tasks, "path", "part").sortWithinPartitions("path", "offset").mapInArrow(read, types + ", payload binary" * with_payload)

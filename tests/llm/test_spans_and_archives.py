@@ -1,9 +1,13 @@
 import gzip
 import hashlib
+import itertools
 import json
+import math
 import re
 import tempfile
+import time
 import zipfile
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +52,37 @@ def test_fixed_spans_match_plain_patterns(spark, documents):
     assert "credential" in rows[-5].all
 
 
+def test_blocks_change_no_span(spark, documents, monkeypatch):
+    made_up = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(PERSONAL + [" and, so ".join(PERSONAL[:5]) * 9])], "doc_id long, text string")
+    docs = documents.select("doc_id", "text").unionByName(made_up)
+    whole = {r.doc_id: r.found for r in pii.find_personal_data(docs).collect()}
+    kept = {r.doc_id: r.text for r in pii.redact(docs).collect()}
+    monkeypatch.setattr(pii, "BLOCK", pii.BLOCK.replace("1000", "40"))
+    assert {r.doc_id: r.found for r in pii.find_personal_data(docs).collect()} == whole
+    assert {r.doc_id: r.text for r in pii.redact(docs).collect()} == kept
+
+
+def test_long_tables_of_numbers_take_seconds(spark):
+    text = "\n".join(f"{i:07}, +1 257 555 {i % 10000:04}; a{i}@b.example" for i in range(34_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = pii.find_personal_data(docs).select(pii.printed(F.filter("found", lambda s: s["base"]))).first()[0]
+    assert time.monotonic() - began < 100
+    assert found == _plain(text)
+
+
+def test_reliabilities_follow_labelers_that_agree():
+    """Made-up votes: three labelers are right nine times in ten, the last one votes at random."""
+    votes, right = defaultdict(int), defaultdict(int)
+    for personal in (True, False):
+        for pattern in itertools.product("+-", repeat=4):
+            n = round(10_000 * math.prod(0.9 if (v == "+") == personal else 0.1 for v in pattern[:3]) / 2)
+            votes["".join(pattern)] += n
+            right["".join(pattern)] += n * personal
+    chance = pii.reliabilities(votes)
+    assert max(abs(chance[v] - right[v] / votes[v]) for v in votes) < 0.05
+
+
 def test_redaction_keeps_the_rest(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*PERSONAL[:3], "nothing", None])], "doc_id long, text string")
     texts = [r.text for r in pii.redact(docs).orderBy("doc_id").collect()]
