@@ -6,7 +6,6 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -193,7 +192,7 @@ def _neighbours(coded: DataFrame, symbols: dict[bytes, int], classes: np.ndarray
             ends = np.concatenate([[0], 2 * np.cumsum(np.bincount(codes[at], minlength=len(words)))]).astype(np.int32)
             found = pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(cells.tobytes())])
             columns = [pa.array(words, pa.binary()), pa.array([batch["chunk"][0].as_py()] * len(words)), pa.array(range(len(words)), pa.int32()), found]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "chunk", "place", "beside"])
+            yield from slices([pa.RecordBatch.from_arrays(columns, ["word", "chunk", "place", "beside"])], 10_000)
 
     return coded.select("chunk", "size", "codes", "words").mapInArrow(run, "word binary, chunk long, place int, beside binary")
 
@@ -201,41 +200,47 @@ def _neighbours(coded: DataFrame, symbols: dict[bytes, int], classes: np.ndarray
 def _word_classes(neighbours: DataFrame, uses: dict[bytes, int], symbols: dict[bytes, int], classes: np.ndarray, moves: np.ndarray) -> DataFrame:
     """Give every word the class in which its neighbours' classes are likeliest; frequent words keep theirs.
 
-    Returns a row for each word and chunk. ``n`` is the word's count in one of its rows, and null in the others.
+    Returns a row for each word and chunk. One of a word's rows has the ``word`` and its count ``n``; they are null
+    in the others. A task adds up the uses of a word as they arrive, and holds only the sums and the word's places.
     """
     links, weight = np.log(moves + 0.1), np.log(moves.sum(axis=0) + 1)
+    width = 2 * CLASSES
 
-    def settled(rows: pa.RecordBatch) -> pa.RecordBatch:
-        coded = rows["word"].dictionary_encode()
-        words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        lengths = pc.binary_length(rows["beside"]).to_numpy()
-        cells = np.frombuffer(b"".join(rows["beside"].to_pylist()), np.uint8)
-        width = 2 * CLASSES
-        sums = np.bincount(np.repeat(word, lengths) * width + cells, minlength=len(words) * width).reshape(-1, 2, CLASSES)
-        before, after = sums[:, 0], sums[:, 1]
+    def settled(words: list[bytes], sums: np.ndarray, rows: list[pa.RecordBatch], word: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows of whole words; ``word`` is the place in ``words`` of each of the last rows, and those before are of the first word."""
+        before, after = sums[:, :CLASSES], sums[:, CLASSES:]
         n = before.sum(axis=1)
         gain = after @ links.T + before @ links - 2 * n[:, None] * weight
         own = _symbols_of(words, symbols)
         gain[np.arange(len(words)), classes[own]] += STAY
         best = np.where(own < len(symbols), classes[own], gain.argmax(axis=1))
         n = np.array([uses.get(w, k) for w, k in zip(words, n.tolist(), strict=True)], np.int64)
-        first = np.diff(word, prepend=-1) != 0
-        columns = [rows["word"], rows["chunk"], rows["place"], pa.array(best[word], pa.int32()), pa.array(n[word], mask=~first)]
-        return pa.RecordBatch.from_arrays(columns, ["word", "chunk", "place", "class", "n"])
+        found = pa.Table.from_batches(rows).combine_chunks()
+        word = np.concatenate([np.zeros(len(found) - len(word), word.dtype), word])
+        named = pa.array(word, mask=np.diff(word, prepend=-1) == 0)
+        columns = [pa.array(words, pa.binary()).take(named), found["chunk"], found["place"], pa.array(best[word], pa.int32()), pa.array(n).take(named)]
+        yield from pa.table(columns, ["word", "chunk", "place", "class", "n"]).to_batches(10_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []  # rows of the last word, which can go on in the next batch
-        for batch in chain(batches, [None]):
-            if batch is None or not len(batch):
-                continue
-            last = batch["word"][-1]
-            start = pc.index(batch["word"], last).as_py()
-            if start or (held and held[-1]["word"][-1] != last):
-                yield settled(pa.concat_batches([*held, batch.slice(0, start)]))
+        last, rest, held = None, None, []  # the last word, which can go on in the next batch, with its sums and places
+        for batch in slices(batches, 2000):
+            coded = batch["word"].dictionary_encode()
+            words, word = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+            lengths, cells = pc.binary_length(batch["beside"]).to_numpy(), np.frombuffer(b"".join(batch["beside"].to_pylist()), np.uint8)
+            sums = np.bincount(np.repeat(word, lengths) * width + cells, minlength=len(words) * width).reshape(-1, width)
+            if words[0] == last:
+                sums[0] += rest
+            elif held:
+                yield from settled([last], rest[None], held, word[:0])
                 held = []
-            held.append(batch.slice(start))
+            places, start = batch.select(["chunk", "place"]), int(np.searchsorted(word, len(words) - 1))
+            if start:
+                yield from settled(words[:-1], sums[:-1], [*held, places.slice(0, start)], word[:start])
+                held = []
+            held.append(places.slice(start))
+            last, rest = words[-1], sums[-1].copy()
         if held:
-            yield settled(pa.concat_batches(held))
+            yield from settled([last], rest[None], held, word[:0])
 
     rows = neighbours.repartition("word").sortWithinPartitions("word")
     return staged(rows.mapInArrow(run, "word binary, chunk long, place int, class int, n long"), "word-classes", compression="zstd")
