@@ -336,13 +336,24 @@ def rejected_punches(classified: DataFrame) -> DataFrame:
     )
 
 
-def with_last_in(attendance: DataFrame, since=None, before=None, keep: tuple[str, ...] = ()) -> DataFrame:
+def monthly_clock_ins(attendance: DataFrame) -> DataFrame:
+    """Each employee's latest clock-in of every calendar month: employee_id, month and ``last_in`` (ts and id)."""
+    rows = attendance.where((F.col("action") == "in") & F.col("employee_id").isNotNull() & F.col("ts").isNotNull())
+    return rows.groupBy("employee_id", F.trunc(F.to_date("ts"), "month").alias("month")).agg(
+        F.max(F.struct("ts", "id")).alias("last_in"))
+
+
+def with_last_in(
+    attendance: DataFrame, since=None, before=None, keep: tuple[str, ...] = (), clock_ins: DataFrame | None = None
+) -> DataFrame:
     """Add ``last_in`` (ts and id) to attendance rows: the employee's latest clock-in before a clock-out.
 
     It lies at a strictly earlier second; of clock-ins at that second the greatest id
     wins.  ``since`` and ``before`` optionally limit the rows; clock-ins are looked up
     over all history, reduced to one latest clock-in per employee before the
     window so the scan only covers the period.  ``keep`` names extra columns to carry.
+    With ``clock_ins``, as ``monthly_clock_ins`` returns them for all months before that of
+    ``since``, no attendance from before that month is read.
     """
     rows = attendance.where(F.col("employee_id").isNotNull()).select(
         "id", "employee_id", "ts", "action", "is_holiday", "is_sunday", *keep
@@ -350,6 +361,10 @@ def with_last_in(attendance: DataFrame, since=None, before=None, keep: tuple[str
     initial = None
     if since is not None:
         history = rows.where((F.col("ts") < ntz(since)) & (F.col("action") == "in"))
+        if clock_ins is not None:
+            month = since.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+            history = history.where(F.col("ts") >= ntz(month)).select("employee_id", "ts", "id").unionByName(
+                clock_ins.where(F.col("month") < F.lit(month.date())).select("employee_id", "last_in.ts", "last_in.id"))
         initial = history.groupBy("employee_id").agg(F.max(F.struct("ts", "id")).alias("last_in"))
         rows = rows.where(F.col("ts") >= ntz(since))
     if before is not None:

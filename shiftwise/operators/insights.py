@@ -143,7 +143,7 @@ def overtime_forecast(attendance: DataFrame, employees: DataFrame, leaves: DataF
 
 
 def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: float = SITE_LNG,
-                    radius_km: float = SITE_RADIUS_KM) -> DataFrame:
+                    radius_km: float = SITE_RADIUS_KM, shared: DataFrame | None = None) -> DataFrame:
     """Score every distinct punch for unusual time, place and rate.
 
     Components (each 0 when normal):
@@ -152,10 +152,12 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
                    minutes, on a 24-hour circle so night shifts are not odd); the
                    fewer punches there are, the more the deviation of all employees counts;
       place_score  distance from the site in units of the allowed radius, beyond it;
-      burst_score  extra punches by the same employee in the same minute;
+      burst_score  extra punches by the same employee in the same minute; of an account in
+                   ``shared`` (employee_id), which several people use, those beyond its busy minutes
+                   (the 99th percentile);
       shared_score two points per other employee punching from exactly the same
                    coordinates within the same minute (one phone clocking several
-                   people in).
+                   people in); shared accounts don't count as people.
     ``score`` is their sum; ``flagged`` marks scores of 3 or more.
     """
     p = punches.dropDuplicates(["id"]).where(F.col("employee_id").isNotNull())
@@ -177,14 +179,20 @@ def punch_anomalies(punches: DataFrame, site_lat: float = SITE_LAT, site_lng: fl
     dist = F.when(loc, haversine_km(F.col("latitude"), F.col("longitude"), site_lat, site_lng))
     place_score = F.coalesce(F.greatest(F.lit(0.0), dist / radius_km - 1.0), F.lit(0.0))
     per_minute = p.groupBy("employee_id", "_minute").agg(F.count(F.lit(1)).alias("_burst"))
-    p = p.join(per_minute, ["employee_id", "_minute"], "left")
-    coords = p.where(loc).groupBy(
+    if shared is None:
+        shared = punches.select("employee_id").limit(0)
+    shared = shared.distinct().withColumn("_shared", F.lit(True))
+    busy = per_minute.join(shared, "employee_id").groupBy("employee_id").agg(
+        F.percentile_approx("_burst", 0.99, 1000).alias("_usual_burst"))
+    p = p.join(per_minute, ["employee_id", "_minute"], "left").join(busy, "employee_id", "left")
+    coords = p.where(loc & F.col("_usual_burst").isNull()).groupBy(
         F.round("latitude", 6).alias("_lat"), F.round("longitude", 6).alias("_lng"), "_minute"
     ).agg(F.countDistinct("employee_id").alias("_people"))
     p = p.withColumn("_lat", F.round("latitude", 6)).withColumn("_lng", F.round("longitude", 6)).join(
         coords, ["_lat", "_lng", "_minute"], "left")
-    burst_score = (F.col("_burst") - 1).cast("double")
-    shared_score = (F.coalesce(F.col("_people") - 1, F.lit(0)) * 2).cast("double")
+    burst_score = F.greatest(F.col("_burst") - F.coalesce("_usual_burst", F.lit(1)), F.lit(0)).cast("double")
+    others = F.when(F.col("_usual_burst").isNull(), F.col("_people") - 1)
+    shared_score = (F.coalesce(others, F.lit(0)) * 2).cast("double")
     scored = p.select(
         "id", "employee_id", "ts", "action",
         F.round(time_score, 4).alias("time_score"),

@@ -60,16 +60,20 @@ def completed_payouts(payouts: DataFrame) -> DataFrame:
     return payouts.where(F.col("status") == "completed").groupBy("employee_id").agg(F.sum("amount").alias("payout"))
 
 
-def period_hours(attendance: DataFrame, bounds: tuple[datetime, datetime]) -> DataFrame:
+def period_hours(
+    attendance: DataFrame, bounds: tuple[datetime, datetime], clock_ins: DataFrame | None = None
+) -> DataFrame:
     """Per employee over ``lo <= ts < hi``: paired regular seconds, stored hours, last punches.
 
     Regular time pairs each in-period clock-out carrying neither day flag with the
     latest strictly earlier clock-in of any date (pair first, then filter), so a
     shift that began before the period counts in full.  Stored overtime and
-    holiday hours are summed over all in-period rows.
+    holiday hours are summed over all in-period rows.  ``clock_ins`` (see ``monthly_clock_ins``)
+    spares the attendance of earlier months.
     """
     lo, hi = bounds
-    rows = with_last_in(attendance, since=lo, before=hi, keep=("overtime_hours", "holiday_hours"))
+    rows = with_last_in(
+        attendance, since=lo, before=hi, keep=("overtime_hours", "holiday_hours"), clock_ins=clock_ins)
     return rows.groupBy("employee_id").agg(*hour_sums())
 
 
@@ -145,13 +149,14 @@ def pay_over_period(
     payouts: DataFrame | None,
     bounds: tuple[datetime, datetime],
     ids: DataFrame | None = None,
+    clock_ins: DataFrame | None = None,
 ) -> DataFrame:
     """Pay of every employee (or of ``ids``) over ``bounds``: terms, hours, totals and gross to net.
 
     Ledgers are aggregated to one row per employee before they are joined, so no
     join multiplies rows.
     """
-    hours = period_hours(attendance, bounds)
+    hours = period_hours(attendance, bounds, clock_ins)
     df = pay_terms(employees, ids).join(hours, "employee_id", "left").join(
         approved_advances(advances), "employee_id", "left"
     )
@@ -371,12 +376,20 @@ def requested_statements(
     """The running statement of every request (employee_id, start_date, end_date), each for its own range.
 
     Same rules as ``statement_rows``.  Running figures begin anew in each request, and a punch
-    appears in every request that covers it.
+    appears in every request that covers it.  Punches meet the requests by employee and month,
+    so none is paired with requests for other months.
     """
     key = ["employee_id", "start_date", "end_date"]
     requests = requests.select(*key).distinct()
     start, end = (F.col(c).cast("timestamp_ntz") for c in key[1:])
-    rows = attendance.join(requests, "employee_id").where((F.col("ts") >= start) & (F.col("ts") <= end))
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    by_month = requests.where("start_date <= end_date").withColumn("_month", F.explode(months))
+    rows = (
+        attendance.withColumn("_month", F.trunc(F.to_date("ts"), "month"))
+        .join(by_month, ["employee_id", "_month"])
+        .where((F.col("ts") >= start) & (F.col("ts") <= end))
+        .drop("_month")
+    )
     advance = (
         advances.where(F.col("status") == "approved")
         .join(requests, "employee_id")

@@ -319,11 +319,9 @@ def holiday_work_report(attendance: DataFrame, holidays: DataFrame) -> DataFrame
 def leave_overlaps(leaves: DataFrame) -> DataFrame:
     """Pairs of one employee's leaves (not rejected) whose inclusive date ranges overlap.
 
-    Interval join by shared day: each leave is listed under every date it covers
-    and pairs are formed only inside an (employee, date) bucket, so every pair that
-    is formed really overlaps — non-overlapping leaves of one employee are never
-    paired.  A pair is kept only on the first date it shares, so it appears once
-    without a distinct step.
+    Interval join by month: each leave is listed under every month it touches, and pairs are
+    formed inside an (employee, month) bucket.  A pair is kept only in the first month it
+    shares, so it appears once without a distinct step.
     """
     ok = (
         F.col("employee_id").isNotNull()
@@ -333,18 +331,19 @@ def leave_overlaps(leaves: DataFrame) -> DataFrame:
         & ~F.coalesce(F.col("status") == "rejected", F.lit(False))
     )
     rows = leaves.where(ok).select("id", "employee_id", "start_date", "end_date")
-    b = rows.withColumn("_d", F.explode(F.sequence("start_date", "end_date")))
+    months = F.sequence(F.trunc("start_date", "month"), F.trunc("end_date", "month"), F.expr("INTERVAL 1 MONTH"))
+    b = rows.withColumn("_month", F.explode(months))
     a = b.alias("a")
     c = b.alias("c")
     joined = a.join(
         c,
         (F.col("a.employee_id") == F.col("c.employee_id"))
-        & (F.col("a._d") == F.col("c._d"))
+        & (F.col("a._month") == F.col("c._month"))
         & (F.col("a.id") < F.col("c.id")),
     )
     first_shared = F.greatest(F.col("a.start_date"), F.col("c.start_date"))
     last_shared = F.least(F.col("a.end_date"), F.col("c.end_date"))
-    return joined.where(F.col("a._d") == first_shared).select(
+    return joined.where((F.col("a._month") == F.trunc(first_shared, "month")) & (first_shared <= last_shared)).select(
         F.col("a.employee_id").alias("employee_id"),
         F.col("a.id").alias("first_id"),
         F.col("c.id").alias("second_id"),

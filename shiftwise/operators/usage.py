@@ -30,14 +30,18 @@ def with_devices(punches: DataFrame, devices: DataFrame) -> DataFrame:
     return punches.dropDuplicates(["id"]).join(known, "id", "left")
 
 
+def shared_accounts(employees: DataFrame, accounts: Sequence[str]) -> DataFrame:
+    """``employee_id`` of the accounts that several people use, by user names in any case."""
+    return employees.where(F.lower("username").isin([a.lower() for a in accounts])).select(F.col("id").alias("employee_id"))
+
+
 def kiosk_usage(punches: DataFrame, employees: DataFrame, devices: DataFrame, accounts: Sequence[str]) -> DataFrame:
     """Per shared account and clock hour: punches, distinct devices and distinct punching spots.
 
     ``accounts`` are user names, compared without regard to case. Every punch counts, recorded or
     not. A spot is a pair of coordinates rounded to 4 decimals, about 10 m.
     """
-    shared = employees.where(F.lower("username").isin([a.lower() for a in accounts])).select(F.col("id").alias("employee_id"))
-    rows = with_devices(punches.join(shared, "employee_id", "left_semi"), devices)
+    rows = with_devices(punches.join(shared_accounts(employees, accounts), "employee_id", "left_semi"), devices)
     place = F.when(
         located(F.col("latitude"), F.col("longitude")), F.struct(F.round("latitude", 4).alias("lat"), F.round("longitude", 4).alias("lng"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftwise.operators import ledgers as m
+from shiftwise.operators.attendance import monthly_clock_ins
 from shiftwise.session import mark_complete, run_dir
 from shiftwise.sources.schemas import ADVANCE_STATUSES, LEAVE_STATUSES, schema
 from shiftwise.sources.sinks import read_table, write_replace, write_table
@@ -94,7 +95,8 @@ def monthly_close_sequence(
     """Close months in order: payslips, then settlement, carrying settled advances forward.
 
     After each month the new advance table is published as a change that later jobs see; a run
-    restarted on the same ``out`` folder resumes after the last closed month.
+    restarted on the same ``out`` folder resumes after the last closed month.  Attendance is read
+    whole once, for the latest clock-ins by month; each month's pay then reads that month alone.
     """
     from shiftwise.functions.periods import as_date
     from shiftwise.plans.payroll import payslip_pay
@@ -103,12 +105,16 @@ def monthly_close_sequence(
     t = Tables(spark, data_dir)
     out = out or run_dir(spark, "monthly_close_sequence")
     advances = t.advance_payments
+    clock_ins = None
     results = []
     for k, month_end in enumerate(month_ends):
         d = as_date(month_end).isoformat()
         month_dir = change_path(out, k)
         if not committed(spark, month_dir):
-            pay_rows = payslip_pay(t, advances, d)
+            if clock_ins is None:
+                path = f"{run_dir(spark, 'monthly_close_sequence')}/clock_ins"
+                clock_ins = read_table(spark, write_table(monthly_clock_ins(t.attendance), path))
+            pay_rows = payslip_pay(t, advances, d, clock_ins=clock_ins)
             settled = (F.col("advance") > 0) & (F.col("_net") >= F.col("advance"))
             summary = pay_rows.select(
                 F.lit(as_date(month_end)).alias("month_end"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shiftwise.functions.periods import as_date, in_period, month_to_date, statement_range, trailing_month
 from shiftwise.operators import pay
+from shiftwise.operators.attendance import monthly_clock_ins as clock_ins_by_month
 from shiftwise.operators.exports import (
     PAYROLL_CSV_COLUMNS,
     STATEMENT_CSV_COLUMNS,
@@ -25,7 +26,9 @@ STATEMENT_END = "2025-12-31"
 PAY_TERMS = ["hourly_rate", "ot_rate", "holiday_rate", "tax_rate"]
 
 
-def register_from(t, attendance: DataFrame, as_of, employees: DataFrame | None = None) -> DataFrame:
+def register_from(
+    t, attendance: DataFrame, as_of, employees: DataFrame | None = None, clock_ins: DataFrame | None = None
+) -> DataFrame:
     """Payroll register rows at ``as_of`` over the given attendance and employees."""
     rows = pay.pay_over_period(
         employees if employees is not None else t.employees,
@@ -34,11 +37,24 @@ def register_from(t, attendance: DataFrame, as_of, employees: DataFrame | None =
         t.advance_payments,
         t.payouts,
         trailing_month(as_of),
+        clock_ins=clock_ins,
     )
     return pay.register_rows(rows)
 
 
-def payroll_register(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF) -> DataFrame:
+def monthly_clock_ins(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Store each employee's latest clock-in of every month in the new folder ``out``.
+
+    Pay jobs that get the result read no attendance from before their period's month.  It has to be
+    made anew, in another folder, when punches of earlier months arrive late.
+    """
+    write_table(clock_ins_by_month(Tables(spark, data_dir).attendance), out)
+    return read_table(spark, out)
+
+
+def payroll_register(
+    spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF, clock_ins: DataFrame | None = None
+) -> DataFrame:
     """Payroll register as of a date, one row per employee with the employee role.
 
     Period: from as_of minus one month (clamped to month end) 00:00 to before
@@ -46,9 +62,10 @@ def payroll_register(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF) -
     with the latest earlier clock-in of any date; overtime and holiday hours are
     the stored figures.  Advances are all approved ones and payouts all completed
     ones, so the register subtracts all-time payouts from one month's pay.
+    ``clock_ins`` is the result of ``monthly_clock_ins``, if there is one.
     """
     t = Tables(spark, data_dir)
-    return register_from(t, t.attendance, as_of)
+    return register_from(t, t.attendance, as_of, clock_ins=clock_ins)
 
 
 def employer_cost_summary(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF) -> DataFrame:
@@ -76,9 +93,12 @@ def payslips(spark: SparkSession, data_dir: str, as_of=REGISTER_AS_OF, ids: Data
     return pay.payslip_rows(payslip_pay(t, t.advance_payments, as_of, ids))
 
 
-def payslip_pay(t, advances: DataFrame, as_of, ids: DataFrame | None = None) -> DataFrame:
+def payslip_pay(
+    t, advances: DataFrame, as_of, ids: DataFrame | None = None, clock_ins: DataFrame | None = None
+) -> DataFrame:
     """Month-to-date pay rows (exact and rounded) against the given advances."""
-    return pay.pay_over_period(t.employees, t.attendance, t.settings, advances, None, month_to_date(as_of), ids)
+    return pay.pay_over_period(
+        t.employees, t.attendance, t.settings, advances, None, month_to_date(as_of), ids, clock_ins)
 
 
 def running_statement(

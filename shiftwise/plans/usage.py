@@ -12,6 +12,9 @@ from shiftwise.session import run_dir
 from shiftwise.sources.sinks import read_table, write_table
 from shiftwise.sources.tables import Tables
 
+#: User names of the accounts that several people use.
+KIOSKS = ("frontdesk.kiosk",)
+
 KIOSK_USAGE_SQL = """
 WITH p AS (
   SELECT DISTINCT ON (id) id, employee_id, ts, latitude, longitude FROM punches
@@ -55,7 +58,7 @@ FROM hours JOIN peaks USING (hour) LEFT JOIN stays ON a < hour + INTERVAL 1 HOUR
 """
 
 
-def kiosk_usage_report(spark: SparkSession, data_dir: str, accounts: Sequence[str] = ("frontdesk.kiosk",)) -> DataFrame:
+def kiosk_usage_report(spark: SparkSession, data_dir: str, accounts: Sequence[str] = KIOSKS) -> DataFrame:
     """Punches, devices and punching spots of each shared account by hour, to size kiosks."""
     t = Tables(spark, data_dir)
     return usage.kiosk_usage(t.punches, t.employees, t.punch_devices, accounts)

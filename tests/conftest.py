@@ -46,3 +46,17 @@ def odd(data_root):
 @pytest.fixture(scope="session")
 def tiny(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def monkeypatch_conf(spark):
+    """Set session options for one test."""
+    before = {}
+
+    def put(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield put
+    for key, value in before.items():
+        spark.conf.set(key, value)

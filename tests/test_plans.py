@@ -17,20 +17,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def monkeypatch_conf(spark):
-    """Set session options for one test."""
-    before = {}
-
-    def put(key, value):
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield put
-    for key, value in before.items():
-        spark.conf.set(key, value)
-
-
 def _unbounded_single_partition(plan: str) -> list[str]:
     """Single-partition exchanges that are not the final step of a global aggregate.
 
