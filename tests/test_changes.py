@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from builders import employee, empty, holidays, punch, settings, table
 from shiftwise.plans import ingest, ledgers, office, payroll, reports
-from shiftwise.session import mark_complete, run_dir
+from shiftwise.session import mark_complete, matching, run_dir
 from shiftwise.sources.tables import Tables, change_path, replaced_path, table_path
 from shiftwise.streaming.attendance import live_status, run_attendance_stream
 from shiftwise.streaming.ledgers import stream_audit_log, stream_ledger_status_updates, stream_payout_authorization
@@ -92,6 +92,22 @@ def test_personal_reports_equal_single_statements(spark, odd):
     assert written.select("employee_id", "start_date", "end_date").distinct().count() == len(ids) * len(ranges)
 
 
+def test_reports_of_a_range_share_a_folder(spark, tiny):
+    staff = Tables(spark, tiny).employees.where("role = 'employee'").selectExpr("id AS employee_id")
+    assert staff.count() > 20
+    requests = staff.selectExpr("employee_id", "DATE'2025-12-01' AS start_date", "DATE'2025-12-31' AS end_date")
+    out = run_dir(spark, "reports-test")
+    got = payroll.personal_reports(spark, tiny, requests, out=out)
+    files = matching(spark, f"{out}/reports.csv", "start_date=2025-12-01/end_date=2025-12-31/part-*")
+    assert 0 < len(files) <= 8  # one for each task at most
+    assert all(spark.read.text(f).first()[0].startswith("employee_id,Name,Hourly Rate,") for f in files)
+    # Every report stands in one piece, by time.
+    written = [r for f in files for r in spark.read.option("header", True).option("escape", '"').csv(f).collect()]
+    order = [(int(r["employee_id"]), r["Clock In/Out Time"]) for r in written]
+    assert order == sorted(order) and len(order) == got.count()
+    assert {i for i, _ in order} == {r[0] for r in staff.collect()}
+
+
 def test_listings_of_single_employees(spark, tiny):
     ids = spark.createDataFrame([(Tables(spark, tiny).attendance.where("employee_id is not null").first().employee_id,)],
                                 "employee_id bigint")
