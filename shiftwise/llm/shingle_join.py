@@ -22,6 +22,8 @@ from shiftwise.llm.tables import filled, slices, staged
 
 #: Work of comparing two sketches, measured in signature rows.
 COMPARISON = 0.01
+#: Signatures of a set that tell whether a pair has met before.
+FIRST = 32
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -183,6 +185,20 @@ def _named(sets: DataFrame, name: str, *more: str) -> DataFrame:
     return sets.select(F.col("code").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("size", "sketch", *more)))
 
 
+def _still_apart(left: DataFrame, grouped: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets from different groups that share a signature and may be similar.
+
+    Sets with much text in common share very many signatures. A pair is left out where both sets have a smaller
+    signature in common among the first ones of each, so it is listed about once and at least once.
+    """
+    firsts = left.groupBy("code").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, FIRST).alias("first"))
+    sets = grouped.join(firsts, "code")
+    a, b = (left.join(_named(sets, n, "root", "first"), F.col("code") == F.col(n)).drop("code") for n in ("a", "b"))
+    met = F.coalesce(F.array_min(F.array_intersect("a_first", "b_first")) < F.col("signature"), F.lit(False))
+    apart = (F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _may_link(percent)
+    return a.join(b, "signature").where(apart & ~met).select("a", "b")
+
+
 def _verified(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` of set codes (a, b) whose shingles are similar, compared in full."""
 
@@ -239,9 +255,8 @@ def similar_groups(
     rooted = members.join(grouped.select("code", "root"), "code")
     apart = rooted.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y")
     left = staged(members.join(apart, "signature", "left_semi").select("signature", "code"), "segments-apart")
-    a, b = (left.join(_named(grouped, n, "root"), F.col("code") == F.col(n)).drop("code") for n in ("a", "b"))
-    rest = a.join(b, "signature").where((F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & _may_link(percent))
-    more = _verified(texts, sets, staged(rest.select("a", "b").distinct(), "further-pairs"), width, percent)
+    rest = _still_apart(left, grouped, percent).distinct()
+    more = _verified(texts, sets, staged(rest, "further-pairs"), width, percent)
 
     final = connected(links.unionByName(more))
     rooted = sets.join(final, F.col("code") == F.col("node"), "left").select("code", "id", F.coalesce("component", "code").alias("root"))

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shiftwise.llm import shingle_join
 
@@ -51,6 +52,26 @@ def test_groups_match_all_pairs(spark, edited_texts, monkeypatch, spares):
     assert got == _plain_groups(edited_texts)
 
 
+def test_pairs_with_much_in_common_are_listed_once(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made up: one long text with words changed in many places, so that the versions are a little too different.
+    text = [f"w{rng.randint(0, 10**6)}" for _ in range(2000)]
+    rows = [(i, " ".join(f"v{i}x{at}" if rng.random() < 0.025 else w for at, w in enumerate(text))) for i in range(12)]
+    listed, pairs_of = [], shingle_join._still_apart
+
+    def counted(*args):
+        pairs = pairs_of(*args)
+        listed.append((pairs.count(), pairs.distinct().count()))
+        return pairs
+
+    monkeypatch.setattr(shingle_join, "_still_apart", counted)
+    monkeypatch.setattr(shingle_join, "_may_link", lambda percent: F.lit(True))  # as if no sketch told them apart
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == _plain_groups(rows)
+    [(rows_listed, pairs)] = listed
+    assert 0 < pairs <= rows_listed <= 2 * pairs
+
+
 def test_odd_documents(odd_docs, no_docs):
     got = sorted((r.doc_id is None, r.doc_id or 0, r.component_id) for r in shingle_join.similar_groups(odd_docs).collect())
     want = _plain_groups([(r.doc_id, r.text) for r in odd_docs.where("doc_id is not null").collect()])
