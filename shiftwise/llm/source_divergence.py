@@ -24,26 +24,35 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 #: Terms in one transducer, and terms whose shares are compared in one go.
 RANGE, BLOCK = 1 << 16, 1 << 10
+#: Terms whose counts or places a task keeps at a time.
+KEPT = 1 << 18
 #: Bytes of transducers that a task holds at once; a larger vocabulary takes further passes over the texts.
 HELD = 64 << 20
 
 SHARDS = "lang string, head binary, terms long, labels binary, first binary, targets binary, skipped binary"
 
 
-def terms_of(text: bytes) -> Iterator[bytes]:
+def terms_of(text: bytes) -> list[bytes]:
     """Terms of a UTF-8 text in order, with only A to Z lower-cased."""
-    return map(re.Match.group, TERM.finditer(text.lower()))
+    return TERM.findall(text.lower())
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of a batch each term of a language occurs."""
-    for batch in slices(batches):
-        seen: dict[str, Counter] = {}
-        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-            seen.setdefault(lang, Counter()).update(set(terms_of(text)))
+    """In how many of a task's texts each term of a language occurs; in parts, if there are very many terms."""
+    seen: dict[str, Counter] = {}
+
+    def told() -> Iterator[pa.RecordBatch]:
         for lang, terms in seen.items():
             columns = [pa.array([lang] * len(terms), pa.string()), pa.array(terms, pa.binary()), pa.array(terms.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "n"])
+        seen.clear()
+
+    for batch in slices(batches):
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            seen.setdefault(lang, Counter()).update(set(terms_of(text)))
+        if sum(map(len, seen.values())) > KEPT:
+            yield from told()
+    yield from told()
 
 
 def _transducers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,16 +114,33 @@ def recount(texts: DataFrame, shards: DataFrame) -> DataFrame:
         sent = spark.sparkContext.broadcast(load)
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                groups: dict[tuple[str, str], Counter] = {}
-                for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
-                    if lang in sent.value:
-                        groups.setdefault((lang, source), Counter()).update(terms_of(text))
-                for (lang, source), terms in groups.items():
-                    found = np.fromiter(sent.value[lang].count(terms), np.dtype((np.int64, 2)))
+            places: dict[str, dict[bytes, int]] = {lang: {} for lang in sent.value}  # of terms found so far
+            groups: dict[tuple[str, str], Counter] = {}
+
+            def told() -> Iterator[pa.RecordBatch]:
+                for (lang, source), found in groups.items():
+                    found.pop(None, None)  # terms outside the vocabulary
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(found), pa.string()), pa.array([source] * len(found), pa.string()),
-                         pa.array(found[:, 0]), pa.array(found[:, 1])], ["lang", "source", "ordinal", "n"])
+                         pa.array(found, pa.int64()), pa.array(found.values(), pa.int64())], ["lang", "source", "ordinal", "n"])
+                groups.clear()
+
+            for batch in slices(batches):
+                texts: dict[str, list[tuple[str, list[bytes]]]] = {}
+                for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text")), strict=True):
+                    if lang in places:
+                        texts.setdefault(lang, []).append((source, terms_of(text)))
+                for lang, read in texts.items():
+                    known = places[lang]
+                    known.update(sent.value[lang].find(set().union(*(terms for _, terms in read)) - known.keys()))
+                    for source, terms in read:
+                        groups.setdefault((lang, source), Counter()).update(map(known.get, terms))
+                if sum(map(len, groups.values())) > KEPT:
+                    yield from told()
+                if sum(map(len, places.values())) > KEPT:
+                    for known in places.values():
+                        known.clear()
+            yield from told()
 
         part = texts.mapInArrow(run, counted.schema).groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
         counted = counted.unionByName(staged(part, "term-counts"))

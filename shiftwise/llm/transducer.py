@@ -97,8 +97,8 @@ class Vocabulary:
     def __init__(self, ranges: Iterable[tuple[bytes, int, Transducer]]):
         self.firsts, self.offsets, self.parts = zip(*sorted(ranges), strict=True)
 
-    def count(self, terms: dict[bytes, int]) -> Iterator[tuple[int, int]]:
-        """Run counted terms through the transducers; (ordinal, count) of those in the vocabulary."""
+    def find(self, terms: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
+        """Run terms through the transducers; (term, ordinal) of those in the vocabulary."""
         routed: dict[int, list[bytes]] = {}
         for term in terms:
             routed.setdefault(bisect_right(self.firsts, term) - 1, []).append(term)
@@ -106,4 +106,8 @@ class Vocabulary:
             if part >= 0:
                 for term, place in zip(found, self.parts[part].ordinals(found), strict=True):
                     if place >= 0:
-                        yield self.offsets[part] + place, terms[term]
+                        yield term, self.offsets[part] + place
+
+    def count(self, terms: dict[bytes, int]) -> Iterator[tuple[int, int]]:
+        """(ordinal, count) of those counted terms that are in the vocabulary."""
+        return ((place, terms[term]) for term, place in self.find(terms))

@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from shiftwise.llm import queries, source_divergence, spelling, transducer
@@ -43,6 +44,17 @@ def test_source_differences_match_sql(spark, folder, monkeypatch):
     assert sorted(map(tuple, queries.source_differences(spark, path).collect())) == _plain_audit(path)
 
 
+def test_a_task_gives_each_term_once(monkeypatch):
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 600, "text": [b"one Two two", b"two"] * 300})
+    counted = [row for b in source_divergence._document_counts(iter([batch, batch])) for row in b.to_pylist()]
+    assert sorted((r["term"], r["n"]) for r in counted) == [(b"one", 600), (b"two", 1200)]
+    monkeypatch.setattr(source_divergence, "KEPT", 1)  # parts add up to the same
+    parts = Counter()
+    for b in source_divergence._document_counts(iter([batch, batch])):
+        parts.update({r["term"]: r["n"] for r in b.to_pylist()})
+    assert parts == {b"one": 600, b"two": 1200}
+
+
 def test_sources_without_terms_and_no_documents(spark):
     # Made up: a language with too few texts for any term, null columns, a table column with an inner name.
     docs = spark.createDataFrame(
